@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linetally.functions.text import split_words
-from linetally.operators.allowlist import allowed_keys, keep_allowed
+from linetally.operators.allowlist import allowed_keys, keep_allowed, live_lookup
 from linetally.operators.counts import count_records
 from linetally.operators.dimension import apply_latest, latest_changes, snapshot_table
 from linetally.operators.records import lines_to_records, records_to_lines
@@ -26,6 +26,7 @@ from linetally.plans.common import KEPT_TOKENS_SQL_PREFIX, LINES_SQL_PREFIX
 from linetally.plans.dimension import DIMENSION_UPSERT_SQL
 from linetally.plans.wordcount import FILTERED_WORD_COUNT_SQL, WORD_TOTALS_SQL
 from linetally.session import new_run_dir
+from linetally.sources.store import StoreClientFactory
 from linetally.sources.tables import DIM_CHANGES_SCHEMA, INPUT_TOPIC, dim_snapshot
 from linetally.sources.topic import OUTPUT_SCHEMA, RECORD_SCHEMA, of_topic, stream_records
 from linetally.sources.versioned import VersionedTable
@@ -169,6 +170,32 @@ def running_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("word string, cnt bigint").parquet(f"{run}/output")
 
 
+def live_word_count_query(
+    spark: SparkSession,
+    source: TopicSource,
+    client_factory: StoreClientFactory,
+    output: str | None,
+    checkpoint: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataStreamWriter:
+    """The job with the allow-list read live from the store.
+
+    Every micro-batch looks its lines up in the store as it is at that moment
+    (one client per task, one ``mget`` per batch of distinct lines), so changes
+    to the store apply mid-stream.  A retried micro-batch may see newer values
+    than its first attempt did.
+    """
+    lines = records_to_lines(of_topic(source.read(spark), INPUT_TOPIC)).where(F.col("line").isNotNull())
+    looked_up = live_lookup(lines.dropDuplicates(["partition", "offset"]), client_factory)
+    kept = looked_up.where(F.coalesce(F.length("dim_value") > 0, F.lit(False)))
+    out = count_records(running_counts_of(words_stream(kept)))
+    writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    return writer.option("path", output) if output else writer
+
+
 def word_totals_query(
     spark: SparkSession, source: TopicSource, keys: DataFrame, updates: str, checkpoint: str
 ) -> DataStreamWriter:
