@@ -17,6 +17,7 @@ from linetally.functions.text import format_count, to_bytes
 # Counts of one word are generated in chunks of this many rows; the chunks of a
 # hot word are spread over tasks before they are expanded.
 EXPAND_CHUNK = 1 << 16
+EXPAND_FANOUT = 1 << 12
 
 # Offsets per bucket when running counts are ordered by (partition, offset, pos).
 OFFSET_BUCKET = 4096
@@ -33,28 +34,39 @@ def expand_counts(
     lo: str = "lo",
     hi: str = "hi",
     chunk: int = EXPAND_CHUNK,
+    fanout: int = EXPAND_FANOUT,
 ) -> DataFrame:
     """One row ``(word, cnt)`` for every count in ``lo..hi`` of each row.
 
-    Empty ranges (lo > hi) give nothing.  Ranges are cut into chunks and the
-    chunks are hash-distributed by (word, start), so a word with a huge count is
-    generated by many tasks and no array larger than ``chunk`` is built.
+    Empty ranges (lo > hi) give nothing.  Each range is cut into blocks of
+    ``chunk * fanout`` counts and blocks into chunks of ``chunk``, so no array
+    holds more than ``fanout`` or ``chunk`` elements however large a count is.
+    Only chunk rows are shuffled, hash-distributed by (word, start), so a word
+    with a huge count is generated by many tasks.
     """
     step = F.lit(chunk).cast("bigint")
-    starts = ranges.where(F.col(lo) <= F.col(hi)).select(
+    block = F.lit(chunk * fanout).cast("bigint")
+    last = F.col(hi).cast("bigint")
+    blocks = ranges.where(F.col(lo) <= F.col(hi)).select(
         F.col(word).alias("word"),
-        F.col(hi).cast("bigint").alias("_hi"),
-        F.explode(F.sequence(F.col(lo).cast("bigint"), F.col(hi).cast("bigint"), step)).alias("_start"),
+        last.alias("_hi"),
+        F.explode(F.sequence(F.col(lo).cast("bigint"), last, block)).alias("_block"),
+    )
+    block_end = F.least(F.col("_block") + block - F.lit(1), F.col("_hi"))
+    starts = blocks.select(
+        "word", block_end.alias("_hi"), F.explode(F.sequence(F.col("_block"), block_end, step)).alias("_start")
     )
     spread = starts.repartition("word", "_start")
-    last = F.least(F.col("_start") + step - F.lit(1), F.col("_hi"))
-    return spread.select("word", F.explode(F.sequence(F.col("_start"), last)).alias("cnt"))
+    chunk_end = F.least(F.col("_start") + step - F.lit(1), F.col("_hi"))
+    return spread.select("word", F.explode(F.sequence(F.col("_start"), chunk_end)).alias("cnt"))
 
 
-def expand_totals(totals: DataFrame, word: str = "word", cnt: str = "cnt", chunk: int = EXPAND_CHUNK) -> DataFrame:
+def expand_totals(
+    totals: DataFrame, word: str = "word", cnt: str = "cnt", chunk: int = EXPAND_CHUNK, fanout: int = EXPAND_FANOUT
+) -> DataFrame:
     """Counts 1..cnt for each word."""
     ranges = totals.select(F.col(word).alias("word"), F.lit(1).cast("bigint").alias("lo"), F.col(cnt).alias("hi"))
-    return expand_counts(ranges, chunk=chunk)
+    return expand_counts(ranges, chunk=chunk, fanout=fanout)
 
 
 def count_records(counts: DataFrame, word: str = "word", cnt: str = "cnt") -> DataFrame:

@@ -28,8 +28,10 @@ def partition_summary(records: DataFrame, bucket_width: int = OFFSET_BUCKET) ->
     A message is late when some message with a smaller offset in its partition
     has a later timestamp.
     """
-    msgs = messages_once(records).withColumn("_bucket", bucket_of("offset", bucket_width))
-    msgs = previous_max(msgs, ["topic", "partition"], "offset", "timestamp", "_bucket", "_earlier_max")
+    bucket = bucket_of("offset", bucket_width)
+    msgs = messages_once(records).withColumn("_bucket", bucket)
+    raw = records.withColumn("_bucket", bucket)
+    msgs = previous_max(msgs, ["topic", "partition"], "offset", "timestamp", "_bucket", "_earlier_max", raw)
     late = F.coalesce(F.col("timestamp") < F.col("_earlier_max"), F.lit(False))
     return msgs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -46,9 +48,10 @@ def partition_summary(records: DataFrame, bucket_width: int = OFFSET_BUCKET) ->
 def offset_gaps(records: DataFrame, bucket_width: int = OFFSET_BUCKET) -> DataFrame:
     """Every maximal range of missing offsets between the first and last offset
     of each (topic, partition): ``gap_start`` and ``gap_end``, both inclusive."""
-    present = records.select("topic", "partition", "offset").distinct()
-    present = present.withColumn("_bucket", bucket_of("offset", bucket_width))
-    present = next_in_order(present, ["topic", "partition"], "offset", "_bucket", "_next")
+    bucket = bucket_of("offset", bucket_width)
+    raw = records.select("topic", "partition", "offset").withColumn("_bucket", bucket)
+    present = records.select("topic", "partition", "offset").distinct().withColumn("_bucket", bucket)
+    present = next_in_order(present, ["topic", "partition"], "offset", "_bucket", "_next", raw)
     return present.where(F.col("_next") > F.col("offset") + 1).select(
         "topic",
         "partition",

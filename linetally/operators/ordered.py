@@ -19,14 +19,26 @@ def bucket_of(order: str, width: int) -> Column:
 
 
 def previous_max(
-    df: DataFrame, group: list[str], order: str, value: str, bucket: str, out: str
+    df: DataFrame,
+    group: list[str],
+    order: str,
+    value: str,
+    bucket: str,
+    out: str,
+    summary_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same group with a
-    smaller ``order`` (null if none).  ``bucket`` must not decrease with ``order``."""
+    smaller ``order`` (null if none).  ``bucket`` must not decrease with ``order``.
+
+    ``summary_from`` may supply the per-bucket maxima from other rows with the
+    same columns, such as the raw rows ``df`` was deduplicated from: repeated
+    rows do not change a maximum, and reading them skips a second shuffle.
+    """
     inside = Window.partitionBy(*group, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        df.groupBy(*group, bucket)
+        (df if summary_from is None else summary_from)
+        .groupBy(*group, bucket)
         .agg(F.max(value).alias("_bucket_max"))
         .select(*group, bucket, F.max("_bucket_max").over(earlier).alias("_carried"))
     )
@@ -38,13 +50,25 @@ def previous_max(
     )
 
 
-def next_in_order(df: DataFrame, group: list[str], order: str, bucket: str, out: str) -> DataFrame:
+def next_in_order(
+    df: DataFrame,
+    group: list[str],
+    order: str,
+    bucket: str,
+    out: str,
+    summary_from: DataFrame | None = None,
+) -> DataFrame:
     """Add ``out``: the next larger ``order`` value in the same group (null for
-    the last row).  Order values must be unique within a group."""
+    the last row).  Order values must be unique within a group.
+
+    ``summary_from`` may supply the per-bucket minima from other rows, such as
+    the raw rows ``df`` was deduplicated from (repeats do not change a minimum).
+    """
     inside = Window.partitionBy(*group, bucket).orderBy(order)
     following = Window.partitionBy(*group).orderBy(bucket)
     starts = (
-        df.groupBy(*group, bucket)
+        (df if summary_from is None else summary_from)
+        .groupBy(*group, bucket)
         .agg(F.min(order).alias("_bucket_first"))
         .select(*group, bucket, F.lead("_bucket_first").over(following).alias("_next_first"))
     )

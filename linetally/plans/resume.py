@@ -8,8 +8,6 @@ offsets drives an incremental totals table that merges each new slice once.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,14 +118,14 @@ FROM expanded"""
 
 
 def slice_id(positions: DataFrame, records: DataFrame) -> str:
-    """A name for the slice from the resume offsets to the end of each partition.
+    """The offsets a slice covers: per partition, from the resume offset to the
+    last offset present, as ``topic:partition@first-last;...``.
 
     The positions hold one row per topic partition, so collecting them is bounded.
     """
     ends = records.groupBy("partition").agg(F.max("offset").alias("end"))
     rows = positions.join(ends, "partition", "left").orderBy("partition").collect()
-    text = ";".join(f"{r['partition']}:{r['resume_offset']}-{r['end']}" for r in rows)
-    return f"{INPUT_TOPIC}/" + hashlib.sha256(text.encode()).hexdigest()[:24]
+    return ";".join(f"{INPUT_TOPIC}:{r['partition']}@{r['resume_offset']}-{r['end']}" for r in rows)
 
 
 def merge_totals(table: VersionedTable, increments: DataFrame, slice_name: str) -> bool:

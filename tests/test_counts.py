@@ -45,3 +45,10 @@ def test_running_counts_match_brute_force_across_buckets(spark):
         seen[word] += 1
         assert got[(partition, offset, pos)] == seen[word]
     assert len(got) == len(rows)
+
+
+def test_expand_counts_across_blocks_and_chunks(spark):
+    ranges = spark.createDataFrame([("hot", 1, 1000), ("w", 995, 1003)], "word string, lo bigint, hi bigint")
+    got = collections.Counter((r["word"], r["cnt"]) for r in expand_counts(ranges, chunk=7, fanout=3).collect())
+    want = collections.Counter([("hot", i) for i in range(1, 1001)] + [("w", i) for i in range(995, 1004)])
+    assert got == want
