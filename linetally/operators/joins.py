@@ -26,11 +26,10 @@ def broadcast_if_small(
 ) -> DataFrame:
     """``broadcast(df)`` when its measured size is at most ``limit`` bytes.
 
-    Larger sides are returned unchanged, so Catalyst plans a shuffled join and
-    adaptive execution splits skewed partitions of the other side.
+    Larger sides get a sort-merge join hint, so Catalyst does not broadcast them
+    on the strength of a compressed-file size estimate; the join then shuffles
+    both sides and adaptive execution splits skewed partitions of the other side.
     """
-    if limit <= 0:
-        return df
-    if measured_bytes(df, columns) <= limit:
+    if limit > 0 and measured_bytes(df, columns) <= limit:
         return F.broadcast(df)
-    return df
+    return df.hint("merge")

@@ -22,13 +22,15 @@ def lines_to_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...]
     return lines.select(*keep, to_bytes(text).alias("key"), to_bytes(text).alias("value"))
 
 
-def one_copy(df: DataFrame) -> DataFrame:
+def one_copy(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per message of a dump that may repeat (topic, partition, offset).
 
-    Repeats are exact copies, so a distinct over the selected columns keeps one;
-    it shuffles on a hash of all of them, which spreads even a hot key evenly.
+    Repeats are exact copies, so a distinct over the selected columns keeps one.
+    The rows are hash-partitioned on the message ``keys`` first: every message
+    key is rare, so no task gets a hot group, and an upstream join shuffled on
+    the line stays free to have its hot lines split by adaptive execution.
     """
-    return df.distinct()
+    return df.repartition(*keys).distinct()
 
 
 # Classification of a record's value: the first matching status wins.
