@@ -27,30 +27,85 @@ RANGE_SCHEMA = T.StructType(
         T.StructField("hi", T.LongType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("count", T.LongType())])
+
+# Each state row holds the counts of all words in one hash bucket.  A Python
+# call per word would cost far more than the counting, so words are grouped
+# into a fixed number of buckets and each call updates a bucket with pandas.
+# The number is part of the checkpoint: keep it for the life of a query.
+STATE_BUCKETS = 4096
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("words", T.ArrayType(T.StringType())),
+        T.StructField("counts", T.ArrayType(T.LongType())),
+    ]
+)
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    added = 0
+    # The rows are already counted per task, so plain dicts beat pandas here:
+    # a group holds a few rows per word, and pandas costs milliseconds per call.
+    added: dict[str, int] = {}
     for pdf in batches:
-        added += int(pdf["n"].sum())
-    before = state.get[0] if state.exists else 0
-    state.update((before + added,))
-    yield pd.DataFrame({"word": [key[0]], "lo": [before + 1], "hi": [before + added]})
+        for word, n in zip(pdf["word"].tolist(), pdf["n"].tolist()):
+            added[word] = added.get(word, 0) + n
+    known: dict[str, int] = dict(zip(*state.get)) if state.exists else {}
+    words, lows, highs = [], [], []
+    for word, n in added.items():
+        before = known.get(word, 0)
+        words.append(word)
+        lows.append(before + 1)
+        highs.append(before + n)
+        known[word] = before + n
+    state.update((list(known), list(known.values())))
+    yield pd.DataFrame({"word": words, "lo": lows, "hi": highs})
 
 
-def count_ranges(words: DataFrame, word: str = "word", weight: str | None = None) -> DataFrame:
+def count_ranges(
+    words: DataFrame, word: str = "word", weight: str | None = None, buckets: int = STATE_BUCKETS
+) -> DataFrame:
     """Stream of ``word, lo, hi``: the counts taken by each word's new tokens in
     each micro-batch.  ``weight`` names a column of token counts (1 when None),
     so tokens may arrive pre-counted."""
     n = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    tokens = words.select(F.col(word).alias("word"), n.alias("n"))
-    return tokens.groupBy("word").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64(F.col(word)), F.lit(buckets))
+    tokens = words.select(F.col(word).alias("word"), n.alias("n"), bucket.alias("bucket"))
+    return tokens.groupBy("bucket").applyInPandasWithState(
         _advance, RANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
+# Most distinct words a task holds before it emits its partial counts.
+PARTIAL_COUNT_LIMIT = 1_000_000
+
+
+def _partial_counts(word: str, limit: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.Series(dtype="int64")
+        for pdf in batches:
+            held = held.add(pdf[word].value_counts(), fill_value=0)
+            if len(held) >= limit:
+                yield pd.DataFrame({"word": held.index.astype(object), "n": held.to_numpy(dtype="int64")})
+                held = pd.Series(dtype="int64")
+        if len(held):
+            yield pd.DataFrame({"word": held.index.astype(object), "n": held.to_numpy(dtype="int64")})
+
+    return count
+
+
+PARTIAL_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+
+
+def partial_counts(words: DataFrame, word: str = "word", limit: int = PARTIAL_COUNT_LIMIT) -> DataFrame:
+    """``word, n``: each task's count of each word, before any shuffle.
+
+    Streams allow no aggregation ahead of the state operator, so this combines
+    map-side in Arrow batches; a task holds at most ``limit`` distinct words.
+    """
+    return words.select(word).mapInPandas(_partial_counts(word, limit), PARTIAL_SCHEMA)
+
+
 def running_counts(words: DataFrame, word: str = "word") -> DataFrame:
     """Stream of ``word, cnt``: one row per token with its word's count so far,
-    across micro-batches and restarts."""
-    return expand_counts(count_ranges(words, word))
+    across micro-batches and restarts.  Tokens are counted per task first, so
+    only partial counts are shuffled to the per-word state."""
+    return expand_counts(count_ranges(partial_counts(words, word), "word", weight="n"))
