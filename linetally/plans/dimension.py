@@ -54,10 +54,11 @@ last AS (
     SELECT *, row_number() OVER (PARTITION BY dim_key ORDER BY changed_at DESC, change_id DESC) AS rn FROM ev)
   WHERE rn = 1)
 SELECT dim_key, key_type, CASE WHEN key_type = 'string' THEN dim_value END AS dim_value,
-  NULL::TIMESTAMPTZ AS changed_at
+  NULL::TIMESTAMP AS changed_at
 FROM dim_snapshot WHERE dim_key NOT IN (SELECT dim_key FROM last)
 UNION ALL
-SELECT dim_key, key_type, CASE WHEN key_type = 'string' THEN dim_value END AS dim_value, changed_at
+SELECT dim_key, key_type, CASE WHEN key_type = 'string' THEN dim_value END AS dim_value,
+  changed_at::TIMESTAMP AS changed_at
 FROM last WHERE op = 'set'"""
 
 DIMENSION_UPSERT_SQL = _LAST_EVENTS_SQL.format(where="")

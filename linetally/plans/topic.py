@@ -27,7 +27,7 @@ marked AS (
   FROM msgs)
 SELECT topic, "partition", count(*) AS messages, sum(copies)::BIGINT AS row_count,
   min("offset") AS first_offset, max("offset") AS last_offset,
-  min(ts) AS min_timestamp, max(ts) AS max_timestamp, sum(tomb)::BIGINT AS tombstones,
+  min(ts)::TIMESTAMP AS min_timestamp, max(ts)::TIMESTAMP AS max_timestamp, sum(tomb)::BIGINT AS tombstones,
   sum(CASE WHEN ts < earlier_max THEN 1 ELSE 0 END)::BIGINT AS late
 FROM marked GROUP BY topic, "partition\""""
 

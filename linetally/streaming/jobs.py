@@ -276,7 +276,8 @@ def dimension_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The streams' final results equal the batch answers; the same SQL states them.
-TOPIC_SCAN_SQL = """SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+TOPIC_SCAN_SQL = """SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp",
+  "timestampType"
 FROM topic_records WHERE topic = 'lines.raw'"""
 TOPIC_SINK_SQL = LINES_SQL_PREFIX + "\nSELECT encode(line) AS key, encode(line) AS value FROM kept"
 FILTERED_WORD_COUNT_STREAM_SQL = FILTERED_WORD_COUNT_SQL
