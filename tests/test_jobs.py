@@ -78,3 +78,30 @@ def test_job_matches_its_sql(spark, data_root, folder_name, job, sql):
     columns, want = oracle(folder, sql)
     assert df.columns == columns
     assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_estimates_on_the_tables(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    exact = {r["word"]: r["cnt"] for r in wordcount.word_totals(spark, folder).collect()}
+    n = sum(exact.values())
+    estimate = wordcount.approx_distinct_words(spark, folder).first()["distinct_words"]
+    assert abs(estimate - len(exact)) <= 0.02 * len(exact)
+    top = {r["word"]: r["cnt"] for r in wordcount.approx_top_words(spark, folder).collect()}
+    assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(top)
+    for word, cnt in top.items():
+        assert exact[word] >= 0.0005 * n and abs(cnt - exact[word]) <= 0.0005 * n
+
+
+def test_record_validation_writes_clean_and_quarantine(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    out = str(tmp_path / "validation")
+    classes = {(r["topic"], r["partition"], r["offset"]): (r["copies"], r["status"]) for r in topic.record_validation(spark, folder, out).collect()}
+    clean = spark.read.parquet(f"{out}/outcome=clean").collect()
+    quarantine = spark.read.parquet(f"{out}/outcome=quarantine").collect()
+    clean_keys = [(r["topic"], r["partition"], r["offset"]) for r in clean]
+    assert len(clean_keys) == len(set(clean_keys))
+    assert set(clean_keys) == {k for k, (_, status) in classes.items() if status == "ok"}
+    held = {(r["topic"], r["partition"], r["offset"]) for r in quarantine}
+    assert held == {k for k, (copies, status) in classes.items() if status != "ok" or copies > 1}
+    assert all(r["value"] is not None and r["status"] == "ok" for r in clean)
