@@ -40,12 +40,13 @@ def dimension_upsert(spark: SparkSession, data_dir: str, table: str | None = Non
     deleted into it as the next version.
     """
     target = VersionedTable(spark, table or new_run_dir(spark, "dimension_upsert"))
-    if target.latest_version() is None:
-        target.commit(dim.snapshot_table(dim_snapshot(spark, data_dir)), 0, "snapshot")
-    latest = dim.latest_changes(dim.distinct_changes(dim_changes(spark, data_dir)))
     current = target.latest_version()
+    if current is None:
+        current = 0
+        target.commit(dim.snapshot_table(dim_snapshot(spark, data_dir)), current, "snapshot")
+    latest = dim.latest_changes(dim.distinct_changes(dim_changes(spark, data_dir)))
     target.commit(dim.apply_latest(target.read(current), latest), current + 1, "changes")
-    return target.read()
+    return target.read(current + 1)
 
 
 _LAST_EVENTS_SQL = """WITH ev AS (SELECT DISTINCT * FROM dim_changes{where}),

@@ -128,21 +128,23 @@ def slice_id(positions: DataFrame, records: DataFrame) -> str:
     return ";".join(f"{INPUT_TOPIC}:{r['partition']}@{r['resume_offset']}-{r['end']}" for r in rows)
 
 
-def merge_totals(table: VersionedTable, increments: DataFrame, slice_name: str) -> bool:
+def merge_totals(table: VersionedTable, increments: DataFrame, slice_name: str) -> int:
     """Add ``word, cnt`` increments into the latest version of a totals table.
 
-    Existing words gain the increment, new words are inserted.  Returns False,
-    changing nothing, when the slice was merged before.
+    Existing words gain the increment, new words are inserted.  Returns the
+    latest version; a slice merged before changes nothing.  The log holds one
+    row per version, so collecting it is cheap.
     """
-    if table.has_slice(slice_name):
-        return False
-    current_version = table.latest_version()
+    log = {row["slice_id"]: row["version"] for row in table.log().collect()}
+    current_version = max(log.values())
+    if slice_name in log:
+        return current_version
     current = table.read(current_version).withColumnRenamed("cnt", "_old")
     merged = current.join(increments.withColumnRenamed("cnt", "_add"), "word", "full_outer").select(
         "word", (F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("cnt")
     )
     table.commit(merged, current_version + 1, slice_name)
-    return True
+    return current_version + 1
 
 
 def word_totals_upsert(
@@ -165,8 +167,8 @@ def word_totals_upsert(
     if target.latest_version() is None:
         target.commit(totals(False), 0, "initial")
     records = of_topic(topic_records(spark, data_dir), INPUT_TOPIC).select("partition", "offset")
-    merge_totals(target, totals(True), slice_id(positions, records))
-    return target.read()
+    version = merge_totals(target, totals(True), slice_id(positions, records))
+    return target.read(version)
 
 
 WORD_TOTALS_UPSERT_SQL = (
