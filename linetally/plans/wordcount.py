@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.functions.text import format_count, parse_count
+from linetally.functions.text import format_count, parse_count, split_words
 from linetally.operators.allowlist import hit_counts, rejected_lines
 from linetally.operators.counts import count_records, expand_totals, running_counts as attach_running_counts
 from linetally.operators.counts import word_totals as count_words
@@ -246,3 +246,71 @@ SELECT c.line, c.records,
     AS reason
 FROM counts c LEFT JOIN dim_snapshot d ON c.line = d.dim_key
 WHERE d.dim_key IS NULL OR NOT (d.key_type = 'string' AND coalesce(length(d.dim_value), 0) > 0)"""
+
+
+# --- operating the job -----------------------------------------------------------
+
+
+def hot_lines(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` kept lines repeated in most messages: ``rank, line, messages,
+    tokens`` (their words over all those messages) and ``token_share`` of all kept
+    tokens.  These lines decide how skewed the allow-list join and the counts
+    are.  Lines are counted with map-side combining and split once per distinct
+    line; ties go to the smaller line in byte order."""
+    per_line = kept_lines(spark, data_dir).groupBy("line").agg(F.count(F.lit(1)).alias("messages"))
+    sized = per_line.withColumn("tokens", F.col("messages") * F.size(split_words(F.col("line"))))
+    total = sized.agg(F.sum("tokens").alias("total")).first()["total"] or 0
+    top = sized.orderBy(F.desc("messages"), F.asc("line")).limit(k)
+    ranking = Window.orderBy(F.desc("messages"), F.asc("line"))
+    return top.select(
+        F.row_number().over(ranking).cast("int").alias("rank"),
+        "line",
+        "messages",
+        F.col("tokens").cast("bigint").alias("tokens"),
+        F.try_divide(F.col("tokens").cast("double"), F.lit(float(total))).alias("token_share"),
+    )
+
+
+HOT_LINES_SQL = KEPT_TOKENS_SQL_PREFIX + """,
+per_line AS (
+  SELECT k.line, count(DISTINCT (k."partition", k."offset")) AS messages, count(t.word) AS tokens
+  FROM kept k LEFT JOIN tokens t ON k."partition" = t."partition" AND k."offset" = t."offset"
+  GROUP BY k.line),
+total AS (SELECT sum(tokens) AS total FROM per_line),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY messages DESC, line) AS INTEGER) AS rank, line, messages, tokens
+  FROM per_line)
+SELECT rank, line, messages, tokens,
+  CASE WHEN total.total = 0 THEN NULL ELSE tokens::DOUBLE / total.total::DOUBLE END AS token_share
+FROM ranked, total WHERE rank <= 100"""
+
+
+def audit_output(output_records: DataFrame) -> DataFrame:
+    """Check published records: per word, ``records`` read, the highest count
+    ``max_cnt``, ``duplicates`` (records beyond one per count) and ``missing``
+    (counts below the highest that never arrived).  A complete output has
+    neither; an at-least-once sink may repeat records after a failure."""
+    word, count = parse_count(F.col("value").cast("string"))
+    parsed = output_records.select(word.alias("word"), count.alias("cnt"))
+    per_word = parsed.groupBy("word").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max("cnt").alias("max_cnt"),
+        F.count_distinct("cnt").alias("_distinct"),
+    )
+    return per_word.select(
+        "word",
+        "records",
+        "max_cnt",
+        (F.col("records") - F.col("_distinct")).alias("duplicates"),
+        (F.col("max_cnt") - F.col("_distinct")).alias("missing"),
+    )
+
+
+def output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the job's records and audit what was written."""
+    return audit_output(filtered_word_count(spark, data_dir))
+
+
+OUTPUT_AUDIT_SQL = KEPT_TOKENS_SQL_PREFIX + """
+SELECT word, count(*) AS records, count(*) AS max_cnt, 0::BIGINT AS duplicates, 0::BIGINT AS missing
+FROM tokens GROUP BY word"""

@@ -31,6 +31,8 @@ JOBS = [
     (wordcount.final_counts_from_output, wordcount.FINAL_COUNTS_FROM_OUTPUT_SQL),
     (wordcount.allowlist_hit_counts, wordcount.ALLOWLIST_HIT_COUNTS_SQL),
     (wordcount.unmatched_lines, wordcount.UNMATCHED_LINES_SQL),
+    (wordcount.hot_lines, wordcount.HOT_LINES_SQL),
+    (wordcount.output_audit, wordcount.OUTPUT_AUDIT_SQL),
     (topic.partition_summary, topic.PARTITION_SUMMARY_SQL),
     (topic.offset_gaps, topic.OFFSET_GAPS_SQL),
     (topic.record_validation, topic.RECORD_VALIDATION_SQL),
