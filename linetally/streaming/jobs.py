@@ -39,19 +39,31 @@ RUN_TIMEOUT_S = 3600
 @dataclass
 class TopicSource:
     """Where a stream reads the topic: a folder of record files (optionally only
-    names matching ``file_glob``), or Kafka when ``fmt`` is 'kafka'."""
+    names matching ``file_glob``), or Kafka when ``fmt`` is 'kafka'.
+
+    ``repeats`` says whether the source may deliver a (partition, offset) twice.
+    Dumps of a topic may, so streams remember every message key in their state
+    to drop repeats; Kafka never does, so its streams keep no such state.
+    """
 
     path: str | None
     file_glob: str | None = None
     fmt: str = "parquet"
     options: dict[str, str] | None = None
     max_files_per_trigger: int | None = None
+    repeats: bool | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return stream_records(
             spark, self.path, self.fmt, self.options, self.file_glob, self.max_files_per_trigger
         )
 
+    def once_each(self, messages: DataFrame) -> DataFrame:
+        """``messages`` with repeated (partition, offset) rows dropped, when the
+        source can repeat them."""
+        repeats = self.fmt != "kafka" if self.repeats is None else self.repeats
+        return messages.dropDuplicates(["partition", "offset"]) if repeats else messages
+
 
 def dump_source(data_dir: str, max_files_per_trigger: int | None = None) -> TopicSource:
     """The topic dump ``topic_records`` of a data folder as a stream source."""
@@ -74,14 +86,14 @@ def run_until_idle(writer: DataStreamWriter, timeout_s: float = RUN_TIMEOUT_S) -
 # --- the stream's stages ------------------------------------------------------
 
 
-def kept_stream(records: DataFrame, keys: DataFrame) -> DataFrame:
+def kept_stream(spark: SparkSession, source: TopicSource, keys: DataFrame) -> DataFrame:
     """Messages of the input topic whose line the store snapshot allows, once each.
 
     The allow-list join (stream-static) runs first so the repeat check only
     remembers kept messages.
     """
-    lines = records_to_lines(of_topic(records, INPUT_TOPIC))
-    return keep_allowed(lines, keys).dropDuplicates(["partition", "offset"])
+    lines = records_to_lines(of_topic(source.read(spark), INPUT_TOPIC))
+    return source.once_each(keep_allowed(lines, keys))
 
 
 def words_stream(lines: DataFrame) -> DataFrame:
@@ -93,7 +105,7 @@ def words_stream(lines: DataFrame) -> DataFrame:
 
 def topic_scan_query(spark: SparkSession, source: TopicSource, output: str, checkpoint: str) -> DataStreamWriter:
     """Copy the input topic's records, once per message, to ``output``."""
-    records = of_topic(source.read(spark), INPUT_TOPIC).dropDuplicates(["partition", "offset"])
+    records = source.once_each(of_topic(source.read(spark), INPUT_TOPIC))
     return records.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
 
 
@@ -115,7 +127,7 @@ def topic_sink_query(
     options: dict[str, str] | None = None,
 ) -> DataStreamWriter:
     """Publish each kept message as a record whose key and value are its line."""
-    records = lines_to_records(kept_stream(source.read(spark), keys))
+    records = lines_to_records(kept_stream(spark, source, keys))
     writer = records.writeStream.format(fmt).option("checkpointLocation", checkpoint)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
@@ -142,7 +154,7 @@ def running_counts_query(
 ) -> DataStreamWriter:
     """The job as a stream: kept lines, words, per-word running state, and one
     appended output row per token (``key, value`` records, or ``word, cnt``)."""
-    counts = running_counts_of(words_stream(kept_stream(source.read(spark), keys)))
+    counts = running_counts_of(words_stream(kept_stream(spark, source, keys)))
     out = count_records(counts) if as_records else counts
     writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint)
     for key, value in (options or {}).items():
@@ -187,7 +199,7 @@ def live_word_count_query(
     than its first attempt did.
     """
     lines = records_to_lines(of_topic(source.read(spark), INPUT_TOPIC)).where(F.col("line").isNotNull())
-    looked_up = live_lookup(lines.dropDuplicates(["partition", "offset"]), client_factory)
+    looked_up = live_lookup(source.once_each(lines), client_factory)
     kept = looked_up.where(F.coalesce(F.length("dim_value") > 0, F.lit(False)))
     out = count_records(running_counts_of(words_stream(kept)))
     writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint)
@@ -201,7 +213,7 @@ def word_totals_query(
 ) -> DataStreamWriter:
     """Keyed totals on a stream: each micro-batch's updated totals are written to
     ``updates/batch=<id>`` (rewritten whole if the batch is retried)."""
-    totals = words_stream(kept_stream(source.read(spark), keys)).groupBy("word").agg(
+    totals = words_stream(kept_stream(spark, source, keys)).groupBy("word").agg(
         F.count(F.lit(1)).alias("cnt")
     )
 
