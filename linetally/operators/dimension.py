@@ -118,3 +118,34 @@ def allowed_intervals(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return states.where(F.col("allowed")).select(
         "dim_key", F.col("at").alias("valid_from"), F.col("_next").alias("valid_to")
     )
+
+
+# Width of the time buckets that periods are cut into for joining, in microseconds.
+HOUR_MICROS = 3_600_000_000
+
+
+def period_hours(periods: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+    """One row per (period, hour it overlaps) for periods with a bound, hours
+    clamped to ``first_hour..last_hour`` (the hours of the change log).
+
+    Messages outside that range are clamped the same way, so every message meets
+    the periods of its hour; the exact bounds are checked after the join.
+    """
+    lowest = F.lit(first_hour * HOUR_MICROS)
+    highest = F.lit((last_hour + 1) * HOUR_MICROS - 1)
+
+    def clamp(value: Column) -> Column:
+        return F.least(F.greatest(value, lowest), highest)
+
+    # Periods are never empty, so clamping both ends keeps at least one hour.
+    start = clamp(F.coalesce(F.col("valid_from"), lowest))
+    end = clamp(F.coalesce(F.col("valid_to") - 1, highest))
+    hours = F.sequence(F.floor(start / F.lit(HOUR_MICROS)), F.floor(end / F.lit(HOUR_MICROS)))
+    bounded = periods.where(F.col("valid_from").isNotNull() | F.col("valid_to").isNotNull())
+    return bounded.select("dim_key", "valid_from", "valid_to", F.explode(hours).alias("hour"))
+
+
+def message_hour(at: Column, first_hour: int, last_hour: int) -> Column:
+    """The hour bucket of a message time, clamped like ``period_hours``."""
+    hour = F.floor(at / F.lit(HOUR_MICROS))
+    return F.least(F.greatest(hour, F.lit(first_hour)), F.lit(last_hour))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import dimension as dim
+from linetally.operators.allowlist import keep_allowed
 from linetally.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from linetally.operators.records import one_copy, records_to_lines
 from linetally.plans.common import REPAIRED_LINE_SQL, tokens_sql
@@ -83,20 +84,41 @@ def kept_at_message_time(
     """Messages whose line the store allowed at the message's timestamp, once each.
 
     The store's history becomes one row per period in which a key allows its
-    line; a message matches a period of its line that contains its time.
+    line.  Keys allowed all the time are a plain join on the line.  Periods of
+    keys that change are cut into hours, and messages meet them on (line, hour)
+    before the exact time check: a hot line spreads over its hours, and a
+    message compares only the periods of its hour, however often its key
+    changed.  Candidates (lines allowed at some time) are found and made unique
+    first; both joins read that one shuffle.
     """
-    lines = records_to_lines(
-        of_topic(topic_records(spark, data_dir), INPUT_TOPIC), keep=("partition", "offset", "timestamp")
-    )
-    periods = dim.allowed_intervals(dim_snapshot(spark, data_dir), dim_changes(spark, data_dir))
-    periods = broadcast_if_small(periods, ["dim_key"], broadcast_limit)
-    at = F.unix_micros(lines["timestamp"])
+    records = of_topic(topic_records(spark, data_dir), INPUT_TOPIC)
+    lines = records_to_lines(records, keep=("partition", "offset", "timestamp"))
+    changes = dim_changes(spark, data_dir)
+    periods = dim.allowed_intervals(dim_snapshot(spark, data_dir), changes)
+    ever = periods.select("dim_key").distinct()
+    candidates = one_copy(keep_allowed(lines, ever, broadcast_limit=broadcast_limit))
+    candidates = candidates.withColumn("_at", F.unix_micros("timestamp"))
+
+    always = periods.where(F.col("valid_from").isNull() & F.col("valid_to").isNull()).select("dim_key")
+    kept_always = keep_allowed(candidates, always, broadcast_limit=broadcast_limit)
+
+    hour_of = F.floor(F.unix_micros(F.col("changed_at")) / F.lit(dim.HOUR_MICROS))
+    span = changes.agg(F.min(hour_of).alias("first"), F.max(hour_of).alias("last")).first()
+    if span["first"] is None:
+        return kept_always.select("partition", "offset", "line")
+    first_hour, last_hour = int(span["first"]), int(span["last"])
+    hours = broadcast_if_small(dim.period_hours(periods, first_hour, last_hour), ["dim_key"], broadcast_limit)
+    timed = candidates.withColumn("_hour", dim.message_hour(F.col("_at"), first_hour, last_hour))
     inside = (
-        (lines["line"] == periods["dim_key"])
-        & (periods["valid_from"].isNull() | (at >= periods["valid_from"]))
-        & (periods["valid_to"].isNull() | (at < periods["valid_to"]))
+        (timed["line"] == hours["dim_key"])
+        & (timed["_hour"] == hours["hour"])
+        & (hours["valid_from"].isNull() | (timed["_at"] >= hours["valid_from"]))
+        & (hours["valid_to"].isNull() | (timed["_at"] < hours["valid_to"]))
+    )
+    kept_timed = timed.join(hours, inside, "left_semi")
+    return kept_always.select("partition", "offset", "line").unionByName(
+        kept_timed.select("partition", "offset", "line")
     )
-    return one_copy(lines.join(periods, inside, "left_semi").select("partition", "offset", "line"))
 
 
 def filtered_word_count_replay(

@@ -88,3 +88,31 @@ def test_load_dimension_marks_allowing_keys(spark):
     snapshot, _ = make_store()
     got = {r["dim_key"]: (r["dim_value"], r["allowed"]) for r in load_dimension(spark.createDataFrame(snapshot, DIM_SNAPSHOT_SCHEMA)).collect()}
     assert got == {"a": ("1", True), "b": ("", False), "z": ("0", True)}
+
+
+def test_period_hours_cover_every_message_time(spark):
+    from linetally.operators.dimension import HOUR_MICROS, message_hour, period_hours
+
+    first, last = 100, 103
+    periods = spark.createDataFrame(
+        [
+            ("a", None, first * HOUR_MICROS),  # ends exactly where the change log starts
+            ("b", first * HOUR_MICROS + 5, None),
+            ("c", (first + 1) * HOUR_MICROS, (first + 2) * HOUR_MICROS + 1),
+            ("d", None, None),
+        ],
+        "dim_key string, valid_from bigint, valid_to bigint",
+    )
+    hours = {}
+    for r in period_hours(periods, first, last).collect():
+        hours.setdefault(r["dim_key"], set()).add(r["hour"])
+    assert "d" not in hours
+    probes = [(first - 50) * HOUR_MICROS, first * HOUR_MICROS - 1, first * HOUR_MICROS + 5, (first + 2) * HOUR_MICROS, (last + 9) * HOUR_MICROS]
+    probe_df = spark.createDataFrame([(t,) for t in probes], "at bigint")
+    rows = probe_df.select("at", message_hour(F.col("at"), first, last).alias("h")).collect()
+    spans = {"a": (None, first * HOUR_MICROS), "b": (first * HOUR_MICROS + 5, None), "c": ((first + 1) * HOUR_MICROS, (first + 2) * HOUR_MICROS + 1)}
+    for r in rows:
+        for key, (lo, hi) in spans.items():
+            inside = (lo is None or r["at"] >= lo) and (hi is None or r["at"] < hi)
+            if inside:
+                assert r["h"] in hours[key], (key, r["at"])
