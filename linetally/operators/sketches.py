@@ -2,21 +2,17 @@
 
 - ``approx_distinct``: HyperLogLog sketches (Spark's ``hll_sketch_agg``); each
   task keeps a fixed register array and sketches merge by register maximum.
-- ``frequent_words``: mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-  Summaries", 2012).  Each task keeps at most ``capacity`` counters; summaries
-  are added and trimmed again, and every count is under-estimated by at most
-  N / (capacity + 1) in total.
+- ``frequent_words``: frequent-items sketches (Spark's ``approx_top_k``); each
+  task keeps a map of fixed size, maps merge, and every count is off by at most
+  3.5 N / (map size).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(words: DataFrame, word: str = "word", lg_registers: int = 16) -> DataFrame:
@@ -30,38 +26,24 @@ def approx_distinct(words: DataFrame, word: str = "word", lg_registers: int = 16
     return words.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("distinct_words"))
 
 
-def _trim(summary: pd.Series, capacity: int) -> pd.Series:
-    """Subtract the (capacity+1)-th largest counter from all and drop the rest."""
-    if len(summary) <= capacity:
-        return summary
-    threshold = summary.nlargest(capacity + 1).iloc[-1]
-    kept = summary[summary > threshold]
-    return kept - threshold
+# The frequent-items sketch behind ``approx_top_k`` tracks up to this many items
+# per task (a power of two), and Spark allows at most 1,000,000.
+MIN_TRACKED = 1 << 16
+MAX_TRACKED = 1_000_000
 
+# A frequent-items sketch with map size M misses no count by more than 3.5 N / M.
+SKETCH_ERROR_FACTOR = 3.5
 
-def _summarize(word: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            values = pdf[word]
-            seen += len(values)
-            summary = _trim(summary.add(values.value_counts(), fill_value=0).astype("int64"), capacity)
-        words = [str(w) for w in summary.index] + [None]
-        counts = [int(c) for c in summary.to_numpy()] + [seen]
-        yield pd.DataFrame({"word": words, "c": counts})
 
-    return summarize
-
-
-_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("word", T.StringType()), T.StructField("c", T.LongType())]
-)
-
-
-def capacity_for(tolerance: float) -> int:
-    """Counters needed so that the total under-count is at most ``tolerance`` of N."""
-    return int(math.ceil(1.0 / tolerance))
+def tracked_items(tolerance: float) -> int:
+    """Map size whose error bound, 3.5 N / size, is at most ``tolerance`` * N."""
+    needed = SKETCH_ERROR_FACTOR / tolerance
+    size = MIN_TRACKED
+    while size < needed:
+        size *= 2
+    if size > MAX_TRACKED:
+        raise ValueError(f"tolerance {tolerance} needs more than {MAX_TRACKED} tracked items")
+    return size
 
 
 def frequent_words(
@@ -72,41 +54,22 @@ def frequent_words(
 ) -> DataFrame:
     """Words with an estimated share of at least ``support`` of all N words.
 
-    Every word with at least ``support`` * N occurrences is reported, none with
-    fewer than (``support`` - ``tolerance``) * N, and each ``cnt`` is within
-    ``tolerance`` / 2 * N of the true count.  Memory per task is bounded by the
-    summary capacity plus one Arrow batch; the merge handles at most
-    capacity + 2 rows per shuffle partition.
+    One pass with Spark's ``approx_top_k``: each task keeps a frequent-items
+    sketch of fixed size, sketches merge map-side and across tasks, and no
+    Python runs.  With map size M every estimate is within 3.5 N / M of the
+    true count (at most ``tolerance`` * N).  Every word with at least
+    ``support`` * N occurrences is reported, none with fewer than
+    (``support`` - 2 * ``tolerance``) * N, and each ``cnt`` is within
+    ``tolerance`` * N of the true count.
     """
-    capacity = capacity_for(tolerance)
-    summaries = words.select(word).mapInPandas(_summarize(word, capacity), _SUMMARY_SCHEMA)
-    # Adding the summaries of all tasks: a distributed aggregation by word.  The
-    # row with a null word carries each task's number of words.
-    merged = summaries.groupBy("word").agg(F.sum("c").alias("c"))
-    # The total first, then the capacity+1 largest counters (a per-task top-k merge).
-    head = merged.orderBy(F.col("word").isNotNull(), F.desc("c")).limit(capacity + 2)
-    whole = F.max(F.when(F.col("word").isNull(), F.col("c"))).over(_everything())
-    ranked = head.select(
-        "word",
-        "c",
-        whole.alias("n"),
-        F.row_number().over(_by_count()).alias("position"),
-    )
-    threshold = F.coalesce(
-        F.max(F.when(F.col("position") == F.lit(capacity + 1), F.col("c"))).over(_everything()), F.lit(0)
-    )
-    trimmed = ranked.where(F.col("word").isNotNull()).select(
-        "word", (F.col("c") - threshold).alias("est"), "n"
+    tracked = tracked_items(tolerance)
+    slack = SKETCH_ERROR_FACTOR / tracked
+    # No more words than this can reach the report threshold.
+    k = int(math.ceil(1.0 / (support - slack))) + 1
+    sketch = F.expr(f"approx_top_k(`{word}`, {k}, {tracked})")
+    summary = words.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
+    items = summary.select("n", F.explode("top").alias("t"))
+    threshold = F.lit(support - slack) * F.col("n")
+    return items.where(F.col("t.count") >= threshold).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("cnt")
     )
-    slack = F.col("n") / F.lit(capacity + 1)
-    return trimmed.where(F.col("est") >= F.lit(support) * F.col("n") - slack).select(
-        "word", F.round(F.col("est") + slack / F.lit(2)).cast("bigint").alias("cnt")
-    )
-
-
-def _everything():
-    return Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _by_count():
-    return Window.partitionBy(F.col("word").isNull()).orderBy(F.desc("c"))

@@ -140,7 +140,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
     """Words holding at least ``support`` of the kept tokens, from mergeable
-    frequent-item summaries of bounded size."""
+    frequent-items sketches of fixed size (one pass, no Python)."""
     return frequent_words(words_of(kept_lines(spark, data_dir)), support=support)
 
 
