@@ -46,6 +46,11 @@ def tracked_items(tolerance: float) -> int:
     return size
 
 
+def report_size(support: float, slack: float) -> int:
+    """No more words than this can reach the report threshold (support - slack) * N."""
+    return int(math.ceil(1.0 / (support - slack))) + 1
+
+
 def frequent_words(
     words: DataFrame,
     word: str = "word",
@@ -64,8 +69,7 @@ def frequent_words(
     """
     tracked = tracked_items(tolerance)
     slack = SKETCH_ERROR_FACTOR / tracked
-    # No more words than this can reach the report threshold.
-    k = int(math.ceil(1.0 / (support - slack))) + 1
+    k = report_size(support, slack)
     sketch = F.expr(f"approx_top_k(`{word}`, {k}, {tracked})")
     summary = words.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
     items = summary.select("n", F.explode("top").alias("t"))

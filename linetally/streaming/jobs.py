@@ -22,6 +22,7 @@ from linetally.operators.allowlist import allowed_keys, keep_allowed, live_looku
 from linetally.operators.counts import count_records
 from linetally.operators.dimension import apply_latest, latest_changes, snapshot_table
 from linetally.operators.records import lines_to_records, records_to_lines
+from linetally.operators.sketches import SKETCH_ERROR_FACTOR, report_size, tracked_items
 from linetally.plans.common import KEPT_TOKENS_SQL_PREFIX, LINES_SQL_PREFIX
 from linetally.plans.dimension import DIMENSION_UPSERT_SQL
 from linetally.plans.wordcount import FILTERED_WORD_COUNT_SQL, WORD_TOTALS_SQL
@@ -241,6 +242,54 @@ def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_totals(spark, f"{run}/updates")
 
 
+def frequent_words_query(
+    spark: SparkSession,
+    source: TopicSource,
+    keys: DataFrame,
+    reports: VersionedTable,
+    checkpoint: str,
+    support: float = 0.001,
+    tolerance: float = 0.00025,
+) -> DataStreamWriter:
+    """Frequent kept words on a stream, in bounded memory.
+
+    The stream's state is one frequent-items sketch of fixed size and the token
+    count; each micro-batch merges its tasks' sketches into it.  After every
+    micro-batch the words estimated at ``support`` of all tokens or more are
+    committed as version ``batch id`` of ``reports``, with the guarantees of
+    ``operators.sketches.frequent_words``.
+    """
+    tracked = tracked_items(tolerance)
+    slack = SKETCH_ERROR_FACTOR / tracked
+    k = report_size(support, slack)
+    words = words_stream(kept_stream(spark, source, keys))
+    summary = words.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
+    )
+
+    def report_batch(batch: DataFrame, batch_id: int) -> None:
+        items = batch.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
+        report = items.where(F.col("t.count") >= F.lit(support - slack) * F.col("n")).select(
+            F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("cnt")
+        )
+        reports.commit(report, batch_id, f"batch-{batch_id}")
+
+    return (
+        summary.writeStream.outputMode("update")
+        .foreachBatch(report_batch)
+        .option("checkpointLocation", checkpoint)
+    )
+
+
+def approx_top_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent kept words after the stream has consumed the whole topic."""
+    run = new_run_dir(spark, "approx_top_words_stream")
+    keys = allowed_keys(dim_snapshot(spark, data_dir))
+    reports = VersionedTable(spark, f"{run}/reports")
+    run_until_idle(frequent_words_query(spark, dump_source(data_dir), keys, reports, f"{run}/checkpoint"))
+    return reports.read()
+
+
 def dimension_upsert_query(
     spark: SparkSession,
     changes_dir: str,

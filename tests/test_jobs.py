@@ -89,10 +89,11 @@ def test_estimates_on_the_tables(spark, data_root, folder_name):
     n = sum(exact.values())
     estimate = wordcount.approx_distinct_words(spark, folder).first()["distinct_words"]
     assert abs(estimate - len(exact)) <= 0.02 * len(exact)
-    top = {r["word"]: r["cnt"] for r in wordcount.approx_top_words(spark, folder).collect()}
-    assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(top)
-    for word, cnt in top.items():
-        assert exact[word] >= 0.0005 * n and abs(cnt - exact[word]) <= 0.0005 * n
+    for report in (wordcount.approx_top_words, streams.approx_top_words_stream):
+        top = {r["word"]: r["cnt"] for r in report(spark, folder).collect()}
+        assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(top)
+        for word, cnt in top.items():
+            assert exact[word] >= 0.0005 * n and abs(cnt - exact[word]) <= 0.0005 * n
 
 
 def test_record_validation_writes_clean_and_quarantine(spark, data_root, tmp_path):

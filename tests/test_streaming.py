@@ -146,3 +146,29 @@ def test_dimension_stream_ignores_late_and_repeated_events(spark, tmp_path):
     assert got == {"a": ("string", "2"), "c": ("hash", None), "d": ("list", None)}
     batch = dimension_at(snap_df, spark.createDataFrame(events, DIM_CHANGES_SCHEMA))
     assert {r["dim_key"]: (r["key_type"], r["dim_value"]) for r in batch.collect()} == got
+
+
+def test_frequent_words_stream_merges_batches(spark, tmp_path):
+    import random
+
+    from linetally.streaming.jobs import frequent_words_query
+
+    rng = random.Random(2)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    weights = [1.0 / (i + 1) for i in range(len(vocabulary))]
+    source = str(tmp_path / "in")
+    words = rng.choices(vocabulary, weights=weights, k=30_000)
+    for part in range(3):
+        chunk = words[part * 10_000 : (part + 1) * 10_000]
+        write_lines(spark, source, chunk, part * 10_000, partition=part)
+    keys = spark.createDataFrame([(w,) for w in vocabulary], "dim_key string")
+    reports = VersionedTable(spark, str(tmp_path / "reports"))
+    writer = frequent_words_query(spark, TopicSource(source, max_files_per_trigger=1), keys, reports, str(tmp_path / "ckpt"))
+    run_until_idle(writer)
+    assert reports.latest_version() == 2
+    got = {r["word"]: r["cnt"] for r in reports.read().collect()}
+    exact = collections.Counter(words)
+    n = len(words)
+    assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(got)
+    for word, cnt in got.items():
+        assert exact[word] >= 0.0005 * n and abs(cnt - exact[word]) <= 0.00025 * n
