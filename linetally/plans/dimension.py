@@ -94,7 +94,8 @@ def kept_at_message_time(
     records = of_topic(topic_records(spark, data_dir), INPUT_TOPIC)
     lines = records_to_lines(records, keep=("partition", "offset", "timestamp"))
     changes = dim_changes(spark, data_dir)
-    periods = dim.allowed_intervals(dim_snapshot(spark, data_dir), changes)
+    # The store's history is small and feeds four joins and size checks: write it once.
+    periods = dim.allowed_intervals(dim_snapshot(spark, data_dir), changes).checkpoint()
     ever = periods.select("dim_key").distinct()
     candidates = one_copy(keep_allowed(lines, ever, broadcast_limit=broadcast_limit))
     candidates = candidates.withColumn("_at", F.unix_micros("timestamp"))

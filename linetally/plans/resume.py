@@ -159,15 +159,19 @@ def word_totals_upsert(
     target = VersionedTable(spark, table or new_run_dir(spark, "word_totals"))
     positions = job_positions(spark, data_dir, group_id)
     flagged = split_at_positions(kept_lines(spark, data_dir), positions)
-
-    def totals(resumed: bool) -> DataFrame:
-        part = flagged.where(F.col("resumed") == F.lit(resumed))
-        return count_words(part.select(F.explode(split_words(F.col("line"))).alias("word")))
+    words = flagged.select("resumed", F.explode(split_words(F.col("line"))).alias("word"))
+    # One pass over the topic counts both sides of the resume offsets; the
+    # counts (one row per word) are written once and read for both steps.
+    counts = words.groupBy("word").agg(
+        F.count_if(~F.col("resumed")).alias("_before"), F.count_if(F.col("resumed")).alias("_after")
+    ).checkpoint()
 
     if target.latest_version() is None:
-        target.commit(totals(False), 0, "initial")
+        initial = counts.where(F.col("_before") > 0).select("word", F.col("_before").alias("cnt"))
+        target.commit(initial, 0, "initial")
+    increments = counts.where(F.col("_after") > 0).select("word", F.col("_after").alias("cnt"))
     records = of_topic(topic_records(spark, data_dir), INPUT_TOPIC).select("partition", "offset")
-    version = merge_totals(target, totals(True), slice_id(positions, records))
+    version = merge_totals(target, increments, slice_id(positions, records))
     return target.read(version)
 
 

@@ -258,7 +258,8 @@ def hot_lines(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     are.  Lines are counted with map-side combining and split once per distinct
     line; ties go to the smaller line in byte order."""
     per_line = kept_lines(spark, data_dir).groupBy("line").agg(F.count(F.lit(1)).alias("messages"))
-    sized = per_line.withColumn("tokens", F.col("messages") * F.size(split_words(F.col("line"))))
+    # Written once: the total and the ranking both read it, the topic is read once.
+    sized = per_line.withColumn("tokens", F.col("messages") * F.size(split_words(F.col("line")))).checkpoint()
     total = sized.agg(F.sum("tokens").alias("total")).first()["total"] or 0
     top = sized.orderBy(F.desc("messages"), F.asc("line")).limit(k)
     ranking = Window.orderBy(F.desc("messages"), F.asc("line"))
