@@ -53,3 +53,12 @@ def test_versioned_table_commits_and_rewrites(spark, tmp_path):
     assert table.has_slice("slice-1") and not table.has_slice("slice-2")
     assert [tuple(r) for r in table.read().collect()] == [("a", 3)]
     assert [tuple(r) for r in table.read(0).collect()] == [("a", 1)]
+
+
+def test_command_line_runner_writes_a_job_result(spark, smallest, tmp_path):
+    from linetally.__main__ import main
+    from linetally.plans.wordcount import word_totals
+
+    main(["word_totals", smallest, "--output", str(tmp_path / "totals")])
+    written = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "totals")).collect())
+    assert written == sorted(tuple(r) for r in word_totals(spark, smallest).collect())
