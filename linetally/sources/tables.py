@@ -50,6 +50,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for reading table ``name`` as a file stream.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as one file streams the data folder, keeping only that file's name.
+    """
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return path, None
+    return data_dir, f"{name}*.parquet"
+
+
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, table_path(data_dir, "topic_records"))
 

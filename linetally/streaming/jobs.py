@@ -28,7 +28,7 @@ from linetally.plans.dimension import DIMENSION_UPSERT_SQL
 from linetally.plans.wordcount import FILTERED_WORD_COUNT_SQL, WORD_TOTALS_SQL
 from linetally.session import new_run_dir
 from linetally.sources.store import StoreClientFactory
-from linetally.sources.tables import DIM_CHANGES_SCHEMA, INPUT_TOPIC, dim_snapshot
+from linetally.sources.tables import DIM_CHANGES_SCHEMA, INPUT_TOPIC, dim_snapshot, stream_location
 from linetally.sources.topic import OUTPUT_SCHEMA, RECORD_SCHEMA, of_topic, stream_records
 from linetally.sources.versioned import VersionedTable
 from linetally.streaming.state import running_counts as running_counts_of
@@ -66,9 +66,10 @@ class TopicSource:
         return messages.dropDuplicates(["partition", "offset"]) if repeats else messages
 
 
-def dump_source(data_dir: str, max_files_per_trigger: int | None = None) -> TopicSource:
+def dump_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> TopicSource:
     """The topic dump ``topic_records`` of a data folder as a stream source."""
-    return TopicSource(data_dir, "topic_records*.parquet", max_files_per_trigger=max_files_per_trigger)
+    path, file_glob = stream_location(spark, data_dir, "topic_records")
+    return TopicSource(path, file_glob, max_files_per_trigger=max_files_per_trigger)
 
 
 def run_until_idle(writer: DataStreamWriter, timeout_s: float = RUN_TIMEOUT_S) -> StreamingQuery:
@@ -114,7 +115,7 @@ def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input topic read as a stream from its earliest offset to its end, one
     row per message with the record columns as stored."""
     run = new_run_dir(spark, "topic_scan")
-    run_until_idle(topic_scan_query(spark, dump_source(data_dir), f"{run}/output", f"{run}/checkpoint"))
+    run_until_idle(topic_scan_query(spark, dump_source(spark, data_dir), f"{run}/output", f"{run}/checkpoint"))
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{run}/output")
 
 
@@ -139,7 +140,7 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept lines published to a folder as records, read back."""
     run = new_run_dir(spark, "topic_sink")
     keys = allowed_keys(dim_snapshot(spark, data_dir))
-    run_until_idle(topic_sink_query(spark, dump_source(data_dir), keys, f"{run}/output", f"{run}/checkpoint"))
+    run_until_idle(topic_sink_query(spark, dump_source(spark, data_dir), keys, f"{run}/output", f"{run}/checkpoint"))
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run}/output")
 
 
@@ -167,7 +168,7 @@ def filtered_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job as a stream from the earliest offset; its output records read back."""
     run = new_run_dir(spark, "filtered_word_count_stream")
     keys = allowed_keys(dim_snapshot(spark, data_dir))
-    writer = running_counts_query(spark, dump_source(data_dir), keys, f"{run}/output", f"{run}/checkpoint")
+    writer = running_counts_query(spark, dump_source(spark, data_dir), keys, f"{run}/output", f"{run}/checkpoint")
     run_until_idle(writer)
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run}/output")
 
@@ -177,7 +178,7 @@ def running_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "running_counts_stream")
     keys = allowed_keys(dim_snapshot(spark, data_dir))
     writer = running_counts_query(
-        spark, dump_source(data_dir), keys, f"{run}/output", f"{run}/checkpoint", as_records=False
+        spark, dump_source(spark, data_dir), keys, f"{run}/output", f"{run}/checkpoint", as_records=False
     )
     run_until_idle(writer)
     return spark.read.schema("word string, cnt bigint").parquet(f"{run}/output")
@@ -238,7 +239,7 @@ def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's latest total after the whole topic has been consumed."""
     run = new_run_dir(spark, "word_totals_stream")
     keys = allowed_keys(dim_snapshot(spark, data_dir))
-    run_until_idle(word_totals_query(spark, dump_source(data_dir), keys, f"{run}/updates", f"{run}/checkpoint"))
+    run_until_idle(word_totals_query(spark, dump_source(spark, data_dir), keys, f"{run}/updates", f"{run}/checkpoint"))
     return latest_totals(spark, f"{run}/updates")
 
 
@@ -286,7 +287,7 @@ def approx_top_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "approx_top_words_stream")
     keys = allowed_keys(dim_snapshot(spark, data_dir))
     reports = VersionedTable(spark, f"{run}/reports")
-    run_until_idle(frequent_words_query(spark, dump_source(data_dir), keys, reports, f"{run}/checkpoint"))
+    run_until_idle(frequent_words_query(spark, dump_source(spark, data_dir), keys, reports, f"{run}/checkpoint"))
     return reports.read()
 
 
@@ -329,8 +330,9 @@ def dimension_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension table after the change events were read as a stream."""
     run = new_run_dir(spark, "dimension_upsert_stream")
     table = VersionedTable(spark, f"{run}/table")
+    changes_dir, changes_glob = stream_location(spark, data_dir, "dim_changes")
     writer = dimension_upsert_query(
-        spark, data_dir, dim_snapshot(spark, data_dir), table, f"{run}/checkpoint", "dim_changes*.parquet"
+        spark, changes_dir, dim_snapshot(spark, data_dir), table, f"{run}/checkpoint", changes_glob
     )
     run_until_idle(writer)
     return table.read()

@@ -172,3 +172,13 @@ def test_frequent_words_stream_merges_batches(spark, tmp_path):
     assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(got)
     for word, cnt in got.items():
         assert exact[word] >= 0.0005 * n and abs(cnt - exact[word]) <= 0.00025 * n
+
+
+def test_streams_read_a_dump_stored_as_a_folder(spark, smallest, tmp_path):
+    from linetally.streaming.jobs import topic_scan
+
+    folder = tmp_path / "data"
+    topic_records(spark, smallest).repartition(3).write.parquet(str(folder / "topic_records.parquet"))
+    as_folder = collections.Counter((r["partition"], r["offset"]) for r in topic_scan(spark, str(folder)).collect())
+    as_file = collections.Counter((r["partition"], r["offset"]) for r in topic_scan(spark, smallest).collect())
+    assert as_folder == as_file and sum(as_file.values()) > 0
