@@ -30,8 +30,9 @@ RANGE_SCHEMA = T.StructType(
 
 # Each state row holds the counts of all words in one hash bucket.  A Python
 # call per word would cost far more than the counting, so words are grouped
-# into a fixed number of buckets and each call updates a bucket with pandas.
-# The number is part of the checkpoint: keep it for the life of a query.
+# into a fixed number of buckets and each call updates one bucket's counts.
+# A touched bucket rewrites its whole word map, so raise the number for very
+# large vocabularies.  It is part of the checkpoint: keep it for a query's life.
 STATE_BUCKETS = 4096
 STATE_SCHEMA = T.StructType(
     [
