@@ -36,6 +36,7 @@ JOBS = {
     "output_audit": wordcount.output_audit,
     "partition_summary": topic.partition_summary,
     "offset_gaps": topic.offset_gaps,
+    "late_message_lag": topic.late_message_lag,
     "record_validation": topic.record_validation,
     "resume_positions": topic.resume_positions,
     "consumer_lag": topic.consumer_lag,

@@ -21,6 +21,42 @@ def messages_once(records: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_max(records: DataFrame, bucket_width: int = OFFSET_BUCKET) -> DataFrame:
+    """Messages once each, with ``_earlier_max``: the latest timestamp among
+    messages with a smaller offset in the same partition (null for the first)."""
+    bucket = bucket_of("offset", bucket_width)
+    msgs = messages_once(records).withColumn("_bucket", bucket)
+    raw = records.withColumn("_bucket", bucket)
+    return previous_max(msgs, ["topic", "partition"], "offset", "timestamp", "_bucket", "_earlier_max", raw)
+
+
+def late_message_lag(
+    records: DataFrame, bucket_width: int = OFFSET_BUCKET, accuracy: int = 10_000
+) -> DataFrame:
+    """Per (topic, partition): ``late`` messages (timestamp earlier than some
+    message with a smaller offset), and how far they trail the latest earlier
+    timestamp in milliseconds: ``max_lag_ms`` exactly, ``p50_lag_ms``,
+    ``p90_lag_ms`` and ``p99_lag_ms`` from fixed-size quantile sketches (rank
+    error about 1 / ``accuracy``).  A watermark delay of at least the lag kept
+    by a stream keeps that share of late messages.  Partitions without late
+    messages have no row."""
+    msgs = with_earlier_max(records, bucket_width)
+    lag_ms = (F.unix_micros(F.col("_earlier_max")) - F.unix_micros(F.col("timestamp"))) / F.lit(1000.0)
+    late = msgs.where(F.col("timestamp") < F.col("_earlier_max")).select("topic", "partition", lag_ms.alias("lag"))
+    quantiles = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
+    return late.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("late"), F.max("lag").alias("max_lag_ms"), quantiles.alias("_q")
+    ).select(
+        "topic",
+        "partition",
+        "late",
+        "max_lag_ms",
+        F.col("_q")[0].alias("p50_lag_ms"),
+        F.col("_q")[1].alias("p90_lag_ms"),
+        F.col("_q")[2].alias("p99_lag_ms"),
+    )
+
+
 def partition_summary(records: DataFrame, bucket_width: int = OFFSET_BUCKET) -> DataFrame:
     """One row per (topic, partition): message and row counts, offset and time
     ranges, tombstones and late messages.
@@ -28,10 +64,7 @@ def partition_summary(records: DataFrame, bucket_width: int = OFFSET_BUCKET) ->
     A message is late when some message with a smaller offset in its partition
     has a later timestamp.
     """
-    bucket = bucket_of("offset", bucket_width)
-    msgs = messages_once(records).withColumn("_bucket", bucket)
-    raw = records.withColumn("_bucket", bucket)
-    msgs = previous_max(msgs, ["topic", "partition"], "offset", "timestamp", "_bucket", "_earlier_max", raw)
+    msgs = with_earlier_max(records, bucket_width)
     late = F.coalesce(F.col("timestamp") < F.col("_earlier_max"), F.lit(False))
     return msgs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -32,6 +32,12 @@ SELECT topic, "partition", count(*) AS messages, sum(copies)::BIGINT AS row_coun
 FROM marked GROUP BY topic, "partition\""""
 
 
+def late_message_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, how many messages arrive late and by how much, to choose
+    a watermark delay before adding event-time windows."""
+    return offsets.late_message_lag(topic_records(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offset ranges per (topic, partition), both ends inclusive."""
     return offsets.offset_gaps(topic_records(spark, data_dir))

@@ -108,3 +108,13 @@ def test_record_validation_writes_clean_and_quarantine(spark, data_root, tmp_pat
     held = {(r["topic"], r["partition"], r["offset"]) for r in quarantine}
     assert held == {k for k, (copies, status) in classes.items() if status != "ok" or copies > 1}
     assert all(r["value"] is not None and r["status"] == "ok" for r in clean)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_late_message_lag_agrees_with_the_summary(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    summary = {(r["topic"], r["partition"]): r["late"] for r in topic.partition_summary(spark, folder).collect()}
+    lag = {(r["topic"], r["partition"]): r for r in topic.late_message_lag(spark, folder).collect()}
+    assert {k: r["late"] for k, r in lag.items()} == {k: v for k, v in summary.items() if v}
+    for r in lag.values():
+        assert 0 < r["p50_lag_ms"] <= r["p90_lag_ms"] <= r["p99_lag_ms"] <= r["max_lag_ms"]

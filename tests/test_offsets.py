@@ -88,3 +88,33 @@ def test_resume_positions_and_lag(spark):
         ("h", 2): (20, 20, 0),
         ("g", 9): (3, None, None),
     }
+
+
+def test_late_message_lag_matches_brute_force(spark):
+    from linetally.operators.offsets import late_message_lag
+
+    rows = make_records(seed=8)
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    messages = {(r[2], r[3], r[4]): r for r in rows}
+    lags = collections.defaultdict(list)
+    by_part = collections.defaultdict(list)
+    for (topic, partition, _), r in messages.items():
+        by_part[(topic, partition)].append(r)
+    for key, msgs in by_part.items():
+        running = None
+        for r in sorted(msgs, key=lambda r: r[4]):
+            if running is not None and r[5] < running:
+                lags[key].append((running - r[5]) / dt.timedelta(milliseconds=1))
+            running = r[5] if running is None else max(running, r[5])
+    got = {(r["topic"], r["partition"]): r for r in late_message_lag(df, bucket_width=8).collect()}
+    assert set(got) == {k for k, v in lags.items() if v}
+    for key, values in lags.items():
+        if not values:
+            continue
+        values.sort()
+        row = got[key]
+        assert row["late"] == len(values) and row["max_lag_ms"] == values[-1]
+        for q, name in ((0.5, "p50_lag_ms"), (0.9, "p90_lag_ms"), (0.99, "p99_lag_ms")):
+            assert row[name] in values
+            rank = values.index(row[name])
+            assert abs(rank - q * (len(values) - 1)) <= 1 + 0.0001 * len(values), (key, name)
