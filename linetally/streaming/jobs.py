@@ -32,6 +32,7 @@ from linetally.sources.tables import DIM_CHANGES_SCHEMA, INPUT_TOPIC, dim_snapsh
 from linetally.sources.topic import OUTPUT_SCHEMA, RECORD_SCHEMA, of_topic, stream_records
 from linetally.sources.versioned import VersionedTable
 from linetally.streaming.state import running_counts as running_counts_of
+from linetally.streaming.state import state_buckets
 
 # Longest a ``*_once`` run may take before it is stopped, in seconds.
 RUN_TIMEOUT_S = 3600
@@ -156,7 +157,8 @@ def running_counts_query(
 ) -> DataStreamWriter:
     """The job as a stream: kept lines, words, per-word running state, and one
     appended output row per token (``key, value`` records, or ``word, cnt``)."""
-    counts = running_counts_of(words_stream(kept_stream(spark, source, keys)))
+    buckets = state_buckets(spark, checkpoint)
+    counts = running_counts_of(words_stream(kept_stream(spark, source, keys)), buckets=buckets)
     out = count_records(counts) if as_records else counts
     writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint)
     for key, value in (options or {}).items():
@@ -203,7 +205,7 @@ def live_word_count_query(
     lines = records_to_lines(of_topic(source.read(spark), INPUT_TOPIC)).where(F.col("line").isNotNull())
     looked_up = live_lookup(source.once_each(lines), client_factory)
     kept = looked_up.where(F.coalesce(F.length("dim_value") > 0, F.lit(False)))
-    out = count_records(running_counts_of(words_stream(kept)))
+    out = count_records(running_counts_of(words_stream(kept), buckets=state_buckets(spark, checkpoint)))
     writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)

@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linetally.operators.counts import expand_counts
+from linetally.session import read_text, write_text
 
 RANGE_SCHEMA = T.StructType(
     [
@@ -30,10 +31,11 @@ RANGE_SCHEMA = T.StructType(
 
 # Each state row holds the counts of all words in one hash bucket.  A Python
 # call per word would cost far more than the counting, so words are grouped
-# into a fixed number of buckets and each call updates one bucket's counts.
-# A touched bucket rewrites its whole word map, so raise the number for very
-# large vocabularies.  It is part of the checkpoint: keep it for a query's life.
+# into buckets and each call updates one bucket's counts.  A touched bucket
+# rewrites its whole word map.  The number decides where a word's count lives,
+# so it is fixed when a checkpoint is created (see ``state_buckets``).
 STATE_BUCKETS = 4096
+BUCKETS_PER_PARTITION = 16
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("words", T.ArrayType(T.StringType())),
@@ -61,6 +63,24 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     yield pd.DataFrame({"word": words, "lo": lows, "hi": highs})
 
 
+def state_buckets(spark: SparkSession, checkpoint: str, requested: int | None = None) -> int:
+    """The number of state buckets of the query checkpointed at ``checkpoint``.
+
+    A new checkpoint takes ``requested``, or 16 per shuffle partition (state
+    work spreads over all partitions, and each bucket stays small); the number
+    is recorded in the checkpoint folder and every restart reuses it.
+    """
+    marker = f"{checkpoint.rstrip('/')}/state-buckets"
+    recorded = read_text(spark, marker)
+    if recorded:
+        return int(recorded)
+    if requested is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        requested = BUCKETS_PER_PARTITION * partitions
+    write_text(spark, marker, str(requested))
+    return requested
+
+
 def count_ranges(
     words: DataFrame, word: str = "word", weight: str | None = None, buckets: int = STATE_BUCKETS
 ) -> DataFrame:
@@ -105,8 +125,8 @@ def partial_counts(words: DataFrame, word: str = "word", limit: int = PARTIAL_CO
     return words.select(word).mapInPandas(_partial_counts(word, limit), PARTIAL_SCHEMA)
 
 
-def running_counts(words: DataFrame, word: str = "word") -> DataFrame:
+def running_counts(words: DataFrame, word: str = "word", buckets: int = STATE_BUCKETS) -> DataFrame:
     """Stream of ``word, cnt``: one row per token with its word's count so far,
     across micro-batches and restarts.  Tokens are counted per task first, so
     only partial counts are shuffled to the per-word state."""
-    return expand_counts(count_ranges(partial_counts(words, word), "word", weight="n"))
+    return expand_counts(count_ranges(partial_counts(words, word), "word", weight="n", buckets=buckets))

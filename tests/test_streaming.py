@@ -182,3 +182,13 @@ def test_streams_read_a_dump_stored_as_a_folder(spark, smallest, tmp_path):
     as_folder = collections.Counter((r["partition"], r["offset"]) for r in topic_scan(spark, str(folder)).collect())
     as_file = collections.Counter((r["partition"], r["offset"]) for r in topic_scan(spark, smallest).collect())
     assert as_folder == as_file and sum(as_file.values()) > 0
+
+
+def test_state_bucket_count_is_pinned_by_the_checkpoint(spark, tmp_path):
+    from linetally.streaming.state import state_buckets
+
+    checkpoint = str(tmp_path / "ckpt")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert state_buckets(spark, checkpoint) == 16 * partitions
+    assert state_buckets(spark, checkpoint, requested=7) == 16 * partitions
+    assert state_buckets(spark, str(tmp_path / "other"), requested=7) == 7
