@@ -122,6 +122,7 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     own top ``k`` before the final merge.
     """
     top = word_totals(spark, data_dir).orderBy(F.desc("cnt"), F.asc("word")).limit(k)
+    # The ranking window sees only the k rows left after the limit.
     ranking = Window.orderBy(F.desc("cnt"), F.asc("word"))
     return top.select(F.row_number().over(ranking).cast("int").alias("rank"), "word", "cnt")
 
@@ -262,6 +263,7 @@ def hot_lines(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     sized = per_line.withColumn("tokens", F.col("messages") * F.size(split_words(F.col("line")))).checkpoint()
     total = sized.agg(F.sum("tokens").alias("total")).first()["total"] or 0
     top = sized.orderBy(F.desc("messages"), F.asc("line")).limit(k)
+    # The ranking window sees only the k rows left after the limit.
     ranking = Window.orderBy(F.desc("messages"), F.asc("line"))
     return top.select(
         F.row_number().over(ranking).cast("int").alias("rank"),
