@@ -10,11 +10,12 @@ in one class are compared at all, which keeps large groups of near copies linear
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,129 +25,154 @@ from linetally.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
-# A shingle in more texts than this is common; at most MAX_COMMON of them are told apart.
-COMMON_TEXTS = 50
+# Shingles told apart by how many texts hold them; all others rank as equally rare.
 MAX_COMMON = 500_000
+# Shingles that a task combines before it sends any.  One that is in more than a
+# MAX_COMMON-th of all sets' members repeats REPEATS times within some such run.
+RUN_SHINGLES = 4_000_000
+REPEATS = 8
 # Members under which a set looks for an earlier, very similar set.
 LEADER_KEYS = 3
-# Shingles that one counting task gathers.
-TASK_SHINGLES = 16_000_000
-# Shingles that a task combines before it sends them.
-SENT_SHINGLES = 4_000_000
+# Index entries that one list task gathers, and the largest bitmap of shared lists.
+TASK_ENTRIES = 16_000_000
+MAX_BITMAP_BITS = 2**29
 
 
-def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
+    """The sorted distinct shingles of each text, and a hash of each such set (0: empty)."""
     for piece in text_slices(batch, "text"):
         codes, first = shingle_codes(words_of(piece["text"]), size)
-        yield piece, [np.unique(codes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-
-
-def _node(members: np.ndarray) -> int:
-    """A 64-bit hash of a set, the same for equal sets."""
-    total = mixed(members + np.uint64(len(members))).sum(dtype=np.uint64)
-    return int(mixed(np.array([total]))[0].astype(np.int64))
+        sets = []
+        for a, b in zip(first[:-1], first[1:], strict=True):
+            members = np.sort(codes[a:b])
+            sets.append(members[np.r_[True, members[1:] != members[:-1]]] if b > a else members)
+        sizes = np.array([len(s) for s in sets])
+        nodes = np.zeros(len(sets), np.uint64)
+        if sizes.any():
+            edges = (np.cumsum(sizes) - sizes)[sizes > 0]
+            members = mixed(np.concatenate(sets) + np.repeat(sizes, sizes).astype(np.uint64))
+            nodes[sizes > 0] = mixed(np.add.reduceat(members, edges, dtype=np.uint64))
+        yield piece, sets, nodes.astype(np.int64)
+
+
+def _runs(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join arrays until a run is complete."""
+    held, length = [], 0
+    for part in parts:
+        held.append(part)
+        length += len(part)
+        if length >= RUN_SHINGLES:
+            yield np.concatenate(held)
+            held, length = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
+    """A row for each text with its set's ``n_shingles`` and ``node``, and, without a
+    ``text_key``, a row for each shingle (``node``) that a run repeats (``n_shingles``)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece, sets in _sets(batch, size):
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        piece["doc_id"],
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                        piece["text_key"],
-                    ],
-                    ["doc_id", "n_shingles", "node", "text_key"],
-                )
+        names = ["doc_id", "n_shingles", "node", "text_key"]
+        told: deque[pa.RecordBatch] = deque()
+
+        def members() -> Iterator[np.ndarray]:
+            for batch in batches:
+                for piece, sets, nodes in _sets(batch, size):
+                    sizes = pa.array([len(s) for s in sets], pa.int64())
+                    node = pa.array(nodes, pa.int64(), mask=nodes == 0)
+                    told.append(pa.RecordBatch.from_arrays([piece["doc_id"], sizes, node, piece["text_key"]], names))
+                    yield np.concatenate(sets)
+
+        for codes in _runs(members()):
+            while told:
+                yield told.popleft()
+            codes, counts = np.unique(codes, return_counts=True)
+            often = counts >= REPEATS
+            none = pa.nulls(int(often.sum()), pa.int64())
+            codes, counts = codes[often].astype(np.int64), counts[often]
+            yield pa.RecordBatch.from_arrays([none, pa.array(counts, pa.int64()), pa.array(codes), none], names)
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, text_key long")
 
 
-def _common(docs: DataFrame, size: int, tasks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of shingles found in many texts, and in how many: at most MAX_COMMON.
-
-    Texts send their shingles as packed arrays, dealt out by hash; each counting task
-    returns only what passes COMMON_TEXTS, and the bar rises until the rest fits.
+def _prefixes(
+    batch: pa.RecordBatch, size: int, percent: int, common: tuple[np.ndarray, np.ndarray]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each slice: prefix members, rarest first, with their set's node, size and position."""
+    codes, counts = common
+    for _, sets, nodes in _sets(batch, size):
+        chosen = np.unique(nodes, return_index=True)[1]
+        chosen = chosen[nodes[chosen] != 0]
+        prefixes = []
+        for members in (sets[i] for i in chosen):
+            often = np.zeros(len(members), np.int64)
+            if len(codes):
+                at = np.minimum(np.searchsorted(codes, members), len(codes) - 1)
+                often = np.where(codes[at] == members, counts[at], 0)
+            length = len(members) - (percent * len(members) + 99) // 100 + 1
+            prefixes.append(members[np.argsort(often, kind="stable")[:length]] if often.any() else members[:length])
+        if prefixes:
+            lengths = [len(x) for x in prefixes]
+            sizes = [len(sets[i]) for i in chosen]
+            position = np.concatenate([np.arange(x) for x in lengths])
+            yield np.concatenate(prefixes), np.repeat(nodes[chosen], lengths), np.repeat(sizes, lengths), position
+
+
+def _shared_lists(docs: DataFrame, size: int, percent: int, common: Broadcast, entries: int) -> np.ndarray:
+    """A bitmap, by leading hash bits, of the index lists that hold more than one set.
+
+    Its size has a fixed bound; where more lists exist than it can tell apart, it only
+    lets more lists through.
     """
+    tasks = 1 << max(0, (entries // TASK_ENTRIES).bit_length())
+    bits = max(8 * tasks, min(MAX_BITMAP_BITS, 1 << (64 * max(entries, 1)).bit_length()))
+    shift = np.uint64(64 - (bits.bit_length() - 1))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for sets in chain((sets for batch in batches for _, sets in _sets(batch, size)), [None]):
-            held += sets or []
-            if not held or sets and sum(map(len, held)) < SENT_SHINGLES:
-                continue
-            codes, counts = np.unique(np.concatenate(held), return_counts=True)
+        found = (x[0] for batch in batches for x in _prefixes(batch, size, percent, common.value))
+        for codes in _runs(found):
+            codes = np.sort(codes)
+            # More than two of a kind say no more than two.
+            codes = codes[np.r_[True, True, codes[2:] != codes[:-2]][: len(codes)]]
             parts, edges = hash_ranges(codes, tasks)
-            held = []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(parts, pa.int32()), packed(codes, edges), packed(counts.astype(np.uint32), edges)],
-                ["part", "keys", "sums"],
-            )
-
-    def count(table: pa.Table) -> pa.Table:
-        keys = unpacked(table["keys"], np.uint64)
-        sums = unpacked(table["sums"], np.uint32)
-        order = np.argsort(keys)
-        keys = keys[order]
-        edge = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
-        total = np.add.reduceat(sums[order], edge, dtype=np.int64) if len(keys) else np.zeros(0, np.int64)
-        often = total > COMMON_TEXTS
-        return pa.table({"code": keys[edge][often].astype(np.int64), "n": total[often]})
-
-    found = (
-        docs.mapInArrow(send, "part int, keys binary, sums binary")
-        .groupBy("part")
-        .applyInArrow(count, "code long, n long")
-        .checkpoint()
-    )
-    bars = found.groupBy(F.floor(F.log2("n") * 4).alias("bar")).count().orderBy(F.desc("bar")).collect()
-    low, kept = 0, 0
-    for bar, n in bars:
-        if kept + n > MAX_COMMON:
-            low = bar + 1
-            break
-        kept += n
-    rows = found.where(F.floor(F.log2("n") * 4) >= low).toPandas()
-    codes = rows["code"].to_numpy(np.int64).astype(np.uint64)
-    order = np.argsort(codes)
-    return codes[order], rows["n"].to_numpy(np.int64)[order]
-
-
-def _index(docs: DataFrame, size: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """One row per prefix member: ``code``, ``node``, ``n`` (set size), ``pos``."""
-    known = docs.sparkSession.sparkContext.broadcast(common)
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), packed(codes, edges)], ["part", "codes"])
+
+    def mark(table: pa.Table) -> pa.Table:
+        codes = np.sort(unpacked(table["codes"], np.uint64))
+        shared = np.unique(codes[1:][codes[1:] == codes[:-1]] >> shift).astype(np.int64)
+        part = table["part"][0].as_py()
+        bitmap = np.zeros(bits // tasks, bool)
+        bitmap[shared - part * (bits // tasks)] = True
+        return pa.table({"part": pa.array([part], pa.int32()), "bits": [np.packbits(bitmap).tobytes()]})
+
+    sent = docs.mapInArrow(send, "part int, codes binary").groupBy("part")
+    bitmap = np.zeros((tasks, bits // tasks // 8), np.uint8)
+    for part, marked in sent.applyInArrow(mark, "part int, bits binary").collect():
+        bitmap[part] = np.frombuffer(marked, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _index(docs: DataFrame, size: int, percent: int, common: Broadcast, shared: np.ndarray) -> DataFrame:
+    """One row per prefix member in a shared list: ``code``, ``node``, ``n`` (set size), ``pos``."""
+    known = docs.sparkSession.sparkContext.broadcast(shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = known.value
+        shift = np.uint64(64 - (8 * len(known.value)).bit_length() + 1)
         for batch in batches:
-            for _, sets in _sets(batch, size):
-                out: dict[int, np.ndarray] = {}
-                sizes = []
-                for members in sets:
-                    if not len(members) or (node := _node(members)) in out:
-                        continue
-                    often = np.zeros(len(members), np.int64)
-                    if len(codes):
-                        at = np.minimum(np.searchsorted(codes, members), len(codes) - 1)
-                        often = np.where(codes[at] == members, counts[at], 0)
-                    length = len(members) - (percent * len(members) + 99) // 100 + 1
-                    out[node] = members[np.argsort(often, kind="stable")[:length]]
-                    sizes.append(len(members))
-                lengths = [len(p) for p in out.values()]
-                if lengths:
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.concatenate(list(out.values())).astype(np.int64)),
-                            pa.array(np.repeat(np.array(list(out), np.int64), lengths)),
-                            pa.array(np.repeat(sizes, lengths), pa.int32()),
-                            pa.array(np.concatenate([np.arange(x) for x in lengths]), pa.int32()),
-                        ],
-                        ["code", "node", "n", "pos"],
-                    )
-
-    return docs.mapInArrow(run, "code long, node long, n int, pos int")
+            for codes, nodes, sizes, position in _prefixes(batch, size, percent, common.value):
+                at = codes >> shift
+                keep = (known.value[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1
+                keep = keep > 0
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(codes[keep].astype(np.int64)), pa.array(nodes[keep]),
+                        pa.array(sizes[keep], pa.int32()), pa.array(position[keep], pa.int32()),
+                    ],
+                    ["code", "node", "n", "pos"],
+                )
+
+    return docs.mapInArrow(run, "code long, node long, n int, pos int").distinct()
 
 
 def _confirmed(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -158,8 +184,8 @@ def _confirmed(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: in
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets in _sets(batch, size):
-                done = {_node(s): s.tobytes() for s in sets}
+            for _, sets, nodes in _sets(batch, size):
+                done = {int(node): s.tobytes() for node, s in zip(nodes, sets, strict=True)}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(done), pa.int64()), pa.array(list(done.values()), pa.binary())], ["node", "members"]
                 )
@@ -196,20 +222,22 @@ def _across(index: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)) - F.lit(1e-9)).cast("int")
     left = index.select(
         "code", F.col("class").alias("class_a"), F.col("node").alias("a"), F.col("n").alias("n_a"),
-        F.col("pos").alias("pos_a"), F.explode(F.array(block, block + 1, block + 2)).alias("block"),
+        F.explode(F.array(block, block + 1, block + 2)).alias("block"),
     )
     right = index.select(
         "code", F.col("class").alias("class_b"), F.col("node").alias("b"), F.col("n").alias("n_b"),
-        F.col("pos").alias("pos_b"), block.alias("block"),
+        block.alias("block"),
     )
-    overlap = F.least("pos_a", "pos_b") + F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
+    # Members that both sets hold are met in this count, or lie behind one of the prefixes.
+    behind = F.greatest(*(F.floor((F.col(n) * percent + 99) / 100) - 1 for n in ("n_a", "n_b")))
     return (
         left.join(right, ["code", "block"])
         .where("class_a <> class_b and (n_a < n_b or n_a = n_b and a < b)")
         .where(F.col("n_a") * 100 >= F.col("n_b") * percent)
-        .where(overlap * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+        .groupBy("a", "b", "n_a", "n_b")
+        .agg(F.count("*").alias("met"))
+        .where((F.col("met") + behind) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
         .select("a", "b")
-        .distinct()
     )
 
 
@@ -232,9 +260,15 @@ def link_similar(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
         F.xxhash64(text_column).alias("text_key"),
     )
-    described = _describe(docs, size).checkpoint()
-    shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
-    index = _index(docs, size, percent, _common(docs, size, 1 + shingles // TASK_SHINGLES)).checkpoint()
+    told = _describe(docs, size).checkpoint()
+    described = told.where("text_key is not null")
+    often = told.where("text_key is null").groupBy("node").agg(F.sum("n_shingles").alias("n"))
+    often = often.orderBy(F.desc("n"), "node").limit(MAX_COMMON).toPandas().sort_values("node", key=lambda x: x.astype("uint64"))
+    codes, counts = often["node"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(np.int64)
+    common = docs.sparkSession.sparkContext.broadcast((codes, counts))
+    members = described.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = _shared_lists(docs, size, percent, common, members * (100 - percent) // 100)
+    index = _index(docs, size, percent, common, shared).checkpoint()
     close = _confirmed(docs, described, _led(index).checkpoint(), size, percent).checkpoint()
     others = _across(index, components(close), percent).checkpoint()
     labels = components(close.union(_confirmed(docs, described, others, size, percent)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once: small enough to stay in a processor's cache and far below a task's memory.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 512 * 1024
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -23,6 +23,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
+_KNOWN_POWERS: dict[int, np.ndarray] = {}
 
 
 class Words(NamedTuple):
@@ -63,9 +64,13 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """``base ** i`` modulo 2**64 for the first ``count`` exponents, kept for later slices."""
+    known = _KNOWN_POWERS.get(base)
+    if known is None or len(known) < count:
+        out = np.full(max(count, 2 * SLICE_BYTES), base, dtype=np.uint64)
+        out[0] = 1
+        known = _KNOWN_POWERS[base] = np.cumprod(out, dtype=np.uint64)
+    return known[:count]
 
 
 def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
