@@ -16,6 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,17 @@ def _grams(docs: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return grams, first
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers byte by byte of equal rank, so that leading zeros compress away."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unsqueezed(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
 def _ask(order: int, parts: int):
     def ask(key: tuple[pa.Scalar], docs: pa.Table) -> pa.Table:
         grams, first = _grams(docs, order)
@@ -69,10 +81,12 @@ def _ask(order: int, parts: int):
             keys, at = np.unique(codes, return_inverse=True)
             counts = np.bincount(at[learn], minlength=len(keys)).astype(np.uint32)
             hit, edges = hash_ranges(keys, parts)
+            runs = zip(edges[:-1], edges[1:], strict=True)
+            squeezed = pa.array([_squeezed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in runs], pa.binary())
             same = [pa.array([x] * len(hit), pa.int32()) for x in (key[0].as_py(), size)]
             out.append(
                 pa.table(
-                    [*same, pa.array(hit, pa.int32()), packed(keys, edges), packed(counts, edges)],
+                    [*same, pa.array(hit, pa.int32()), squeezed, packed(counts, edges)],
                     ["block", "size", "part", "keys", "counts"],
                 )
             )
@@ -83,10 +97,11 @@ def _ask(order: int, parts: int):
 
 def _total(asked: pa.Table) -> pa.Table:
     """Training counts of all n-grams of one range, in the order in which blocks asked for them."""
-    keys, at = np.unique(unpacked(asked["keys"], np.uint64), return_inverse=True)
+    wanted = [np.cumsum(_unsqueezed(x, np.uint64), dtype=np.uint64) for x in asked["keys"].to_pylist()]
+    keys, at = np.unique(np.concatenate(wanted), return_inverse=True)
     counts = np.bincount(at, unpacked(asked["counts"], np.uint32), len(keys)).astype(np.uint32)
-    edges = np.r_[0, np.cumsum([len(k) // 8 for k in asked["keys"].to_pylist()])].astype(np.int64)
-    answers = packed(counts[at], edges)
+    edges = np.r_[0, np.cumsum([len(x) for x in wanted])]
+    answers = [_squeezed(counts[at[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     size = asked["size"][0].as_py()
     words = (keys != _START) & (size == 1)
     once = [None] * (len(answers) - 1)
@@ -95,8 +110,7 @@ def _total(asked: pa.Table) -> pa.Table:
             "block": asked["block"],
             "size": asked["size"],
             "part": asked["part"],
-            "counts": pa.array([pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in answers], pa.binary()),
-            "bytes": pa.array([len(x.as_buffer()) for x in answers], pa.int64()),
+            "counts": pa.array(answers, pa.binary()),
             "tokens": pa.array([int(counts[words].sum(dtype=np.int64)), *once], pa.int64()),
             "distinct": pa.array([int((counts[words] > 0).sum()), *once], pa.int64()),
         }
@@ -107,26 +121,24 @@ def _walk(seen: list[np.ndarray], arc: list[np.ndarray], fail: list[np.ndarray],
     """Log-probability of each text: all texts of a block take their next token together.
 
     ``seen[k]``: whether the (k+1)-gram ending at a token is an arc; ``arc[k]``: its weight;
-    ``fail[k]``: the weight of giving up a history of k words before that token.
+    ``fail[k]``: the weight of giving up a history of k words before that token.  The
+    failure arcs of each state are followed ahead, so the walk itself is one look-up a token.
     """
-    order = len(arc)
+    order, tokens = len(arc), len(arc[0])
+    weight, target = [arc[0]], [np.full(tokens, min(1, order - 1), np.int8)]
+    for k in range(1, order):
+        weight.append(np.where(seen[k], arc[k], fail[k] + weight[-1]))
+        target.append(np.where(seen[k], np.int8(min(k + 1, order - 1)), target[-1]))
+    weights, targets = np.concatenate(weight), np.concatenate(target)
     by_length = np.argsort(first[:-1] - first[1:], kind="stable")
-    begin, length = first[:-1][by_length], np.diff(first)[by_length]
-    total, state = np.zeros(len(begin)), np.full(len(begin), min(1, order - 1))
-    for step in range(1, int(length[0]) if len(length) else 0):
-        live = int(np.searchsorted(-length, -step, "left"))
-        at = begin[:live] + step
-        history = state[:live]
-        gain, reached = np.zeros(live), np.zeros(live, np.int64)
-        waiting = np.ones(live, bool)
-        for k in range(order - 1, -1, -1):
-            here = waiting & (history >= k)
-            taken = here & (seen[k][at] if k else True)
-            gain += np.where(taken, arc[k][at], np.where(here, fail[k][at], 0.0))
-            reached[taken] = k + 1
-            waiting &= ~taken
-        total[:live] += gain
-        state[:live] = np.minimum(reached, order - 1)
+    at, length = first[:-1][by_length], np.diff(first)[by_length]
+    live = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left").tolist()
+    total, state = np.zeros(len(at)), np.full(len(at), min(1, order - 1), np.int64)
+    for count in live[1:]:
+        at, state = at[:count] + 1, state[:count]
+        here = state * tokens + at
+        total[:count] += weights[here]
+        state = targets[here].astype(np.int64)
     out = np.empty(len(total))
     out[by_length] = total
     return out
@@ -138,11 +150,8 @@ def _score(order: int, prior: float, tokens: int, distinct: int):
         counts = []
         for size, codes in enumerate(grams, 1):
             own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
-            told = [
-                pa.decompress(x, n, "zstd", asbytes=True)
-                for x, n in zip(own["counts"].to_pylist(), own["bytes"].to_pylist(), strict=True)
-            ]
-            counts.append(np.frombuffer(b"".join(told), np.uint32)[np.unique(codes, return_inverse=True)[1]])
+            told = np.concatenate([_unsqueezed(x, np.uint32) for x in own["counts"].to_pylist()])
+            counts.append(told[np.unique(codes, return_inverse=True)[1]])
             counts[-1] = np.where(codes == 0, 0, counts[-1])
         base = (counts[0] + 1.0) / (tokens + distinct + 1.0)
         estimate, arc, fail = base, [np.log10(base)], [np.zeros(len(base))]
@@ -196,7 +205,7 @@ def score_texts(
         _ask(order, int(parts)), "block int, size int, part int, keys binary, counts binary"
     )
     answers = asked.groupBy("size", "part").applyInArrow(
-        _total, "block int, size int, part int, counts binary, bytes long, tokens long, distinct long"
+        _total, "block int, size int, part int, counts binary, tokens long, distinct long"
     )
     answers = answers.checkpoint()
     tokens, distinct = answers.agg(F.sum("tokens"), F.sum("distinct")).first()
