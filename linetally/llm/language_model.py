@@ -24,7 +24,7 @@ from linetally.llm.words import hash_ranges, mixed, packed, text_slices, unpacke
 
 ORDER = 2
 # Pseudo-count of the shorter history's estimate within each longer one.
-PRIOR = 8.0
+PRIOR = 1000.0
 BLOCK_BYTES = 16 * 1024 * 1024
 # N-grams that one counting task gathers.
 TASK_GRAMS = 4_000_000
