@@ -16,10 +16,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.llm.shared_codes import squeezed, unsqueezed
 from linetally.llm.words import hash_ranges, mixed, packed, text_slices, unpacked, words_of
 
 ORDER = 2
@@ -61,17 +61,6 @@ def _grams(docs: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return grams, first
 
 
-def _squeezed(values: np.ndarray) -> bytes:
-    """Numbers byte by byte of equal rank, so that leading zeros compress away."""
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def _unsqueezed(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
-
-
 def _ask(order: int, parts: int):
     def ask(key: tuple[pa.Scalar], docs: pa.Table) -> pa.Table:
         grams, first = _grams(docs, order)
@@ -82,11 +71,11 @@ def _ask(order: int, parts: int):
             counts = np.bincount(at[learn], minlength=len(keys)).astype(np.uint32)
             hit, edges = hash_ranges(keys, parts)
             runs = zip(edges[:-1], edges[1:], strict=True)
-            squeezed = pa.array([_squeezed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in runs], pa.binary())
+            steps = pa.array([squeezed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in runs], pa.binary())
             same = [pa.array([x] * len(hit), pa.int32()) for x in (key[0].as_py(), size)]
             out.append(
                 pa.table(
-                    [*same, pa.array(hit, pa.int32()), squeezed, packed(counts, edges)],
+                    [*same, pa.array(hit, pa.int32()), steps, packed(counts, edges)],
                     ["block", "size", "part", "keys", "counts"],
                 )
             )
@@ -97,11 +86,11 @@ def _ask(order: int, parts: int):
 
 def _total(asked: pa.Table) -> pa.Table:
     """Training counts of all n-grams of one range, in the order in which blocks asked for them."""
-    wanted = [np.cumsum(_unsqueezed(x, np.uint64), dtype=np.uint64) for x in asked["keys"].to_pylist()]
+    wanted = [np.cumsum(unsqueezed(x, np.uint64), dtype=np.uint64) for x in asked["keys"].to_pylist()]
     keys, at = np.unique(np.concatenate(wanted), return_inverse=True)
     counts = np.bincount(at, unpacked(asked["counts"], np.uint32), len(keys)).astype(np.uint32)
     edges = np.r_[0, np.cumsum([len(x) for x in wanted])]
-    answers = [_squeezed(counts[at[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    answers = [squeezed(counts[at[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     size = asked["size"][0].as_py()
     words = (keys != _START) & (size == 1)
     once = [None] * (len(answers) - 1)
@@ -150,7 +139,7 @@ def _score(order: int, prior: float, tokens: int, distinct: int):
         counts = []
         for size, codes in enumerate(grams, 1):
             own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
-            told = np.concatenate([_unsqueezed(x, np.uint32) for x in own["counts"].to_pylist()])
+            told = np.concatenate([unsqueezed(x, np.uint32) for x in own["counts"].to_pylist()])
             counts.append(told[np.unique(codes, return_inverse=True)[1]])
             counts[-1] = np.where(codes == 0, 0, counts[-1])
         base = (counts[0] + 1.0) / (tokens + distinct + 1.0)

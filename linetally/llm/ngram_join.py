@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import components
-from linetally.llm.words import hash_ranges, mixed, packed, shingle_codes, text_slices, unpacked, words_of
+from linetally.llm.shared_codes import is_shared, runs, shared_bitmap
+from linetally.llm.words import mixed, shingle_codes, text_slices, words_of
 from linetally.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 4
@@ -33,9 +34,6 @@ RUN_SHINGLES = 4_000_000
 REPEATS = 8
 # Members under which a set looks for an earlier, very similar set.
 LEADER_KEYS = 3
-# Index entries that one list task gathers, and the largest bitmap of shared lists.
-TASK_ENTRIES = 16_000_000
-MAX_BITMAP_BITS = 2**29
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
@@ -55,19 +53,6 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, li
         yield piece, sets, nodes.astype(np.int64)
 
 
-def _runs(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join arrays until a run is complete."""
-    held, length = [], 0
-    for part in parts:
-        held.append(part)
-        length += len(part)
-        if length >= RUN_SHINGLES:
-            yield np.concatenate(held)
-            held, length = [], 0
-    if held:
-        yield np.concatenate(held)
-
-
 def _describe(docs: DataFrame, size: int) -> DataFrame:
     """A row for each text with its set's ``n_shingles`` and ``node``, and, without a
     ``text_key``, a row for each shingle (``node``) that a run repeats (``n_shingles``)."""
@@ -84,7 +69,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                     told.append(pa.RecordBatch.from_arrays([piece["doc_id"], sizes, node, piece["text_key"]], names))
                     yield np.concatenate(sets)
 
-        for codes in _runs(members()):
+        for codes in runs(members(), RUN_SHINGLES):
             while told:
                 yield told.popleft()
             codes, counts = np.unique(codes, return_counts=True)
@@ -119,51 +104,12 @@ def _prefixes(
             yield np.concatenate(prefixes), np.repeat(nodes[chosen], lengths), np.repeat(sizes, lengths), position
 
 
-def _shared_lists(docs: DataFrame, size: int, percent: int, common: Broadcast, entries: int) -> np.ndarray:
-    """A bitmap, by leading hash bits, of the index lists that hold more than one set.
-
-    Its size has a fixed bound; where more lists exist than it can tell apart, it only
-    lets more lists through.
-    """
-    tasks = 1 << max(0, (entries // TASK_ENTRIES).bit_length())
-    bits = max(8 * tasks, min(MAX_BITMAP_BITS, 1 << (64 * max(entries, 1)).bit_length()))
-    shift = np.uint64(64 - (bits.bit_length() - 1))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (x[0] for batch in batches for x in _prefixes(batch, size, percent, common.value))
-        for codes in _runs(found):
-            codes = np.sort(codes)
-            # More than two of a kind say no more than two.
-            codes = codes[np.r_[True, True, codes[2:] != codes[:-2]][: len(codes)]]
-            parts, edges = hash_ranges(codes, tasks)
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), packed(codes, edges)], ["part", "codes"])
-
-    def mark(table: pa.Table) -> pa.Table:
-        codes = np.sort(unpacked(table["codes"], np.uint64))
-        shared = np.unique(codes[1:][codes[1:] == codes[:-1]] >> shift).astype(np.int64)
-        part = table["part"][0].as_py()
-        bitmap = np.zeros(bits // tasks, bool)
-        bitmap[shared - part * (bits // tasks)] = True
-        return pa.table({"part": pa.array([part], pa.int32()), "bits": [np.packbits(bitmap).tobytes()]})
-
-    sent = docs.mapInArrow(send, "part int, codes binary").groupBy("part")
-    bitmap = np.zeros((tasks, bits // tasks // 8), np.uint8)
-    for part, marked in sent.applyInArrow(mark, "part int, bits binary").collect():
-        bitmap[part] = np.frombuffer(marked, np.uint8)
-    return bitmap.reshape(-1)
-
-
-def _index(docs: DataFrame, size: int, percent: int, common: Broadcast, shared: np.ndarray) -> DataFrame:
+def _index(docs: DataFrame, size: int, percent: int, common: Broadcast, shared: Broadcast) -> DataFrame:
     """One row per prefix member in a shared list: ``code``, ``node``, ``n`` (set size), ``pos``."""
-    known = docs.sparkSession.sparkContext.broadcast(shared)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shift = np.uint64(64 - (8 * len(known.value)).bit_length() + 1)
         for batch in batches:
             for codes, nodes, sizes, position in _prefixes(batch, size, percent, common.value):
-                at = codes >> shift
-                keep = (known.value[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1
-                keep = keep > 0
+                keep = is_shared(shared.value, codes)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(codes[keep].astype(np.int64)), pa.array(nodes[keep]),
@@ -263,11 +209,13 @@ def link_similar(
     told = _describe(docs, size).checkpoint()
     described = told.where("text_key is not null")
     often = told.where("text_key is null").groupBy("node").agg(F.sum("n_shingles").alias("n"))
-    often = often.orderBy(F.desc("n"), "node").limit(MAX_COMMON).toPandas().sort_values("node", key=lambda x: x.astype("uint64"))
+    often = often.orderBy(F.desc("n"), "node").limit(MAX_COMMON).toPandas()
+    often = often.sort_values("node", key=lambda x: x.astype("uint64"))
     codes, counts = often["node"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(np.int64)
     common = docs.sparkSession.sparkContext.broadcast((codes, counts))
     members = described.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = _shared_lists(docs, size, percent, common, members * (100 - percent) // 100)
+    expected = members * (100 - percent) // 100
+    shared = shared_bitmap(docs, lambda batch: (x[0] for x in _prefixes(batch, size, percent, common.value)), expected)
     index = _index(docs, size, percent, common, shared).checkpoint()
     close = _confirmed(docs, described, _led(index).checkpoint(), size, percent).checkpoint()
     others = _across(index, components(close), percent).checkpoint()
