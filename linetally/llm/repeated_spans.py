@@ -15,19 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.shared_codes import is_shared, shared_bitmap
-from linetally.llm.words import hash_ranges, packed, span_codes, text_bytes, text_slices, unpacked
+from linetally.llm.shared_codes import is_shared, shared_bitmap, squeezed, unsqueezed
+from linetally.llm.words import gram_codes, hash_ranges, mixed, packed, span_codes, text_bytes, text_slices, unpacked
 from linetally.operators.joins import broadcast_if_small
 
 MATCH_BYTES = 50
 GRAM_BYTES = 24
 # Text searched at once, and bytes of text per part: on average a few per cent reach a part.
-SLICE_BYTES = 2 * 1024 * 1024
-PART_BYTES = 32 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+PART_BYTES = 12 * 1024 * 1024
 
 _REACH = MATCH_BYTES - GRAM_BYTES
 _WIDTH = 2 * _REACH + GRAM_BYTES
@@ -41,7 +42,7 @@ def _stretches(column: pa.Array) -> tuple[np.ndarray, ...]:
     if len(data) < MATCH_BYTES:
         return data, offsets, none, none, none, np.zeros(0, np.uint64)
     at = np.arange(len(data) - GRAM_BYTES + 1)
-    codes = span_codes(data, at, at + GRAM_BYTES)
+    codes = gram_codes(data, GRAM_BYTES)
     mask = np.uint64((1 << len(data).bit_length()) - 1)
     low = (codes & ~mask) | at.astype(np.uint64)
     width = 1
@@ -56,7 +57,8 @@ def _stretches(column: pa.Array) -> tuple[np.ndarray, ...]:
     begins = whole & np.r_[True, (anchor[1:] != anchor[:-1]) | ~whole[:-1]]
     ends = whole & np.r_[(anchor[1:] != anchor[:-1]) | ~whole[1:], True]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    return data, offsets, first, last, anchor[first], codes[anchor[first]]
+    # Smallest hashes are small: mix them again, to deal them out evenly.
+    return data, offsets, first, last, anchor[first], mixed(codes[anchor[first]])
 
 
 def _anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -92,14 +94,17 @@ def _send(shared: Broadcast, parts: int):
             local = _spans_table(keys[later], (first - base)[later], (last - base)[later] + MATCH_BYTES)
             none = pa.nulls(len(local), pa.binary())
             names = ["part", "key", "spans", "ids", "keys", "places", "texts"]
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(local), pa.int32()), *local.columns, none, none, none, none], names)
+            anywhere = pa.array(local["key"].to_numpy() % parts, pa.int32())
+            yield pa.RecordBatch.from_arrays([anywhere, *local.columns, none, none, none, none], names)
             sent = sent[np.argsort(codes[sent])]
             hit, edges = hash_ranges(codes[sent], parts)
             column = anchor[sent][:, None] - _REACH + np.arange(_WIDTH)
             inside = (column >= first[sent][:, None]) & (column < last[sent][:, None] + MATCH_BYTES)
             texts = np.where(inside, data[np.clip(column, 0, max(len(data) - 1, 0))], np.uint8(_GAP)) if len(sent) else column.astype(np.uint8)
             empty = pa.nulls(len(hit), pa.int64())
-            columns = [packed(x, edges) for x in (ids[sent], keys[sent], (anchor - base)[sent], texts)]
+            numbers = [packed(x, edges) for x in (ids[sent], keys[sent], (anchor - base)[sent])]
+            blocks = [squeezed(texts[a:b].reshape(-1)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            columns = [*numbers, pa.array(blocks, pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hit, pa.int32()), empty, pa.nulls(len(hit), pa.binary()), *columns], names
             )
@@ -113,19 +118,19 @@ def _copies(texts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     ``texts`` has a row for each column.  Rounds go from the last column to the first.
     """
     count = texts.shape[1]
-    order, common = np.arange(count), np.zeros(count + 1, np.uint8)
+    order, common = np.arange(count, dtype=np.int32), np.zeros(count + 1, np.uint8)
     copies = np.zeros((_REACH + 1, count), bool)
     for column in range(_WIDTH - 1, -1, -1):
         symbols = texts[column][order]
         step = np.argsort(symbols, kind="stable")
         symbols, order = symbols[step], order[step]
         # What neighbours have in common: this symbol and the least between their former places.
-        between = np.stack((step[:-1] + 1, step[1:] + 1), 1).reshape(-1)
-        equal = (symbols[1:] == symbols[:-1]) & (symbols[1:] != _GAP)
+        equal = np.flatnonzero((symbols[1:] == symbols[:-1]) & (symbols[1:] != _GAP))
         longer = np.zeros(count + 1, np.uint8)
-        if equal.any():
-            pairs = between.reshape(-1, 2)[equal].reshape(-1)
-            longer[1:count][equal] = np.minimum.reduceat(common, pairs)[::2] + 1
+        if len(equal):
+            between = np.empty(2 * len(equal), np.int64)
+            between[::2], between[1::2] = step[equal] + 1, step[equal + 1] + 1
+            longer[equal + 1] = np.minimum.reduceat(common, between)[::2] + 1
         common = longer
         if column <= _REACH:
             groups = np.flatnonzero(common[:count] < MATCH_BYTES)
@@ -136,14 +141,22 @@ def _copies(texts: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _sort_part(table: pa.Table) -> pa.Table:
+    """Spans of copies among the texts of a part, and the spans found before."""
+    known, table = table.filter(pc.is_valid(table["key"])), table.filter(pc.is_null(table["key"]))
+    known = known.select(["key", "spans"])
+    if not len(table):
+        return known
     ids, keys, places = (unpacked(table[x], np.int64) for x in ("ids", "keys", "places"))
-    texts = np.ascontiguousarray(unpacked(table["texts"], np.uint8).reshape(-1, _WIDTH).T)
+    texts = np.concatenate([unsqueezed(x, np.uint8) for x in table["texts"].to_pylist()])
+    texts = np.ascontiguousarray(texts.reshape(-1, _WIDTH).T)
     copies = np.pad(_copies(texts, ids), ((1, 1), (0, 0))).T.astype(np.int8)
     change = np.diff(copies, axis=1)
     text, begin = np.nonzero(change == 1)
     end = np.nonzero(change == -1)[1]
     place = places[text] - _REACH
-    return pa.Table.from_batches([_spans_table(keys[text], place + begin, place + end - 1 + MATCH_BYTES)])
+    return pa.concat_tables(
+        [known, pa.Table.from_batches([_spans_table(keys[text], place + begin, place + end - 1 + MATCH_BYTES)])]
+    )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,17 +191,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = shared_bitmap(docs.select("text"), _anchors, 2 * size // (_REACH + 2))
     schema = "part int, key long, spans binary, ids binary, keys binary, places binary, texts binary"
-    sent = docs.select("doc_id", "key", "text").mapInArrow(_send(shared, 1 + size // PART_BYTES), schema).checkpoint()
-    found = sent.where("part is not null").groupBy("part").applyInArrow(_sort_part, "key long, spans binary")
-    spans = found.union(sent.where("part is null").select("key", "spans"))
+    sent = docs.select("doc_id", "key", "text").mapInArrow(_send(shared, 1 + size // PART_BYTES), schema)
+    spans = sent.groupBy("part").applyInArrow(_sort_part, "key long, spans binary")
     spans = spans.groupBy("key").agg(F.collect_list("spans").alias("spans")).checkpoint()
     named = docs.select(F.col("own_id").alias("doc_id"), "key", "text", F.octet_length("text").cast("long").alias("n_bytes"))
-    # The measured size counts the packed spans, which are all that a row holds.
-    small = broadcast_if_small(spans.withColumn("size", F.to_json("spans")), ["size"]).drop("size")
-    joined = named.join(small, "key", "left")
-    cut = joined.where("spans is not null").select("doc_id", "n_bytes", F.col("text").cast("binary").alias("text"), "spans")
+    touched = broadcast_if_small(spans.select("key"), ["key"])
+    cut = named.join(touched, "key", "left_semi").join(spans, "key")
+    cut = cut.select("doc_id", "n_bytes", F.col("text").cast("binary").alias("text"), "spans")
     zero = F.lit(0).cast("long")
-    whole = joined.where("spans is null").select(
+    whole = named.join(touched, "key", "left_anti").select(
         "doc_id", "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), F.col("text").cast("binary").alias("kept")
     )
     return whole.union(cut.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

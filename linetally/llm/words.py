@@ -81,6 +81,17 @@ def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+def gram_codes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from each position on."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
+    grams = sums[size:] - sums[:-size]
+    grams *= _powers(pow(_BASE, -1, 2**64), len(grams))
+    grams ^= grams >> np.uint64(32)
+    grams *= np.uint64(0xD6E8FEB86659FD93)
+    return grams ^ (grams >> np.uint64(32))
+
+
 def words_of(column: pa.Array, fold_case: bool = True) -> Words:
     """The words of every text of an Arrow string column."""
     data, offsets = text_bytes(column)
