@@ -218,8 +218,9 @@ def link_similar(
     shared = shared_bitmap(docs, lambda batch: (x[0] for x in _prefixes(batch, size, percent, common.value)), expected)
     index = _index(docs, size, percent, common, shared).checkpoint()
     close = _confirmed(docs, described, _led(index).checkpoint(), size, percent).checkpoint()
-    others = _across(index, components(close), percent).checkpoint()
-    labels = components(close.union(_confirmed(docs, described, others, size, percent)))
+    stars = components(close).checkpoint()
+    others = _across(index, stars, percent).checkpoint()
+    labels = components(stars.union(_confirmed(docs, described, others, size, percent)).toDF("a", "b"))
     classed = described.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = classed.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("head"))
     return classed.join(heads, "component", "left").select(
