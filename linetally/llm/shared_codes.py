@@ -15,7 +15,7 @@ from linetally.llm.words import hash_ranges
 # Hashes that one counting task gathers, that a task combines before sending, and the largest bitmap.
 TASK_CODES = 16_000_000
 RUN_CODES = 4_000_000
-MAX_BITMAP_BITS = 2**29
+MAX_BITMAP_BITS = 2**27
 
 
 def squeezed(values: np.ndarray) -> bytes:
@@ -52,7 +52,7 @@ def shared_bitmap(
     only lets more of them through.  ``expected`` is roughly how many hashes there are.
     """
     tasks = 1 << max(0, (expected // TASK_CODES).bit_length())
-    bits = max(8 * tasks, min(MAX_BITMAP_BITS, 1 << (64 * max(expected, 1)).bit_length()))
+    bits = max(8 * tasks, min(MAX_BITMAP_BITS, 1 << (16 * max(expected, 1)).bit_length()))
     shift = np.uint64(64 - (bits.bit_length() - 1))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
