@@ -1,7 +1,7 @@
 """Find documents that hold items of a benchmark.
 
 The items form a small inverted index with BM25 weights, each scaled by what the item
-scores against itself.  Every passage of every document is a query: a running sum of the
+scores against itself; a term weighs by how few documents have it.  Every passage of every document is a query: a running sum of the
 terms' highest weights skips passages that cannot reach the threshold, and the others walk
 the posting lists with block-max WAND.  What is retrieved must then hold the item's
 question and its answer, word by word in order.
@@ -36,7 +36,10 @@ _FOUND = "doc_id long, item_id long, score double, question_overlap double, answ
 class ItemIndex:
     """Posting lists of items, in blocks with their highest weight."""
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(
+        self, items: list[tuple[int, str]], texts: int = 0, df: dict[int, int] | None = None, k1: float = 1.2, b: float = 0.75
+    ) -> None:
+        """``df``: in how many of the searched ``texts`` each term is; by default, of the items."""
         self.items = []
         for item_id, text in items:
             parts = re.split(r"(?<=[.!?])\s+(?=\S+[^.!?]*[.!?]?\s*$)", (text or "").strip(), maxsplit=1)
@@ -46,11 +49,11 @@ class ItemIndex:
         bags = [Counter(q + a) for _, q, a in self.items]
         self.longest = max((sum(x.values()) for x in bags), default=1)
         mean = sum(sum(x.values()) for x in bags) / max(len(bags), 1)
-        df = Counter(term for bag in bags for term in bag)
+        texts, df = (texts, df) if texts else (len(bags), Counter(term for bag in bags for term in bag))
         postings: dict[int, list[tuple[int, float]]] = {}
         for at, bag in enumerate(bags):
             size = k1 * (1 - b + b * sum(bag.values()) / mean)
-            weight = {t: math.log(1 + (len(bags) - df[t] + 0.5) / (df[t] + 0.5)) * n / (n + size) for t, n in bag.items()}
+            weight = {t: math.log(1 + (texts - df.get(t, 0) + 0.5) / (df.get(t, 0) + 0.5)) * n / (n + size) for t, n in bag.items()}
             own = sum(weight.values())
             for term, value in weight.items():
                 postings.setdefault(term, []).append((at, value / own))
@@ -114,8 +117,32 @@ def overlap(wanted: list[int], passage: list[int]) -> float:
     return (len(wanted) - free.bit_count()) / len(wanted)
 
 
+def _frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, dict[int, int]]:
+    """How many texts there are, and how many have each of the index's terms."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, df = 0, np.zeros(len(terms) + 1, np.int64)
+        for piece in (piece for batch in batches for piece in text_slices(batch, "text")):
+            words, texts = words_of(piece["text"]), texts + len(piece)
+            if len(words.codes) and len(terms):
+                term = np.minimum(np.searchsorted(terms, words.codes), len(terms) - 1)
+                hit = terms[term] == words.codes
+                text = np.repeat(np.arange(len(piece)), np.diff(words.first))
+                pairs = np.sort((text * len(terms) + term)[hit])
+                df += np.bincount(pairs[np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)]] % len(terms), minlength=len(df))
+        at = np.r_[np.flatnonzero(df), len(terms)]
+        df[-1] = texts
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(df[at])], ["term", "texts"])
+
+    rows = docs.select("text").mapInArrow(run, "term long, texts long").groupBy("term").agg(F.sum("texts")).collect()
+    found = dict(rows)
+    texts = found.pop(len(terms), 0)
+    return texts, {int(terms[at]): n for at, n in found.items()}
+
+
 def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(items))
+    texts, df = _frequencies(docs, ItemIndex(items).terms)
+    shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(items, texts, df))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -125,22 +152,26 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
             if len(words.codes) and len(index.terms):
                 term = np.minimum(np.searchsorted(index.terms, words.codes), len(index.terms) - 1)
                 term = np.where(index.terms[term] == words.codes, term, len(index.terms))
-                reach = np.r_[0, np.cumsum(index.highest[term])]
                 # Passages overlap by the longest item, so each item lies whole in one of them.
                 step = index.longest
                 count = np.maximum(1, -(-np.diff(words.first) // step) - 1)
                 doc = np.repeat(np.arange(len(count)), count)
                 begin = words.first[doc] + step * (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count))
                 end = np.minimum(begin + 2 * step, words.first[doc + 1])
-                for i in np.flatnonzero(reach[end] - reach[begin] >= MIN_SCORE):
-                    terms = np.unique(term[begin[i] : end[i]])
-                    terms = terms[terms < len(index.terms)]
-                    if index.highest[terms].sum() < MIN_SCORE:
-                        continue
+                # Each passage's distinct terms and the most they can score together.
+                size, width = end - begin, len(index.terms) + 1
+                at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - begin, size)
+                pairs = np.repeat(np.arange(len(size)), size) * width + term[at]
+                pairs = np.sort(pairs[term[at] < len(index.terms)])
+                pairs = pairs[np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)]]
+                passage, term = pairs // width, pairs % width
+                reach = np.bincount(passage, index.highest[term], len(size))
+                for i in np.flatnonzero(reach >= MIN_SCORE):
+                    terms = term[np.searchsorted(passage, i) : np.searchsorted(passage, i, "right")]
                     for item, score in index.retrieve(terms.tolist(), MIN_SCORE):
                         item_id, question, answer = index.items[item]
-                        passage = words.codes[begin[i] : end[i]].tolist()
-                        shares = overlap(question, passage), overlap(answer, passage)
+                        own = words.codes[begin[i] : end[i]].tolist()
+                        shares = overlap(question, own), overlap(answer, own)
                         if shares[0] >= MIN_QUESTION and shares[1] >= MIN_ANSWER:
                             key = int(doc[i]), item_id
                             best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, *shares))
