@@ -1,21 +1 @@
 """Column expressions shared by the operators."""
-
-from linetally.functions.text import (
-    SEPARATORS,
-    decode_utf8,
-    format_count,
-    is_valid_utf8,
-    parse_count,
-    split_words,
-    to_bytes,
-)
-
-__all__ = [
-    "SEPARATORS",
-    "decode_utf8",
-    "format_count",
-    "is_valid_utf8",
-    "parse_count",
-    "split_words",
-    "to_bytes",
-]

@@ -41,8 +41,10 @@ def expand_counts(
     Empty ranges (lo > hi) give nothing.  Each range is cut into blocks of
     ``chunk * fanout`` counts and blocks into chunks of ``chunk``, so no array
     holds more than ``fanout`` or ``chunk`` elements however large a count is.
-    Only chunk rows are shuffled, hash-distributed by (word, start), so a word
-    with a huge count is generated by many tasks.
+    Only chunk rows are shuffled, hash-distributed by (word, start).  In batch
+    jobs full chunks go to a fixed number of partitions, since adaptive execution
+    would merge the tiny rows before they are expanded; so a word with a huge
+    count is generated by many tasks, while small outputs stay in few files.
     """
     step = F.lit(chunk).cast("bigint")
     block = F.lit(chunk * fanout).cast("bigint")
@@ -56,7 +58,12 @@ def expand_counts(
     starts = blocks.select(
         "word", block_end.alias("_hi"), F.explode(F.sequence(F.col("_block"), block_end, step)).alias("_start")
     )
-    spread = starts.repartition("word", "_start")
+    if starts.isStreaming:
+        spread = starts.repartition("word", "_start")
+    else:
+        full = F.col("_hi") - F.col("_start") >= F.lit(chunk - 1)
+        tasks = int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        spread = starts.where(full).repartition(tasks, "word", "_start").union(starts.where(~full))
     chunk_end = F.least(F.col("_start") + step - F.lit(1), F.col("_hi"))
     return spread.select("word", F.explode(F.sequence(F.col("_start"), chunk_end)).alias("cnt"))
 

@@ -22,7 +22,8 @@ def approx_distinct(words: DataFrame, word: str = "word", lg_registers: int = 16
     so the estimate is within 2% of the truth far beyond 99% of the time.  The
     sketch is a compact binary buffer, merged across tasks by register maximum.
     """
-    sketch = F.hll_sketch_agg(F.col(word), lg_registers)
+    # The sketch skips empty strings, so every word gets a character in front.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("w"), F.col(word)), lg_registers)
     return words.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("distinct_words"))
 
 

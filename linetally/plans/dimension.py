@@ -69,7 +69,7 @@ DIMENSION_UPSERT_SQL = _LAST_EVENTS_SQL.format(where="")
 def dimension_as_of(spark: SparkSession, data_dir: str, at: str = DEFAULT_AS_OF) -> DataFrame:
     """The store's content at instant ``at`` (UTC): the snapshot with the events
     that happened at or before it."""
-    until = F.to_timestamp(F.lit(at))
+    until = F.lit(f"{at}+00:00").cast("timestamp")
     return dim.dimension_at(dim_snapshot(spark, data_dir), dim_changes(spark, data_dir), until)
 
 

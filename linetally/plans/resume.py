@@ -8,6 +8,8 @@ offsets drives an incremental totals table that merges each new slice once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,13 @@ def new_commits(records: DataFrame, positions: DataFrame, group_id: str) -> Data
     )
 
 
+def up_to(lines: DataFrame, ends: DataFrame) -> DataFrame:
+    """``lines`` up to each partition's ``end`` offset; ``ends`` has one row per topic partition."""
+    return lines.join(F.broadcast(ends.withColumnRenamed("partition", "_partition")), F.col("partition") == F.col("_partition")).where(
+        F.col("offset") <= F.col("end")
+    ).drop("_partition", "end")
+
+
 def filtered_word_count_resume(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +83,11 @@ def filtered_word_count_resume(
     and the new positions are committed after the records are written.
     """
     positions = job_positions(spark, data_dir, group_id)
-    flagged = split_at_positions(kept_lines(spark, data_dir), positions)
+    # The end is fixed before anything is counted: later messages wait for the next start.
+    records = of_topic(topic_records(spark, data_dir), INPUT_TOPIC).select("partition", "offset")
+    commits_made = new_commits(records, positions, group_id).checkpoint()
+    lines = up_to(kept_lines(spark, data_dir), commits_made.select("partition", (F.col("committed_offset") - 1).alias("end")))
+    flagged = split_at_positions(lines, positions)
     words = flagged.select("resumed", F.explode(split_words(F.col("line"))).alias("word"))
     counts = words.groupBy("word").agg(
         F.count_if(~F.col("resumed")).alias("_before"), F.count_if(F.col("resumed")).alias("_new")
@@ -84,8 +97,7 @@ def filtered_word_count_resume(
     )
     published = publish(spark, count_records(expand_counts(ranges)), "filtered_word_count_resume", output)
     commit_path = commits or new_run_dir(spark, "group_commits")
-    records = of_topic(topic_records(spark, data_dir), INPUT_TOPIC).select("partition", "offset")
-    new_commits(records, positions, group_id).write.mode("append").parquet(commit_path)
+    commits_made.write.mode("append").parquet(commit_path)
     return published
 
 
@@ -128,6 +140,14 @@ def slice_id(positions: DataFrame, records: DataFrame) -> str:
     return ";".join(f"{INPUT_TOPIC}:{r['partition']}@{r['resume_offset']}-{r['end']}" for r in rows)
 
 
+def merged_ends(slices: list[str]) -> dict[int, int]:
+    """The last offset merged in each partition, from slice ids."""
+    ends: dict[int, int] = {}
+    for partition, last in re.findall(r"(\d+)@\d+-(\d+)", ";".join(slices)):
+        ends[int(partition)] = max(ends.get(int(partition), -1), int(last))
+    return ends
+
+
 def merge_totals(table: VersionedTable, increments: DataFrame, slice_name: str) -> int:
     """Add ``word, cnt`` increments into the latest version of a totals table.
 
@@ -153,12 +173,24 @@ def word_totals_upsert(
     """Keep a word totals table current by merging the topic's new slice.
 
     The table starts with the totals of kept messages below the group's resume
-    offsets; the messages at or after them are then merged in by word, and the
-    merged slice is logged so offering it again changes nothing.
+    offsets; the messages at or after them are then merged in by word.  The log
+    holds the offset merged through per partition, so later runs on the same table
+    merge only messages beyond it.
     """
     target = VersionedTable(spark, table or new_run_dir(spark, "word_totals"))
     positions = job_positions(spark, data_dir, group_id)
-    flagged = split_at_positions(kept_lines(spark, data_dir), positions)
+    merged = merged_ends([row["slice_id"] for row in target.log().collect()]) if target.latest_version() is not None else {}
+    if merged:
+        known = [(r["partition"], merged.get(r["partition"], -1) + 1) for r in positions.collect()]
+        positions = spark.createDataFrame(known, "partition int, resume_offset long")
+    # One reading of the topic fixes where the slice ends; later messages are the next slice's.
+    records = of_topic(topic_records(spark, data_dir), INPUT_TOPIC).select("partition", "offset")
+    slice_name = slice_id(positions, records)
+    ends = merged_ends([slice_name])
+    if merged and all(merged.get(partition, -1) >= end for partition, end in ends.items()):
+        return target.read(target.latest_version())
+    lines = up_to(kept_lines(spark, data_dir), spark.createDataFrame(list(ends.items()), "partition int, end long"))
+    flagged = split_at_positions(lines, positions)
     words = flagged.select("resumed", F.explode(split_words(F.col("line"))).alias("word"))
     # One pass over the topic counts both sides of the resume offsets; the
     # counts (one row per word) are written once and read for both steps.
@@ -170,8 +202,7 @@ def word_totals_upsert(
         initial = counts.where(F.col("_before") > 0).select("word", F.col("_before").alias("cnt"))
         target.commit(initial, 0, "initial")
     increments = counts.where(F.col("_after") > 0).select("word", F.col("_after").alias("cnt"))
-    records = of_topic(topic_records(spark, data_dir), INPUT_TOPIC).select("partition", "offset")
-    version = merge_totals(target, increments, slice_id(positions, records))
+    version = merge_totals(target, increments, slice_name)
     return target.read(version)
 
 

@@ -34,9 +34,6 @@ from linetally.sources.versioned import VersionedTable
 from linetally.streaming.state import running_counts as running_counts_of
 from linetally.streaming.state import state_buckets
 
-# Longest a ``*_once`` run may take before it is stopped, in seconds.
-RUN_TIMEOUT_S = 3600
-
 
 @dataclass
 class TopicSource:
@@ -73,12 +70,16 @@ def dump_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
     return TopicSource(path, file_glob, max_files_per_trigger=max_files_per_trigger)
 
 
-def run_until_idle(writer: DataStreamWriter, timeout_s: float = RUN_TIMEOUT_S) -> StreamingQuery:
-    """Start a query that consumes what is available now, and wait for it."""
+def run_until_idle(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
+    """Start a query that consumes what is available now, and wait until it is done.
+
+    With ``timeout_s``, stop it after so many seconds and raise.
+    """
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query did not finish within {timeout_s}s")
     finally:
         if query.isActive:

@@ -101,14 +101,15 @@ PARTIAL_COUNT_LIMIT = 1_000_000
 
 def _partial_counts(word: str, limit: int):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
+        held: dict[str, int] = {}
         for pdf in batches:
-            held = held.add(pdf[word].value_counts(), fill_value=0)
+            for own, n in pdf[word].value_counts().items():
+                held[own] = held.get(own, 0) + n
             if len(held) >= limit:
-                yield pd.DataFrame({"word": held.index.astype(object), "n": held.to_numpy(dtype="int64")})
-                held = pd.Series(dtype="int64")
-        if len(held):
-            yield pd.DataFrame({"word": held.index.astype(object), "n": held.to_numpy(dtype="int64")})
+                yield pd.DataFrame({"word": list(held), "n": list(held.values())})
+                held = {}
+        if held:
+            yield pd.DataFrame({"word": list(held), "n": list(held.values())})
 
     return count
 
