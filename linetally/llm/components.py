@@ -13,6 +13,13 @@ def _nearest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
 
 
+def _hung(links: DataFrame) -> DataFrame:
+    """Hang each node ``a``, and its other smaller partners ``b``, on the smallest one."""
+    lows = links.join(_nearest(links), "a")
+    pair = F.explode(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))).alias("pair")
+    return lows.select(pair).select(F.col("pair.a").alias("a"), F.col("pair.low").alias("b")).where("a <> b").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node that links can reach.
 
@@ -24,21 +31,14 @@ def components(links: DataFrame) -> DataFrame:
     before the shuffle, so a node with very many partners is no hot group.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = links.checkpoint()
-    seen = None
+    links = _hung(links).checkpoint()
     for _ in range(MAX_PASSES):
+        rows, nodes = links.agg(F.count("*"), F.count_distinct("a")).first()
+        # Done once every node hangs on one other that hangs on none.
+        if rows == nodes and links.join(links.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
+            roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
-        small = large.join(_nearest(large), "a")
-        hung = small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = hung.union(small.select("a", F.col("low").alias("b"))).distinct().checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
-    else:
-        raise RuntimeError(f"components did not settle in {MAX_PASSES} passes")
-    return links.groupBy("a").agg(F.min("b").alias("b")).select(
-        F.col("a").alias("node"), F.col("b").alias("component")
-    ).union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        links = _hung(large.where("a <> b").distinct()).checkpoint()
+    raise RuntimeError(f"components did not settle in {MAX_PASSES} passes")
