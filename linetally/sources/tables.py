@@ -67,7 +67,7 @@ def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str,
     path = table_path(data_dir, name)
     if is_directory(spark, path):
         return path, None
-    return data_dir, f"{name}*.parquet"
+    return data_dir, f"{name}.parquet"
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
