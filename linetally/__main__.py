@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from linetally.plans import dimension, resume, topic, wordcount
+from linetally.plans import allowlist, continuation, dimension, resume, topic, wordcount
 from linetally.session import build_session
 from linetally.streaming import jobs as streams
 
@@ -53,6 +53,12 @@ JOBS = {
     "word_totals_stream": streams.word_totals_stream,
     "dimension_upsert_stream": streams.dimension_upsert_stream,
     "approx_top_words_stream": streams.approx_top_words_stream,
+    "hourly_word_count_stream": streams.hourly_word_count_stream,
+    "trending_words": wordcount.trending_words,
+    "allowlist_near_misses": allowlist.allowlist_near_misses,
+    "allowlist_change_impact": allowlist.allowlist_change_impact,
+    "filtered_word_count_next_dump": continuation.filtered_word_count_next_dump,
+    "filtered_word_count_recovery": continuation.filtered_word_count_recovery,
 }
 
 

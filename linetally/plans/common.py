@@ -33,13 +33,14 @@ def kept_lines(
     data_dir: str,
     topic: str = INPUT_TOPIC,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    keep: tuple[str, ...] = ("partition", "offset"),
 ) -> DataFrame:
-    """``partition, offset, line`` of the messages the store snapshot allows, once each.
+    """``keep`` columns and ``line`` of the messages the store snapshot allows, once each.
 
     The allow-list join runs before duplicates are removed, so only kept
     messages are shuffled for the one-copy rule.
     """
-    lines = records_to_lines(of_topic(topic_records(spark, data_dir), topic))
+    lines = records_to_lines(of_topic(topic_records(spark, data_dir), topic), keep)
     keys = allowed_keys(dim_snapshot(spark, data_dir))
     return one_copy(keep_allowed(lines, keys, broadcast_limit=broadcast_limit))
 

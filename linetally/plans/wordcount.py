@@ -7,13 +7,15 @@ return what was written, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import format_count, parse_count, split_words
+from linetally.functions.time import utc_day
 from linetally.operators.allowlist import hit_counts, rejected_lines
 from linetally.operators.counts import count_records, expand_totals, running_counts as attach_running_counts
 from linetally.operators.counts import word_totals as count_words
+from linetally.operators.joins import broadcast_if_small
 from linetally.operators.records import lines_to_records as to_records
 from linetally.operators.sketches import approx_distinct, frequent_words
 from linetally.operators.tokenize import tokenize as split_tokens
@@ -145,6 +147,62 @@ def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001)
     return frequent_words(words_of(kept_lines(spark, data_dir)), support=support)
 
 
+def trending_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per UTC day, the ``k`` words whose share of the kept tokens rose most since
+    the day before: ``day, rank, word, cnt, rise``.
+
+    Shares are compared exactly, as whole numbers over the common denominator; ties go
+    to the smaller word in byte order.  The first day has nothing to rise from.
+    """
+    lines = kept_lines(spark, data_dir, keep=("partition", "offset", "timestamp"))
+    words = lines.select(utc_day(F.col("timestamp")).alias("day"), F.explode(split_words(F.col("line"))).alias("word"))
+    # Written once: the totals and both sides of the comparison read it.
+    counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+    totals = counts.groupBy("day").agg(F.sum("cnt").alias("total")).checkpoint()
+    earlier = totals.select(F.date_add("day", 1).alias("day"), F.col("total").alias("total_before"))
+    first = totals.agg(F.min("day")).first()[0]
+    days = totals.join(earlier, "day", "left").where(F.col("day") > F.lit(first))
+    days = days.select("day", "total", F.coalesce("total_before", F.lit(1)).alias("total_before"))
+
+    # Each count serves its own day and, as the count before, the next one.
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct("day", "cnt", none.alias("before")),
+        F.struct(F.date_add("day", 1).alias("day"), none.alias("cnt"), F.col("cnt").alias("before")),
+    )
+    both = counts.select("word", F.explode(sides).alias("side")).select("word", "side.*")
+    both = both.groupBy("day", "word").agg(F.sum("cnt").alias("cnt"), F.sum("before").alias("before"))
+
+    def exact(name: str) -> Column:
+        return F.col(name).cast("decimal(18,0)")
+
+    risen = both.join(broadcast_if_small(days, ["day", "total", "total_before"]), "day").withColumn(
+        "_rise", exact("cnt") * exact("total_before") - exact("before") * exact("total")
+    )
+    ranking = Window.partitionBy("day").orderBy(F.desc("_rise"), F.asc("word"))
+    top = risen.where("_rise > 0").withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
+    scale = (exact("total") * exact("total_before")).cast("double")
+    return top.select("day", "rank", "word", "cnt", (F.col("_rise").cast("double") / scale).alias("rise"))
+
+
+TRENDING_WORDS_SQL = KEPT_TOKENS_SQL_PREFIX + """,
+times AS (
+  SELECT DISTINCT "partition", "offset", CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM topic_records WHERE topic = 'lines.raw'),
+counts AS (SELECT day, word, count(*) AS cnt FROM tokens JOIN times USING ("partition", "offset") GROUP BY ALL),
+totals AS (SELECT day, sum(cnt)::HUGEINT AS total FROM counts GROUP BY day),
+risen AS (
+  SELECT c.day, c.word, c.cnt, t.total * coalesce(b.total, 1) AS scale,
+    c.cnt * coalesce(b.total, 1) - coalesce(p.cnt, 0) * t.total AS rise
+  FROM counts c JOIN totals t ON t.day = c.day LEFT JOIN totals b ON b.day = c.day - 1
+    LEFT JOIN counts p ON p.day = c.day - 1 AND p.word = c.word
+  WHERE c.day > (SELECT min(day) FROM totals)),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, word) AS INTEGER) AS rank
+  FROM risen WHERE rise > 0)
+SELECT day, rank, word, cnt, rise::DOUBLE / scale::DOUBLE AS rise FROM ranked WHERE rank <= 20"""
+
+
 # --- running counts and the published job ------------------------------------
 
 
@@ -309,9 +367,10 @@ def audit_output(output_records: DataFrame) -> DataFrame:
     )
 
 
-def output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the job's records and audit what was written."""
-    return audit_output(filtered_word_count(spark, data_dir))
+def output_audit(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """Audit the records in folder ``published``; without one, publish the job's
+    records first and audit what was written."""
+    return audit_output(read_output(spark, published) if published else filtered_word_count(spark, data_dir))
 
 
 OUTPUT_AUDIT_SQL = KEPT_TOKENS_SQL_PREFIX + """

@@ -41,6 +41,16 @@ GROUP_OFFSETS_SCHEMA = T.StructType(
     ]
 )
 
+# Records the job published earlier, as read back from its output topic.
+PUBLISHED_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.LongType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
 # The topic the word-count job consumes and the consumer group it commits as.
 INPUT_TOPIC = "lines.raw"
 JOB_GROUP = "wordcount-main"
@@ -74,6 +84,15 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, table_path(data_dir, "topic_records"))
 
 
+def topic_records_later(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A later dump of the same topic; it may repeat messages of the earlier one."""
+    return read_records(spark, table_path(data_dir, "topic_records_later"))
+
+
+def output_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path(data_dir, "output_records"))
+
+
 def dim_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DIM_SNAPSHOT_SCHEMA).parquet(table_path(data_dir, "dim_snapshot"))
 

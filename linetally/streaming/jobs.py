@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linetally.functions.text import split_words
+from linetally.functions.time import utc_hour
 from linetally.operators.allowlist import allowed_keys, keep_allowed, live_lookup
 from linetally.operators.counts import count_records
 from linetally.operators.dimension import apply_latest, latest_changes, snapshot_table
@@ -90,13 +91,15 @@ def run_until_idle(writer: DataStreamWriter, timeout_s: float | None = None) ->
 # --- the stream's stages ------------------------------------------------------
 
 
-def kept_stream(spark: SparkSession, source: TopicSource, keys: DataFrame) -> DataFrame:
+def kept_stream(
+    spark: SparkSession, source: TopicSource, keys: DataFrame, keep: tuple[str, ...] = ("partition", "offset")
+) -> DataFrame:
     """Messages of the input topic whose line the store snapshot allows, once each.
 
     The allow-list join (stream-static) runs first so the repeat check only
     remembers kept messages.
     """
-    lines = records_to_lines(of_topic(source.read(spark), INPUT_TOPIC))
+    lines = records_to_lines(of_topic(source.read(spark), INPUT_TOPIC), keep)
     return source.once_each(keep_allowed(lines, keys))
 
 
@@ -213,14 +216,9 @@ def live_word_count_query(
     return writer.option("path", output) if output else writer
 
 
-def word_totals_query(
-    spark: SparkSession, source: TopicSource, keys: DataFrame, updates: str, checkpoint: str
-) -> DataStreamWriter:
-    """Keyed totals on a stream: each micro-batch's updated totals are written to
-    ``updates/batch=<id>`` (rewritten whole if the batch is retried)."""
-    totals = words_stream(kept_stream(spark, source, keys)).groupBy("word").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+def write_updates(totals: DataFrame, updates: str, checkpoint: str) -> DataStreamWriter:
+    """Write the totals that each micro-batch changed to ``updates/batch=<id>``
+    (rewritten whole if the batch is retried)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
@@ -232,10 +230,38 @@ def word_totals_query(
     )
 
 
-def latest_totals(spark: SparkSession, updates: str) -> DataFrame:
-    """The last update of each word's total among the written micro-batches."""
+def word_totals_query(
+    spark: SparkSession, source: TopicSource, keys: DataFrame, updates: str, checkpoint: str
+) -> DataStreamWriter:
+    """Keyed totals on a stream, written as updates per micro-batch."""
+    words = words_stream(kept_stream(spark, source, keys))
+    return write_updates(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), updates, checkpoint)
+
+
+def latest_totals(spark: SparkSession, updates: str, by: tuple[str, ...] = ("word",)) -> DataFrame:
+    """The last update of each total among the written micro-batches."""
     written = spark.read.parquet(updates)
-    return written.groupBy("word").agg(F.max_by("cnt", "batch").alias("cnt"))
+    return written.groupBy(*by).agg(F.max_by("cnt", "batch").alias("cnt"))
+
+
+def hourly_word_count_query(
+    spark: SparkSession, source: TopicSource, keys: DataFrame, updates: str, checkpoint: str
+) -> DataStreamWriter:
+    """Word counts per UTC hour of message time.  There is no watermark: a message
+    corrects its hour's counts however late it arrives, so the state keeps a count
+    for each word of each hour."""
+    lines = kept_stream(spark, source, keys, ("partition", "offset", "timestamp"))
+    words = lines.select(utc_hour(F.col("timestamp")).alias("hour"), F.explode(split_words(F.col("line"))).alias("word"))
+    return write_updates(words.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("cnt")), updates, checkpoint)
+
+
+def hourly_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``hour, word, cnt`` after the whole topic has been consumed."""
+    run = new_run_dir(spark, "hourly_word_count_stream")
+    keys = allowed_keys(dim_snapshot(spark, data_dir))
+    source = dump_source(spark, data_dir)
+    run_until_idle(hourly_word_count_query(spark, source, keys, f"{run}/updates", f"{run}/checkpoint"))
+    return latest_totals(spark, f"{run}/updates", ("hour", "word"))
 
 
 def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,3 +377,7 @@ RUNNING_COUNTS_STREAM_SQL = KEPT_TOKENS_SQL_PREFIX + """
 SELECT word, row_number() OVER (PARTITION BY word ORDER BY "partition", "offset", pos) AS cnt FROM tokens"""
 WORD_TOTALS_STREAM_SQL = WORD_TOTALS_SQL
 DIMENSION_UPSERT_STREAM_SQL = DIMENSION_UPSERT_SQL
+HOURLY_WORD_COUNT_STREAM_SQL = KEPT_TOKENS_SQL_PREFIX + """,
+times AS (SELECT DISTINCT "partition", "offset", "timestamp" AS ts FROM topic_records WHERE topic = 'lines.raw')
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, word, count(*) AS cnt
+FROM tokens JOIN times USING ("partition", "offset") GROUP BY ALL"""

@@ -61,3 +61,11 @@ def test_as_of_ignores_the_time_zone(spark, smallest):
         spark.conf.set("spark.sql.session.timeZone", zone)
         rows.append(sorted(map(str, dimension.dimension_as_of(spark, smallest).select("dim_key").collect())))
     assert rows[0] == rows[1]
+
+
+def test_a_later_dump_taken_twice_adds_nothing(spark, smallest, tmp_path):
+    from linetally.plans.continuation import filtered_word_count_next_dump
+
+    state = str(tmp_path / "state")
+    assert filtered_word_count_next_dump(spark, smallest, state).count() > 0
+    assert filtered_word_count_next_dump(spark, smallest, state).count() == 0

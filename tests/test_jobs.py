@@ -12,10 +12,10 @@ import os
 import duckdb
 import pytest
 
-from linetally.plans import dimension, resume, topic, wordcount
+from linetally.plans import allowlist, continuation, dimension, resume, topic, wordcount
 from linetally.streaming import jobs as streams
 
-TABLES = ["topic_records", "dim_snapshot", "dim_changes", "group_offsets"]
+TABLES = ["topic_records", "topic_records_later", "output_records", "dim_snapshot", "dim_changes", "group_offsets"]
 
 JOBS = [
     (wordcount.records_to_lines, wordcount.RECORDS_TO_LINES_SQL),
@@ -44,6 +44,11 @@ JOBS = [
     (dimension.filtered_word_count_replay, dimension.FILTERED_WORD_COUNT_REPLAY_SQL),
     (resume.filtered_word_count_resume, resume.FILTERED_WORD_COUNT_RESUME_SQL),
     (resume.word_totals_upsert, resume.WORD_TOTALS_UPSERT_SQL),
+    (wordcount.trending_words, wordcount.TRENDING_WORDS_SQL),
+    (continuation.filtered_word_count_next_dump, continuation.FILTERED_WORD_COUNT_NEXT_DUMP_SQL),
+    (continuation.filtered_word_count_recovery, continuation.FILTERED_WORD_COUNT_RECOVERY_SQL),
+    (allowlist.allowlist_change_impact, allowlist.ALLOWLIST_CHANGE_IMPACT_SQL),
+    (streams.hourly_word_count_stream, streams.HOURLY_WORD_COUNT_STREAM_SQL),
     (streams.topic_scan, streams.TOPIC_SCAN_SQL),
     (streams.topic_sink, streams.TOPIC_SINK_SQL),
     (streams.filtered_word_count_stream, streams.FILTERED_WORD_COUNT_STREAM_SQL),
