@@ -1,9 +1,9 @@
 """Find documents that hold items of a benchmark.
 
 The items form a small inverted index with BM25 weights, each scaled by what the item
-scores against itself; a term weighs by how few documents have it.  Every passage of every document is a query: a running sum of the
-terms' highest weights skips passages that cannot reach the threshold, and the others walk
-the posting lists with block-max WAND.  What is retrieved must then hold the item's
+scores against itself; a term weighs by how few documents have it.  Every passage of every
+document is a query: the terms' highest weights within runs of items, summed, skip passages
+that cannot reach the threshold, and the others walk the posting lists with block-max WAND.  What is retrieved must then hold the item's
 question and its answer, word by word in order.
 """
 
@@ -27,6 +27,8 @@ MIN_QUESTION, MIN_ANSWER = 0.8, 0.5
 # Items shorter than this say too little to be recognized.
 MIN_ITEM_WORDS = 8
 BLOCK_POSTINGS = 64
+# Runs of neighbouring items that passages are first held against, and how few items a run may have.
+MAX_RUNS, RUN_ITEMS = 32, 8
 # Text of items that one index holds; more items take several indexes, one after another.
 INDEX_BYTES = 32 * 1024 * 1024
 
@@ -63,7 +65,11 @@ class ItemIndex:
             where, values = zip(*postings[term], strict=True)
             blocks = [max(values[i : i + BLOCK_POSTINGS]) for i in range(0, len(values), BLOCK_POSTINGS)]
             self.lists.append((where, values, blocks, max(values)))
-        self.highest = np.array([x[3] for x in self.lists] + [0.0])
+        # Each term's highest weight within each run of items.
+        run = max(RUN_ITEMS, -(-len(bags) // MAX_RUNS))
+        self.runs = np.zeros((-(-len(bags) // run), len(self.lists) + 1))
+        for term, (where, values, _, _) in enumerate(self.lists):
+            np.maximum.at(self.runs[:, term], np.array(where) // run, values)
 
     @staticmethod
     def codes(text: str) -> list[int]:
@@ -158,15 +164,17 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                 doc = np.repeat(np.arange(len(count)), count)
                 begin = words.first[doc] + step * (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count))
                 end = np.minimum(begin + 2 * step, words.first[doc + 1])
-                # Each passage's distinct terms and the most they can score together.
+                # Each passage's distinct terms and the most they can score together in any run of items.
                 size, width = end - begin, len(index.terms) + 1
                 at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - begin, size)
                 pairs = np.repeat(np.arange(len(size)), size) * width + term[at]
                 pairs = np.sort(pairs[term[at] < len(index.terms)])
                 pairs = pairs[np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)]]
                 passage, term = pairs // width, pairs % width
-                reach = np.bincount(passage, index.highest[term], len(size))
-                for i in np.flatnonzero(reach >= MIN_SCORE):
+                reach = np.zeros(len(size))
+                for highest in index.runs:
+                    np.maximum(reach, np.bincount(passage, highest[term], len(size)), out=reach)
+                for i in np.flatnonzero(reach >= MIN_SCORE - 1e-9):
                     terms = term[np.searchsorted(passage, i) : np.searchsorted(passage, i, "right")]
                     for item, score in index.retrieve(terms.tolist(), MIN_SCORE):
                         item_id, question, answer = index.items[item]
