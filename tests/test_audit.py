@@ -20,3 +20,13 @@ def test_final_counts_take_the_largest_count_in_any_order(spark):
     out = records(spark, ["(a,2)", "(a,1)", "(a,,1)", "(a,,2)", "(,1)"])
     got = {r["word"]: r["cnt"] for r in final_counts(out).collect()}
     assert got == {"a": 2, "a,": 2, "": 1}
+
+
+def test_an_existing_output_is_audited_as_it_is(spark, smallest, tmp_path):
+    from linetally.plans.wordcount import output_audit
+
+    # Made-up output in which one record arrived twice and one never did.
+    rows = [(x.encode(), x.encode()) for x in ("(a,1)", "(a,1)", "(a,3)")]
+    spark.createDataFrame(rows, "key binary, value binary").write.parquet(str(tmp_path / "out"))
+    audited = output_audit(spark, smallest, str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in audited] == [("a", 3, 3, 1, 1)]
