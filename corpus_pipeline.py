@@ -29,7 +29,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id")
     # Written first: a filter pushed into the rules would repeat their expressions many times over.
-    judged = judge_quality(docs, good).select("doc_id", "kept").checkpoint()
+    judged = judge_quality(docs, good, language_column="lang").select("doc_id", "kept").checkpoint()
     return _without(docs, judged.where("not kept"))
 
 

@@ -42,6 +42,26 @@ def test_counts_and_verdicts(spark):
     assert not found[0]["kept"] and found[0]["ratio"] is None
 
 
+def test_keeps_good_texts_unlike_the_trusted_ones(spark):
+    rng = random.Random(2)
+    rows, trusted, junk = [], [], set()
+    for language, share in (("en", 0.5), ("de", 0.05), (None, 0.5)):
+        usual, rare = [f"{language}{i}" for i in range(300)], [f"{language}-rare{i}" for i in range(3000)]
+        for i in range(200):
+            bad = i % 10 == 0
+            words = [f"{language}$junk{i}" for i in range(50)] if bad else usual
+            # Every good text has words that few others have.
+            text = rng.choices(words, k=150) + ([] if bad else rng.choices(rare, k=50))
+            if bad:
+                junk.add(len(rows))
+            elif rng.random() < share:
+                trusted.append((len(rows),))
+            rows.append((len(rows), " ".join(text), language))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = judge_quality(docs, spark.createDataFrame(trusted, "doc_id long"), language_column="lang")
+    assert {r["doc_id"] for r in judged.where("not kept").collect()} == junk
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert judge_quality(docs, spark.createDataFrame([], "doc_id long")).count() == 0
