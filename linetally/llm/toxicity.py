@@ -165,10 +165,12 @@ def score_toxicity(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
+    learned = docs.where("not held_out")
     sample = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Only then drawn from: labels of other rows must not sway what is learned.
+    sample = sample.join(learned.where("text is not null").select("doc_id"), "doc_id", "left_semi")
     sample = sample.orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED).checkpoint()
     sample = broadcast_if_small(sample, ["doc_id", "toxic"])
-    learned = docs.where("not held_out")
     weights, bias = fit(*_labelled_words(learned, sample))
     known = _raw_scores(learned.join(sample, "doc_id", "left_semi"), weights, bias).join(sample, "doc_id")
     known = known.where("raw is not null").select("raw", F.col("toxic").cast("double").alias("toxic")).toPandas()

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from linetally.llm.toxicity import score_toxicity
@@ -35,6 +36,25 @@ def test_held_out_accuracy(spark):
     assert found[2003]["predicted"] == 1
 
 
+def test_held_out_labels_change_nothing(spark):
+    rng = random.Random(5)
+    rows, labels = [], []
+    for i in range(600):
+        words = ["".join(rng.choices(["ta", "re", "mi", "no", "sel", "du"], k=3)) for _ in range(20)]
+        toxic = i % 4 == 0
+        # Eight documents to learn from share the first insult: just enough among their own labels.
+        insult = INSULTS[0] if i < 38 else rng.choice(INSULTS[1:])
+        rows.append((i, " ".join([*words, insult] if toxic else words)))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = F.col("doc_id") % 5 == 0
+    found = []
+    for other in (0, 1):
+        table = spark.createDataFrame([(i, other if i % 5 == 0 else x) for i, x in labels], "doc_id long, toxic int")
+        found.append({r["doc_id"]: r["score"] for r in score_toxicity(docs, table, held).collect()})
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
