@@ -88,7 +88,7 @@ def _total(asked: pa.Table) -> pa.Table:
     """Training counts of all n-grams of one range, in the order in which blocks asked for them."""
     wanted = [np.cumsum(unsqueezed(x, np.uint64), dtype=np.uint64) for x in asked["keys"].to_pylist()]
     keys, at = np.unique(np.concatenate(wanted), return_inverse=True)
-    counts = np.bincount(at, unpacked(asked["counts"], np.uint32), len(keys)).astype(np.uint32)
+    counts = np.bincount(at, unpacked(asked["counts"], np.uint32), len(keys)).astype(np.int64)
     edges = np.r_[0, np.cumsum([len(x) for x in wanted])]
     answers = [squeezed(counts[at[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     size = asked["size"][0].as_py()
@@ -100,7 +100,7 @@ def _total(asked: pa.Table) -> pa.Table:
             "size": asked["size"],
             "part": asked["part"],
             "counts": pa.array(answers, pa.binary()),
-            "tokens": pa.array([int(counts[words].sum(dtype=np.int64)), *once], pa.int64()),
+            "tokens": pa.array([int(counts[words].sum()), *once], pa.int64()),
             "distinct": pa.array([int((counts[words] > 0).sum()), *once], pa.int64()),
         }
     )
@@ -139,7 +139,7 @@ def _score(order: int, prior: float, tokens: int, distinct: int):
         counts = []
         for size, codes in enumerate(grams, 1):
             own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
-            told = np.concatenate([unsqueezed(x, np.uint32) for x in own["counts"].to_pylist()])
+            told = np.concatenate([unsqueezed(x, np.int64) for x in own["counts"].to_pylist()])
             counts.append(told[np.unique(codes, return_inverse=True)[1]])
             counts[-1] = np.where(codes == 0, 0, counts[-1])
         base = (counts[0] + 1.0) / (tokens + distinct + 1.0)

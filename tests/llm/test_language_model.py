@@ -5,10 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.llm.language_model import score_texts
+from linetally.llm.language_model import _total, score_texts
+from linetally.llm.shared_codes import squeezed, unsqueezed
 
 
 def _expected(rows, order, prior):
@@ -51,6 +54,14 @@ def test_matches_recursion(spark, order):
         assert found[key][4:] == pytest.approx(values[4:])
 
 
+def test_totals_beyond_32_bits():
+    keys, counts = np.array([5, 4], np.uint64), np.array([3_000_000_000, 1], np.uint32)
+    asked = {"block": [0, 1], "size": [1, 1], "part": [0, 0], "keys": [squeezed(keys)] * 2, "counts": [counts.tobytes()] * 2}
+    found = _total(pa.table(asked))
+    assert [unsqueezed(x, np.int64).tolist() for x in found["counts"].to_pylist()] == [[6_000_000_000, 2]] * 2
+    assert found["tokens"].to_pylist() == [6_000_000_002, None]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, F.lit(False)).count() == 0
