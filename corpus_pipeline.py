@@ -19,6 +19,10 @@ from linetally.operators.joins import broadcast_if_small
 from linetally.session import new_run_dir
 
 
+# Near copies share so many per cent of their runs of so many words.
+NEAR_COPY_WORDS, NEAR_COPY_PERCENT = 5, 80
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``rejected``."""
     rejected = rejected.select("doc_id").where("doc_id is not null").distinct().checkpoint()
@@ -35,7 +39,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return _without(docs, link_similar(docs).where("component_id <> doc_id"))
+    return _without(docs, link_similar(docs, size=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT).where("component_id <> doc_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
