@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.shared_codes import is_shared, shared_bitmap, squeezed, unsqueezed
@@ -173,21 +173,26 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs.append(int((gone & ~np.r_[False, gone[:-1]]).sum()))
             kept.append(data[~gone].tobytes())
         columns = [pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
-        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], *columns], names)
+        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "key"]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], *columns, batch["key"]], names)
+
+
+def row_key(doc_id: Column, text: Column) -> Column:
+    """Names a row by its id and text; repeated rows share it."""
+    return F.xxhash64(doc_id.cast("long"), F.coalesce(text, F.lit("")))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove each byte covered by MATCH_BYTES bytes that also start in a document with a smaller id.
 
     Judged on the input texts; matches do not cross documents.  Returns one row per input
-    row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept`` (the
-    remaining bytes; a cut may fall inside a character).  Null texts count as empty; a null
+    row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed), ``kept`` (the
+    remaining bytes; a cut may fall inside a character) and ``key`` (the row's ``row_key``).  Null texts count as empty; a null
     id counts as later than all others; rows with equal ids never remove from each other.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.col(id_column).cast("long").alias("own_id"), text.alias("text"))
-    docs = docs.withColumn("doc_id", F.coalesce("own_id", F.lit(2**63 - 1))).withColumn("key", F.xxhash64("own_id", "text"))
+    docs = docs.withColumn("doc_id", F.coalesce("own_id", F.lit(2**63 - 1))).withColumn("key", row_key(F.col("own_id"), F.col("text")))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = shared_bitmap(docs.select("text"), _anchors, 2 * size // (_REACH + 2))
     schema = "part int, key long, spans binary, ids binary, keys binary, places binary, texts binary"
@@ -197,12 +202,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = docs.select(F.col("own_id").alias("doc_id"), "key", "text", F.octet_length("text").cast("long").alias("n_bytes"))
     touched = broadcast_if_small(spans.select("key"), ["key"])
     cut = named.join(touched, "key", "left_semi").join(spans, "key")
-    cut = cut.select("doc_id", "n_bytes", F.col("text").cast("binary").alias("text"), "spans")
+    cut = cut.select("doc_id", "key", "n_bytes", F.col("text").cast("binary").alias("text"), "spans")
     zero = F.lit(0).cast("long")
     whole = named.join(touched, "key", "left_anti").select(
-        "doc_id", "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), F.col("text").cast("binary").alias("kept")
+        "doc_id", "n_bytes", zero.alias("n_removed"), zero.alias("n_spans"), F.col("text").cast("binary").alias("kept"), "key"
     )
-    return whole.union(cut.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return whole.union(cut.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, key long"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
