@@ -2,9 +2,10 @@
 
 A paragraph (line) becomes a set of word shingles with a MinHash signature in bands, tuned
 so that hardly any pair above the threshold misses all bands.  In each band bucket,
-paragraphs are compared exactly with the first few; those unlike all of them go on among
-themselves, so large buckets are never paired out.  Confirmed links form clusters, of
-which one paragraph stays.
+paragraphs are compared exactly with the first few.  Confirmed links form clusters; the
+others of a bucket go on the same way, but only with those of other clusters, so every
+pair is compared or already linked, and large groups of copies are never paired out.  Of
+each cluster one paragraph stays.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ SIMILAR_PERCENT = 80
 MIN_WORDS = 10
 # At 80 % similarity a pair meets in some band with probability 1 - (1 - 0.8**4)**16 = 0.9998.
 BANDS, BAND_ROWS = 16, 4
-# Members of a bucket that all its others are compared with.
+# Members of a bucket that all its others are compared with first; each further round takes twice as many.
 PIVOTS = 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -118,19 +119,36 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = _candidates(docs, BANDS * size // 200).checkpoint()
     sets = found.where("members is not null").dropDuplicates(["node"]).select("node", "members", "bands").checkpoint()
-    waiting, links = sets.select("node", F.explode("bands").alias("band")).distinct(), None
-    order = Window.partitionBy("band").orderBy("node")
+    # Paragraphs with many exact or near copies come first: they are likely to be what others vary.
+    copies = found.groupBy("node").agg((-F.count("*")).alias("rarity"))
+    place = F.struct("rarity", "node").alias("place")
+    waiting = sets.join(copies, "node").select("node", place, F.explode("bands").alias("band")).distinct()
+    waiting, links, pivots = waiting.withColumn("cluster", F.col("node")).checkpoint(), None, PIVOTS
     while True:
-        first = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PIVOTS)
-        first = first.select("band", F.col("node").alias("b"))
-        pairs = waiting.join(first, "band").where("node > b").select("band", F.col("node").alias("a"), "b").checkpoint()
+        first = waiting.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place")))
+        first = first.where(F.col("rank") <= pivots).select(
+            "band", "rank", F.col("node").alias("b"), F.col("place").alias("before"), F.col("cluster").alias("other")
+        ).checkpoint()
+        pairs = waiting.join(first, "band").where("place > before and cluster <> other")
+        pairs = pairs.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct().checkpoint()
         if pairs.isEmpty():
             break
-        judged = _similar(pairs.select("a", "b"), sets).checkpoint()
-        close = judged.where("similar").select("a", "b")
+        close = _similar(pairs, sets).where("similar").select("a", "b").checkpoint()
         links = close if links is None else links.union(close)
-        alone = pairs.join(judged, ["a", "b"]).groupBy("band", "a").agg(F.max("similar").alias("met"), F.count("*").alias("n"))
-        waiting = alone.where((F.col("n") == PIVOTS) & ~F.col("met")).select(F.col("a").alias("node"), "band")
+        # The pivots are done.  Others go on where a bucket still has several clusters.
+        last = first.where(F.col("rank") == pivots).select("band", "before")
+        waiting = waiting.join(last, "band").where("place > before").select("node", "place", "band").checkpoint()
+        if waiting.isEmpty():
+            break
+        met = close.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+        rarity = F.col("place.rarity") - F.coalesce("count", F.lit(0))
+        waiting = waiting.join(met, "node", "left").select("node", F.struct(rarity.alias("rarity"), "node").alias("place"), "band")
+        stars = components(links).checkpoint()
+        links = stars.toDF("a", "b")
+        waiting = waiting.join(stars, "node", "left").withColumn("cluster", F.coalesce("component", "node")).drop("component")
+        several = waiting.groupBy("band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+        waiting = waiting.join(several.where("low < high").select("band"), "band", "left_semi").checkpoint()
+        pivots *= 2
     places = found.select("doc_id", "paragraph", "n_words", "node").distinct()
     if links is None:
         places = places.withColumn("cluster", F.col("node"))

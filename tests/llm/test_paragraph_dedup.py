@@ -37,5 +37,27 @@ def test_matches_all_pairs(spark):
     assert len(kept) == len({r["cluster"] for r in rows}) and all(r["doc_id"] == r["kept_doc_id"] for r in kept)
 
 
+def test_many_variants_of_one_passage(spark):
+    rng = random.Random(3)
+    # Variants are like the passage, but hardly like each other.
+    passage = [f"w{i}" for i in range(120)]
+    texts = [passage]
+    for i in range(300):
+        own = list(passage)
+        for at in rng.sample(range(5, 115, 5), 2):
+            own[at] = f"changed{i}"
+        texts.append(own)
+    sets = [{tuple(own[i : i + 5]) for i in range(116)} for own in texts]
+    cluster = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if cluster[a] != cluster[b] and len(x & sets[b]) >= 0.8 * len(x | sets[b]):
+                low, high = sorted((cluster[a], cluster[b]))
+                cluster = [low if c == high else c for c in cluster]
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["kept_doc_id"] for r in find_repeats(docs).collect()}
+    assert found == {i: c for i, c in enumerate(cluster) if cluster.count(c) > 1}
+
+
 def test_empty_table(spark):
     assert find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
