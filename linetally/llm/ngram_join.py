@@ -2,8 +2,8 @@
 
 Sets that are alike share one of their rarest members, so each set enters an inverted
 index under a short prefix of its members, rarest first.  Index lists are laid out in
-blocks by set size and prefix position; a probe meets only blocks whose bounds allow
-enough overlap.  A set very close to an earlier one takes over that one's answers: it is
+blocks by set size; a probe meets only blocks of sizes that allow enough overlap, and
+pairs that then share too few members of their prefixes are dropped.  A set very close to an earlier one takes over that one's answers: it is
 compared with the leader of its lists first, and afterwards only sets that are not yet
 in one class are compared at all, which keeps large groups of near copies linear.
 """
