@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linetally.llm.packing import ChunkTokens
-from linetally.llm.words import text_slices
+from linetally.llm.words import span_codes, text_bytes, text_slices
 from linetally.session import new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -84,25 +84,47 @@ class Boundaries:
         return (begin + int(set_bits[rest]) - index << self.low_bits) + int(self._low(index, 1)[0])
 
 
-class _PlainText:
-    """The tokenizer of a file, for which the names of special tokens in a text are plain text."""
+class FileTokens:
+    """Token ids of texts by a tokenizer file; each distinct chunk of text is encoded once.
+
+    The names of special tokens in a text are plain text.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-
-    def encode_ordinary(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-
-class FileTokens(ChunkTokens):
-    """Token ids of texts by a tokenizer file; each distinct chunk of text is encoded once."""
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = _PlainText(path)
-        self.id_bytes = 2 if self.tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.codes, self.where = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.lengths, self.begins, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        # Known chunks in order of their codes, and where in ``ids`` each one's ids lie.
+        self.codes = np.zeros(0, np.uint64)
+        self.begins, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, codes: np.ndarray, chunks: list[str]) -> None:
+        found = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(chunks))
+        begins = len(self.ids) + np.cumsum(lengths) - lengths
+        places = np.searchsorted(self.codes, codes)
+        self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
+        self.codes = np.insert(self.codes, places, codes)
+        self.begins, self.lengths = np.insert(self.begins, places, begins), np.insert(self.lengths, places, lengths)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and where each text's ids begin."""
+        data, offsets = text_bytes(column)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+        edges = ChunkTokens.cuts(data, offsets) if len(data) > 3 else np.unique(offsets)
+        starts, ends = edges[:-1], edges[1:]
+        codes, first, at = np.unique(span_codes(data, starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(codes, self.codes, assume_unique=True)
+        if new.any():
+            raw = data.tobytes()
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self._learn(codes[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+        entry = np.searchsorted(self.codes, codes)[at]
+        lengths = self.lengths[entry]
+        ends_at = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.begins[entry] - ends_at + lengths, lengths) + np.arange(ends_at[-1])]
+        return ids, np.r_[0, ends_at][np.searchsorted(starts, offsets)]
 
 
 def _block(file: int, number: int, before: int, doc_ids: list, ids: list[np.ndarray], id_bytes: int) -> pa.RecordBatch:
