@@ -1,75 +1,91 @@
-"""Run one job over a data folder and write its result.
+"""Run one job over a data folder, or the endless job over a topic.
 
     python -m linetally word_totals /data/dump --output /data/word_totals
     spark-submit --py-files linetally.zip linetally/__main__.py filtered_word_count /data/dump --output /data/out
+    python -m linetally endless --kafka broker:9092 --topic lines --output-topic counts \\
+        --store /data/dim_snapshot.parquet --output /data/live
 
-The result is written as Parquet to ``--output`` (required), below which
-nothing else is written.  Jobs that publish records also keep their own copy
-below ``spark.checkpoint.dir``.
+A job's result is written as Parquet to ``--output``, below which nothing else is written.
+Jobs that publish records also keep their own copy below ``spark.checkpoint.dir``.
+
+The endless job runs until the process is told to end (SIGTERM or Ctrl-C) and goes on from
+there when it is started again with the same ``--output``.  It prints a line for each
+micro-batch: messages read, kept and rejected, and tokens counted.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
 
+from linetally.operators.allowlist import allowed_keys
 from linetally.plans import allowlist, continuation, dimension, resume, topic, wordcount
 from linetally.session import build_session
+from linetally.sources.tables import DIM_SNAPSHOT_SCHEMA
+from linetally.sources.topic import kafka_options
 from linetally.streaming import jobs as streams
+from linetally.streaming import progress
+
+JOB_MODULES = (wordcount, topic, dimension, resume, allowlist, continuation, streams, progress)
+
+
+def jobs() -> dict[str, Callable]:
+    """Every function of the job modules that turns a session and a data folder into a table."""
+    found = {}
+    for module in JOB_MODULES:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            first, rest = list(signature.parameters)[:2], list(signature.parameters.values())[2:]
+            optional = all(parameter.default is not parameter.empty for parameter in rest)
+            own = function.__module__ == module.__name__ and signature.return_annotation == "DataFrame"
+            if own and first == ["spark", "data_dir"] and optional:
+                found[name] = function
+    return found
+
+
+def endless(spark: SparkSession, args: argparse.Namespace, stop=None) -> None:
+    """Count the words of a topic without end, or until ``stop`` is set."""
+    if args.kafka:
+        source = streams.TopicSource(None, fmt="kafka", options=kafka_options(args.kafka, args.topic), topic=args.topic)
+    else:
+        source = streams.TopicSource(args.folder, topic=args.topic)
+    kafka = {"kafka.bootstrap.servers": args.kafka, "topic": args.output_topic} if args.output_topic else None
+    keys = allowed_keys(spark.read.schema(DIM_SNAPSHOT_SCHEMA).parquet(args.store))
+    writer = progress.watched_word_count_query(
+        spark, source, keys, args.output, f"{args.output}/checkpoint", kafka, lambda *batch: print(*batch, flush=True)
+    )
+    progress.run_until_stopped(writer, stop or progress.stop_on_signals(), args.every)
+
 
-JOBS = {
-    "records_to_lines": wordcount.records_to_lines,
-    "lines_to_records": wordcount.lines_to_records,
-    "tokenize": wordcount.tokenize,
-    "allowlist_filter": wordcount.allowlist_filter,
-    "word_totals": wordcount.word_totals,
-    "format_counts": wordcount.format_counts,
-    "top_words": wordcount.top_words,
-    "approx_distinct_words": wordcount.approx_distinct_words,
-    "approx_top_words": wordcount.approx_top_words,
-    "running_counts": wordcount.running_counts,
-    "filtered_word_count": wordcount.filtered_word_count,
-    "unfiltered_word_count": wordcount.unfiltered_word_count,
-    "final_counts_from_output": wordcount.final_counts_from_output,
-    "allowlist_hit_counts": wordcount.allowlist_hit_counts,
-    "unmatched_lines": wordcount.unmatched_lines,
-    "hot_lines": wordcount.hot_lines,
-    "output_audit": wordcount.output_audit,
-    "partition_summary": topic.partition_summary,
-    "offset_gaps": topic.offset_gaps,
-    "late_message_lag": topic.late_message_lag,
-    "record_validation": topic.record_validation,
-    "resume_positions": topic.resume_positions,
-    "consumer_lag": topic.consumer_lag,
-    "dimension_load": dimension.dimension_load,
-    "dimension_upsert": dimension.dimension_upsert,
-    "dimension_as_of": dimension.dimension_as_of,
-    "filtered_word_count_replay": dimension.filtered_word_count_replay,
-    "filtered_word_count_resume": resume.filtered_word_count_resume,
-    "word_totals_upsert": resume.word_totals_upsert,
-    "topic_scan": streams.topic_scan,
-    "topic_sink": streams.topic_sink,
-    "filtered_word_count_stream": streams.filtered_word_count_stream,
-    "running_counts_stream": streams.running_counts_stream,
-    "word_totals_stream": streams.word_totals_stream,
-    "dimension_upsert_stream": streams.dimension_upsert_stream,
-    "approx_top_words_stream": streams.approx_top_words_stream,
-    "hourly_word_count_stream": streams.hourly_word_count_stream,
-    "trending_words": wordcount.trending_words,
-    "allowlist_near_misses": allowlist.allowlist_near_misses,
-    "allowlist_change_impact": allowlist.allowlist_change_impact,
-    "filtered_word_count_next_dump": continuation.filtered_word_count_next_dump,
-    "filtered_word_count_recovery": continuation.filtered_word_count_recovery,
-}
+def parse(argv: list[str] | None = None) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="linetally", description="Run one job over a data folder, or the endless job.")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    live = commands.add_parser("endless", help="count the words of a topic until told to stop")
+    where = live.add_mutually_exclusive_group(required=True)
+    where.add_argument("--kafka", help="servers of the topic")
+    where.add_argument("--folder", help="folder of record files; new files are new messages")
+    live.add_argument("--topic", default=streams.INPUT_TOPIC)
+    live.add_argument("--store", required=True, help="dump of the store that holds the allow-list")
+    live.add_argument("--output", required=True, help="folder for records, progress and the checkpoint")
+    live.add_argument("--output-topic", help="publish records to this Kafka topic instead")
+    live.add_argument("--every", default="10 seconds", help="time between micro-batches")
+    for name, function in sorted(jobs().items()):
+        job = commands.add_parser(name, help=inspect.getdoc(function).splitlines()[0].replace("%", "%%"))
+        job.add_argument("data_dir", help="folder holding topic_records.parquet and the store tables")
+        job.add_argument("--output", required=True, help="folder for the job's result (Parquet)")
+    return parser.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="linetally", description="Run one job over a data folder.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding topic_records.parquet and the store tables")
-    parser.add_argument("--output", required=True, help="folder for the job's result (Parquet)")
-    args = parser.parse_args(argv)
+    args = parse(argv)
     spark = build_session()
-    JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
+    if args.job == "endless":
+        endless(spark, args)
+    else:
+        jobs()[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import is_valid_utf8
 from linetally.operators.allowlist import allowed_keys, keep_allowed
+from linetally.operators.bitmaps import bitmaps, merged, without_seen
 from linetally.operators.counts import count_records, expand_counts
 from linetally.operators.counts import word_totals as count_words
+from linetally.operators.joins import broadcast_if_small
 from linetally.operators.records import one_copy, records_to_lines
 from linetally.operators.tokenize import words_of
 from linetally.plans.common import KEPT_TOKENS_SQL_PREFIX, REPAIRED_LINE_SQL, kept_lines, tokens_sql
@@ -18,7 +20,8 @@ from linetally.sources.tables import INPUT_TOPIC, dim_snapshot, output_records,
 from linetally.sources.topic import of_topic
 from linetally.sources.versioned import VersionedTable
 
-MESSAGE_KEY = ["partition", "offset"]
+# Counts of a word that are put in order together.
+COUNT_CHUNK = 1 << 16
 # A published record: any word, then a count of 1 to 18 digits after the last comma.
 PUBLISHED_PATTERN = r"(?s)\A\((.*),([1-9][0-9]{0,17})\)\z"
 
@@ -34,22 +37,22 @@ def count_dump(spark: SparkSession, records: DataFrame, keys: DataFrame, state:
     """Count the messages of a dump that no earlier dump had, and publish their records.
 
     ``state`` holds the totals so far, one version for each dump, and beside each version
-    the keys of the messages it added.  The totals' log decides which versions count, so a
+    bitmaps of the offsets in its dump.  The totals' log decides which versions count, so a
     run that fails before its end is repeated whole, as with any at-least-once sink.
     """
     totals = VersionedTable(spark, f"{state}/totals")
     latest = totals.latest_version()
     records = of_topic(records, INPUT_TOPIC)
     lines = keep_allowed(records_to_lines(records), keys)
-    added = records.select(*MESSAGE_KEY).distinct()
     if latest is None:
         known = spark.createDataFrame([], "word string, cnt bigint")
     else:
         known = totals.read(latest)
-        seen = spark.read.parquet(f"{state}/messages").where(F.col("version") <= latest).select(*MESSAGE_KEY)
-        lines, added = (x.join(seen, MESSAGE_KEY, "left_anti") for x in (lines, added))
+        seen = merged(spark.read.parquet(f"{state}/seen").where(F.col("version") <= latest), ("partition",))
+        lines = without_seen(lines, broadcast_if_small(seen, ["bits"]), "offset", ("partition",))
     version = 0 if latest is None else latest + 1
-    added.write.mode("overwrite").parquet(f"{state}/messages/version={version}")
+    offsets = bitmaps(records.select("partition", "offset"), "offset", ("partition",))
+    offsets.write.mode("overwrite").parquet(f"{state}/seen/version={version}")
     counts = count_words(words_of(one_copy(lines))).checkpoint()
     published = publish(spark, count_records(expand_counts(_ranges(counts, known))), "counted_dump", output)
     totals.commit(known.unionByName(counts).groupBy("word").agg(F.sum("cnt").alias("cnt")), version, f"dump-{version}")
@@ -125,3 +128,39 @@ running AS (
   FROM tokens t LEFT JOIN known k ON k.word = t.word)
 SELECT encode('(' || word || ',' || cnt || ')') AS key, encode('(' || word || ',' || cnt || ')') AS value
 FROM running"""
+
+
+def missing_ranges(records: DataFrame, chunk: int = COUNT_CHUNK) -> DataFrame:
+    """``word, lo, hi``: the counts below each word's highest that no record in ``records`` has.
+
+    Counts are looked at in chunks of ``chunk``, so a word with most of the records is
+    spread over many tasks; only each chunk's first and last count are put in order by word.
+    """
+    counts = published_counts(records).where(F.col("cnt").isNotNull())
+    counts = counts.select("word", "cnt", F.floor(F.col("cnt") / chunk).alias("_chunk")).distinct()
+    within = Window.partitionBy("word", "_chunk").orderBy("cnt")
+    inner = counts.select("word", (F.lag("cnt").over(within) + 1).alias("lo"), (F.col("cnt") - 1).alias("hi"))
+    ends = counts.groupBy("word", "_chunk").agg(F.min("cnt").alias("_first"), F.max("cnt").alias("_last"))
+    before = F.coalesce(F.lag("_last").over(Window.partitionBy("word").orderBy("_chunk")), F.lit(0))
+    between = ends.select("word", (before + 1).alias("lo"), (F.col("_first") - 1).alias("hi"))
+    return inner.union(between).where(F.col("lo") <= F.col("hi"))
+
+
+def output_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish just the records that an earlier run of the job lost.
+
+    Adding them to what it published leaves no count up to a word's highest missing; records
+    lost after a word's highest count can't be told from the output.
+    """
+    lost = count_records(expand_counts(missing_ranges(output_records(spark, data_dir))))
+    return publish(spark, lost, "output_repair", output)
+
+
+OUTPUT_REPAIR_SQL = r"""WITH texts AS (SELECT try(decode(value)) AS text FROM output_records),
+known AS (
+  SELECT DISTINCT regexp_extract(text, '(?s)^\((.*),([1-9][0-9]{0,17})\)$', 1) AS word,
+    regexp_extract(text, '(?s)^\((.*),([1-9][0-9]{0,17})\)$', 2)::BIGINT AS cnt
+  FROM texts WHERE regexp_matches(text, '(?s)^\((.*),([1-9][0-9]{0,17})\)$')),
+due AS (SELECT word, unnest(generate_series(1, max(cnt))) AS cnt FROM known GROUP BY word),
+lost AS (SELECT '(' || word || ',' || cnt || ')' AS record FROM (FROM due EXCEPT FROM known))
+SELECT encode(record) AS key, encode(record) AS value FROM lost"""

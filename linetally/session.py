@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings these jobs are designed for.  AQE re-plans joins and splits skewed
 # partitions at run time; RocksDB keeps unbounded per-word streaming state off heap.
 RECOMMENDED_CONF = {
@@ -14,9 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -45,6 +45,14 @@ def build_session(
     return builder.getOrCreate()
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB, which named state needs.
+
+    Streams that go on from a checkpoint keep the kind of state they began with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -73,6 +81,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small text file's content, or None when it does not exist."""
     hadoop_path, fs = _hadoop_path(spark, path)

@@ -33,7 +33,8 @@ from linetally.sources.tables import DIM_CHANGES_SCHEMA, INPUT_TOPIC, dim_snapsh
 from linetally.sources.topic import OUTPUT_SCHEMA, RECORD_SCHEMA, of_topic, stream_records
 from linetally.sources.versioned import VersionedTable
 from linetally.streaming.state import running_counts as running_counts_of
-from linetally.streaming.state import state_buckets
+from linetally.streaming.move import carried_state, move_state
+from linetally.streaming.state import first_copies, state_buckets
 
 
 @dataclass
@@ -42,7 +43,7 @@ class TopicSource:
     names matching ``file_glob``), or Kafka when ``fmt`` is 'kafka'.
 
     ``repeats`` says whether the source may deliver a (partition, offset) twice.
-    Dumps of a topic may, so streams remember every message key in their state
+    Dumps of a topic may, so streams keep bitmaps of the offsets they have read
     to drop repeats; Kafka never does, so its streams keep no such state.
     """
 
@@ -52,22 +53,25 @@ class TopicSource:
     options: dict[str, str] | None = None
     max_files_per_trigger: int | None = None
     repeats: bool | None = None
+    topic: str = INPUT_TOPIC
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return stream_records(
-            spark, self.path, self.fmt, self.options, self.file_glob, self.max_files_per_trigger
-        )
+        """Records of ``topic``."""
+        records = stream_records(spark, self.path, self.fmt, self.options, self.file_glob, self.max_files_per_trigger)
+        return of_topic(records, self.topic)
 
-    def once_each(self, messages: DataFrame) -> DataFrame:
+    def once_each(self, messages: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         """``messages`` with repeated (partition, offset) rows dropped, when the
-        source can repeat them."""
+        source can repeat them.  ``seen`` tells what another stream has read."""
         repeats = self.fmt != "kafka" if self.repeats is None else self.repeats
-        return messages.dropDuplicates(["partition", "offset"]) if repeats else messages
+        return first_copies(messages, seen) if repeats else messages
 
 
-def dump_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> TopicSource:
-    """The topic dump ``topic_records`` of a data folder as a stream source."""
-    path, file_glob = stream_location(spark, data_dir, "topic_records")
+def dump_source(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, table: str = "topic_records"
+) -> TopicSource:
+    """A topic dump in a data folder as a stream source."""
+    path, file_glob = stream_location(spark, data_dir, table)
     return TopicSource(path, file_glob, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -92,15 +96,19 @@ def run_until_idle(writer: DataStreamWriter, timeout_s: float | None = None) ->
 
 
 def kept_stream(
-    spark: SparkSession, source: TopicSource, keys: DataFrame, keep: tuple[str, ...] = ("partition", "offset")
+    spark: SparkSession,
+    source: TopicSource,
+    keys: DataFrame,
+    keep: tuple[str, ...] = ("partition", "offset"),
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Messages of the input topic whose line the store snapshot allows, once each.
 
     The allow-list join (stream-static) runs first so the repeat check only
     remembers kept messages.
     """
-    lines = records_to_lines(of_topic(source.read(spark), INPUT_TOPIC), keep)
-    return source.once_each(keep_allowed(lines, keys))
+    lines = records_to_lines(source.read(spark), keep)
+    return source.once_each(keep_allowed(lines, keys), seen)
 
 
 def words_stream(lines: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ def words_stream(lines: DataFrame) -> DataFrame:
 
 def topic_scan_query(spark: SparkSession, source: TopicSource, output: str, checkpoint: str) -> DataStreamWriter:
     """Copy the input topic's records, once per message, to ``output``."""
-    records = source.once_each(of_topic(source.read(spark), INPUT_TOPIC))
+    records = source.once_each(source.read(spark))
     return records.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
 
 
@@ -160,9 +168,12 @@ def running_counts_query(
     options: dict[str, str] | None = None,
 ) -> DataStreamWriter:
     """The job as a stream: kept lines, words, per-word running state, and one
-    appended output row per token (``key, value`` records, or ``word, cnt``)."""
+    appended output row per token (``key, value`` records, or ``word, cnt``).
+
+    A new checkpoint may start from another query's state (see ``move_state``)."""
     buckets = state_buckets(spark, checkpoint)
-    counts = running_counts_of(words_stream(kept_stream(spark, source, keys)), buckets=buckets)
+    known, seen = carried_state(spark, checkpoint)
+    counts = running_counts_of(words_stream(kept_stream(spark, source, keys, seen=seen)), buckets=buckets, carried=known)
     out = count_records(counts) if as_records else counts
     writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint)
     for key, value in (options or {}).items():
@@ -179,6 +190,29 @@ def filtered_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run}/output")
 
 
+def filtered_word_count_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job on one dump of the topic, then with twice as many state partitions on a later one.
+
+    Counts and read positions go on, so a message in both dumps counts once.  Returns the
+    records of both runs.
+    """
+    run = new_run_dir(spark, "filtered_word_count_rescale")
+    keys = allowed_keys(dim_snapshot(spark, data_dir))
+    first, second = f"{run}/checkpoint-1", f"{run}/checkpoint-2"
+    run_until_idle(running_counts_query(spark, dump_source(spark, data_dir), keys, f"{run}/output/run=1", first))
+    move_state(spark, first, second)
+    later = dump_source(spark, data_dir, table="topic_records_later")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # A stream keeps the number of state partitions that it first starts with.
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * int(partitions)))
+    try:
+        run_until_idle(running_counts_query(spark, later, keys, f"{run}/output/run=2", second))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    runs = [spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run}/output/run={number}") for number in (1, 2)]
+    return runs[0].union(runs[1])
+
+
 def running_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's running counts as ``word, cnt``, one row per kept token."""
     run = new_run_dir(spark, "running_counts_stream")
@@ -206,7 +240,7 @@ def live_word_count_query(
     to the store apply mid-stream.  A retried micro-batch may see newer values
     than its first attempt did.
     """
-    lines = records_to_lines(of_topic(source.read(spark), INPUT_TOPIC)).where(F.col("line").isNotNull())
+    lines = records_to_lines(source.read(spark)).where(F.col("line").isNotNull())
     looked_up = live_lookup(source.once_each(lines), client_factory)
     kept = looked_up.where(F.coalesce(F.length("dim_value") > 0, F.lit(False)))
     out = count_records(running_counts_of(words_stream(kept), buckets=state_buckets(spark, checkpoint)))
@@ -377,6 +411,10 @@ RUNNING_COUNTS_STREAM_SQL = KEPT_TOKENS_SQL_PREFIX + """
 SELECT word, row_number() OVER (PARTITION BY word ORDER BY "partition", "offset", pos) AS cnt FROM tokens"""
 WORD_TOTALS_STREAM_SQL = WORD_TOTALS_SQL
 DIMENSION_UPSERT_STREAM_SQL = DIMENSION_UPSERT_SQL
+# Both dumps as one topic.
+FILTERED_WORD_COUNT_RESCALE_SQL = FILTERED_WORD_COUNT_SQL.replace(
+    "FROM topic_records WHERE", "FROM (FROM topic_records UNION ALL FROM topic_records_later) WHERE"
+)
 HOURLY_WORD_COUNT_STREAM_SQL = KEPT_TOKENS_SQL_PREFIX + """,
 times AS (SELECT DISTINCT "partition", "offset", "timestamp" AS ts FROM topic_records WHERE topic = 'lines.raw')
 SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, word, count(*) AS cnt

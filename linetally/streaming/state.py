@@ -1,4 +1,4 @@
-"""Per-word running state for streams.
+"""What streams remember: each word's count so far, and which messages were read.
 
 Spark's ``update`` output mode merges all of a micro-batch's updates of a word
 into one row, but the job publishes one record per token.  The state operator
@@ -6,20 +6,24 @@ therefore keeps each word's count so far and emits, per word and micro-batch,
 the range of counts its new tokens take: ``lo`` = previous count + 1 and ``hi``
 = new count.  The JVM then expands each range into one row per token.  State
 never expires: a word's count continues however long it stays unseen.
+
+A micro-batch reads and writes only the state of its own words and offsets.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from linetally.operators.counts import expand_counts
-from linetally.session import read_text, write_text
+from linetally.session import read_text, use_rocksdb_state, write_text
 
 RANGE_SCHEMA = T.StructType(
     [
@@ -29,38 +33,76 @@ RANGE_SCHEMA = T.StructType(
     ]
 )
 
-# Each state row holds the counts of all words in one hash bucket.  A Python
-# call per word would cost far more than the counting, so words are grouped
-# into buckets and each call updates one bucket's counts.  A touched bucket
-# rewrites its whole word map.  The number decides where a word's count lives,
-# so it is fixed when a checkpoint is created (see ``state_buckets``).
+# A Python call per word would cost far more than the counting, so words are
+# grouped into hash buckets and each call updates some words of one bucket.  The
+# number decides where a word's count lives, so it is fixed when a checkpoint is
+# created (see ``state_buckets``).
 STATE_BUCKETS = 4096
 BUCKETS_PER_PARTITION = 16
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("words", T.ArrayType(T.StringType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-    ]
-)
 
+# Offsets whose messages share one bitmap.
+SEEN_RANGE = 1 << 15
+
+
+class WordCounts(StatefulProcessor):
+    """Each word's count in an entry of its own; words come in hash buckets."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState("counts", "word string", "cnt long")
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        for word, count in zip(initialState["word"].tolist(), initialState["cnt"].tolist()):
+            self.counts.updateValue((word,), (count,))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        # The rows are already counted per task, so plain dicts beat pandas here:
+        # a group holds a few rows per word, and pandas costs milliseconds per call.
+        added: dict[str, int] = {}
+        for pdf in rows:
+            for word, n in zip(pdf["word"].tolist(), pdf["n"].tolist()):
+                added[word] = added.get(word, 0) + n
+        lows, highs = [], []
+        for word, n in added.items():
+            known = self.counts.getValue((word,))
+            before = known[0] if known else 0
+            self.counts.updateValue((word,), (before + n,))
+            lows.append(before + 1)
+            highs.append(before + n)
+        yield pd.DataFrame({"word": list(added), "lo": lows, "hi": highs})
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # The rows are already counted per task, so plain dicts beat pandas here:
-    # a group holds a few rows per word, and pandas costs milliseconds per call.
-    added: dict[str, int] = {}
-    for pdf in batches:
-        for word, n in zip(pdf["word"].tolist(), pdf["n"].tolist()):
-            added[word] = added.get(word, 0) + n
-    known: dict[str, int] = dict(zip(*state.get)) if state.exists else {}
-    words, lows, highs = [], [], []
-    for word, n in added.items():
-        before = known.get(word, 0)
-        words.append(word)
-        lows.append(before + 1)
-        highs.append(before + n)
-        known[word] = before + n
-    state.update((list(known), list(known.values())))
-    yield pd.DataFrame({"word": words, "lo": lows, "hi": highs})
+
+class SeenOffsets(StatefulProcessor):
+    """Passes each offset's first row on; one compressed bitmap remembers a range of offsets."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "bits binary")
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        self.seen.update((bytes(initialState["bits"].iloc[0]),))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        stored = self.seen.get()
+        seen = np.zeros(SEEN_RANGE, bool)
+        if stored:
+            seen = np.unpackbits(np.frombuffer(zlib.decompress(stored[0]), np.uint8), bitorder="little").astype(bool)
+        for pdf in rows:
+            places = pdf["offset"].to_numpy(np.int64) % SEEN_RANGE
+            new = ~pdf["offset"].duplicated().to_numpy() & ~seen[places]
+            seen[places] = True
+            yield pdf[new]
+        self.seen.update((zlib.compress(np.packbits(seen, bitorder="little").tobytes(), 1),))
+
+
+def first_copies(messages: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """A stream's messages, each (partition, offset) once, however late a copy comes.
+
+    ``carried`` holds what another stream has seen, as its state table has it: ``_partition``, ``_range``, ``bits``.
+    """
+    use_rocksdb_state(messages.sparkSession)
+    keys = ["_partition", "_range"]
+    keyed = messages.withColumns({"_partition": F.col("partition"), "_range": F.floor(F.col("offset") / SEEN_RANGE)})
+    known = None if carried is None else carried.select(*keys, "bits").groupBy(*keys)
+    return keyed.groupBy(*keys).transformWithStateInPandas(SeenOffsets(), messages.schema, "append", "none", known)
 
 
 def state_buckets(spark: SparkSession, checkpoint: str, requested: int | None = None) -> int:
@@ -82,16 +124,23 @@ def state_buckets(spark: SparkSession, checkpoint: str, requested: int | None =
 
 
 def count_ranges(
-    words: DataFrame, word: str = "word", weight: str | None = None, buckets: int = STATE_BUCKETS
+    words: DataFrame,
+    word: str = "word",
+    weight: str | None = None,
+    buckets: int = STATE_BUCKETS,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Stream of ``word, lo, hi``: the counts taken by each word's new tokens in
     each micro-batch.  ``weight`` names a column of token counts (1 when None),
-    so tokens may arrive pre-counted."""
+    so tokens may arrive pre-counted.  ``carried`` holds counts to go on from, as
+    ``word`` and ``cnt``."""
+    use_rocksdb_state(words.sparkSession)
     n = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    bucket = F.pmod(F.xxhash64(F.col(word)), F.lit(buckets))
-    tokens = words.select(F.col(word).alias("word"), n.alias("n"), bucket.alias("bucket"))
-    return tokens.groupBy("bucket").applyInPandasWithState(
-        _advance, RANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    tokens = words.select(F.col(word).alias("word"), n.alias("n"))
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket")
+    known = None if carried is None else carried.select("word", "cnt", bucket).groupBy("bucket")
+    return tokens.select("word", "n", bucket).groupBy("bucket").transformWithStateInPandas(
+        WordCounts(), RANGE_SCHEMA, "append", "none", known
     )
 
 
@@ -126,8 +175,10 @@ def partial_counts(words: DataFrame, word: str = "word", limit: int = PARTIAL_CO
     return words.select(word).mapInPandas(_partial_counts(word, limit), PARTIAL_SCHEMA)
 
 
-def running_counts(words: DataFrame, word: str = "word", buckets: int = STATE_BUCKETS) -> DataFrame:
+def running_counts(
+    words: DataFrame, word: str = "word", buckets: int = STATE_BUCKETS, carried: DataFrame | None = None
+) -> DataFrame:
     """Stream of ``word, cnt``: one row per token with its word's count so far,
     across micro-batches and restarts.  Tokens are counted per task first, so
     only partial counts are shuffled to the per-word state."""
-    return expand_counts(count_ranges(partial_counts(words, word), "word", weight="n", buckets=buckets))
+    return expand_counts(count_ranges(partial_counts(words, word), "word", "n", buckets, carried))

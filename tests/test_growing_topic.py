@@ -12,8 +12,9 @@ from linetally.plans import dimension, resume, wordcount
 
 def _half(spark, source, target):
     """The tables of ``source`` with the topic up to its median offset; returns the rest."""
-    shutil.copytree(source, target)
-    (target / "topic_records.parquet").unlink()
+    target.mkdir()
+    for table in ("dim_snapshot.parquet", "group_offsets.parquet"):
+        shutil.copyfile(f"{source}/{table}", target / table)
     records = spark.read.parquet(f"{source}/topic_records.parquet")
     middle = records.approxQuantile("offset", [0.5], 0.0)[0]
     records.where(F.col("offset") <= middle).write.parquet(f"{target}/topic_records.parquet")

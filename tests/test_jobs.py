@@ -14,6 +14,7 @@ import pytest
 
 from linetally.plans import allowlist, continuation, dimension, resume, topic, wordcount
 from linetally.streaming import jobs as streams
+from linetally.streaming import progress
 
 TABLES = ["topic_records", "topic_records_later", "output_records", "dim_snapshot", "dim_changes", "group_offsets"]
 
@@ -47,6 +48,9 @@ JOBS = [
     (wordcount.trending_words, wordcount.TRENDING_WORDS_SQL),
     (continuation.filtered_word_count_next_dump, continuation.FILTERED_WORD_COUNT_NEXT_DUMP_SQL),
     (continuation.filtered_word_count_recovery, continuation.FILTERED_WORD_COUNT_RECOVERY_SQL),
+    (continuation.output_repair, continuation.OUTPUT_REPAIR_SQL),
+    (streams.filtered_word_count_rescale, streams.FILTERED_WORD_COUNT_RESCALE_SQL),
+    (progress.word_count_progress_stream, progress.WORD_COUNT_PROGRESS_STREAM_SQL),
     (allowlist.allowlist_change_impact, allowlist.ALLOWLIST_CHANGE_IMPACT_SQL),
     (streams.hourly_word_count_stream, streams.HOURLY_WORD_COUNT_STREAM_SQL),
     (streams.topic_scan, streams.TOPIC_SCAN_SQL),
