@@ -22,14 +22,14 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from linetally.operators.allowlist import allowed_keys
-from linetally.plans import allowlist, continuation, dimension, resume, topic, wordcount
+from linetally.plans import allowlist, archive, continuation, dimension, restatement, resume, topic, wordcount
 from linetally.session import build_session
 from linetally.sources.tables import DIM_SNAPSHOT_SCHEMA
 from linetally.sources.topic import kafka_options
 from linetally.streaming import jobs as streams
 from linetally.streaming import progress
 
-JOB_MODULES = (wordcount, topic, dimension, resume, allowlist, continuation, streams, progress)
+JOB_MODULES = (wordcount, topic, dimension, resume, allowlist, continuation, archive, restatement, streams, progress)
 
 
 def jobs() -> dict[str, Callable]:

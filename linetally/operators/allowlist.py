@@ -15,9 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linetally.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small
+from linetally.operators.bitmaps import BITMAP_BITS, bitmaps, holds, range_of
+from linetally.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small, fits_broadcast
 from linetally.sources.store import StoreClientFactory
 
+# Bitmaps of 4 KB in the filter for large allow-lists: 16 MB, enough for some ten million keys.
+FILTER_RANGES = 4096
+# Tasks that share the messages of one line on a stream, when the keys are not broadcast.
+HOT_LINE_TASKS = 16
+
 REASON_MISSING = "missing"
 REASON_EMPTY = "empty_value"
 REASON_NOT_STRING = "not_string"
@@ -33,6 +39,40 @@ def allowed_keys(dim: DataFrame) -> DataFrame:
     return dim.where(allows(F.col("key_type"), F.col("dim_value"))).select("dim_key")
 
 
+def possibly_allowed(lines: DataFrame, keys: DataFrame, line: str = "line") -> DataFrame:
+    """``lines`` without most of those that equal no key, before anything is shuffled.
+
+    The keys set bits of a filter of fixed size, which is broadcast.  A line whose bit is
+    not set has no key; the others still need an exact join.
+    """
+    digest = F.pmod(F.xxhash64("_text"), F.lit(FILTER_RANGES * BITMAP_BITS))
+    filled = bitmaps(keys.select(F.col("dim_key").alias("_text")).select(digest.alias("_digest")), "_digest").withColumnRenamed("bits", "_filter").checkpoint()
+    marked = lines.withColumn("_text", F.col(line)).withColumn("_digest", digest)
+    marked = marked.withColumn("_range", range_of(F.col("_digest"))).join(F.broadcast(filled), "_range")
+    return marked.where(holds(F.col("_filter"), F.col("_digest"))).select(lines.columns)
+
+
+def matching_keys(
+    lines: DataFrame, keys: DataFrame, line: str = "line", small: bool = False
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides of a join of lines with equal keys, and the condition to join them on.
+
+    Keys that are known to be ``small`` are broadcast, so the messages are not shuffled.  Otherwise
+    both sides are shuffled on the line.  Adaptive execution then splits hot lines of a table;
+    it can't do so on a stream that keeps state, so on streams each key has copies
+    and a line's messages are dealt out among them.
+    """
+    keys = keys.select("dim_key")
+    same = F.col(line) == F.col("dim_key")
+    if small:
+        return lines, F.broadcast(keys), same
+    if not lines.isStreaming:
+        return lines, keys.hint("merge"), same
+    copies = keys.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(HOT_LINE_TASKS - 1))))
+    dealt = lines.withColumn("_task", F.pmod(F.xxhash64(*lines.columns), F.lit(HOT_LINE_TASKS)).cast("int"))
+    return dealt, copies.hint("merge"), same & (F.col("_task") == F.col("_copy"))
+
+
 def keep_allowed(
     lines: DataFrame,
     keys: DataFrame,
@@ -41,13 +81,13 @@ def keep_allowed(
 ) -> DataFrame:
     """Rows of ``lines`` whose line equals an allowed key (a left semi join).
 
-    A repeated line passes every time.  The keys are broadcast when they measure
-    small enough, so the messages are not shuffled; otherwise both sides are
-    shuffled on the line and adaptive execution splits hot lines.  Works on a
-    stream too (stream-static join).
+    A repeated line passes every time.  Works on a stream too (stream-static join).  If the
+    keys are too many to broadcast, most rejected lines drop out before the shuffle.
     """
-    keys = broadcast_if_small(keys.select("dim_key"), ["dim_key"], broadcast_limit)
-    return lines.join(keys, lines[line] == keys["dim_key"], "left_semi")
+    small = fits_broadcast(keys, ["dim_key"], broadcast_limit)
+    possible = lines if small else possibly_allowed(lines, keys, line)
+    dealt, keys_dealt, same = matching_keys(possible, keys, line, small)
+    return dealt.join(keys_dealt, same, "left_semi").select(lines.columns)
 
 
 def hit_counts(

@@ -39,4 +39,5 @@ def holds(bits: Column, number: Column) -> Column:
 def without_seen(rows: DataFrame, seen: DataFrame, number: str, by: tuple[str, ...]) -> DataFrame:
     """``rows`` whose ``number`` is not in the bitmap for their ``by`` columns."""
     keyed = rows.withColumn("_range", range_of(F.col(number)))
-    return keyed.join(seen, [*by, "_range"], "left").where(~holds(F.col("bits"), F.col(number))).select(rows.columns)
+    joined = keyed.join(seen.withColumnRenamed("bits", "_seen"), [*by, "_range"], "left")
+    return joined.where(~holds(F.col("_seen"), F.col(number))).select(rows.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.operators.allowlist import allows
-from linetally.operators.ordered import next_in_order
+from linetally.operators.ordered import next_in_order, previous_value
 
 DIMENSION_COLUMNS = ["dim_key", "key_type", "dim_value", "changed_at"]
 
@@ -120,6 +120,40 @@ def allowed_intervals(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def content_periods(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The longest periods in which each key holds the same content: ``dim_key, key_type,
+    dim_value, valid_from, valid_to``; null times mean unbounded.
+
+    Events of one instant count as one, decided by the last of them by change_id, and an
+    event that changes nothing starts no period.
+    """
+
+    def content(present: Column) -> Column:
+        value = string_value(F.col("key_type"), F.col("dim_value"))
+        held = (F.when(present, x).alias(name) for name, x in (("key_type", F.col("key_type")), ("dim_value", value)))
+        return F.struct(present.alias("present"), *held)
+
+    events = distinct_changes(changes).withColumn("_content", content(F.col("op") == F.lit("set")))
+    instants = events.groupBy("dim_key", F.unix_micros("changed_at").alias("_order")).agg(
+        F.max_by("_content", "change_id").alias("_content")
+    )
+    # The snapshot sorts before every event.
+    start = F.lit(-(2**62)).cast("bigint")
+    initial = snapshot.select("dim_key", start.alias("_order"), content(F.lit(True)).alias("_content"))
+    states = instants.unionByName(initial).withColumn("_bucket", F.floor(F.col("_order") / F.lit(DAY_MICROS)))
+    states = previous_value(states, ["dim_key"], "_order", "_content", "_bucket", "_before")
+    states = states.where(~F.col("_content").eqNullSafe(F.col("_before"))).drop("_before")
+    states = next_in_order(states, ["dim_key"], "_order", "_bucket", "_next").where("_content.present")
+    since = F.when(F.col("_order") != start, F.timestamp_micros("_order"))
+    return states.select(
+        "dim_key",
+        "_content.key_type",
+        "_content.dim_value",
+        since.alias("valid_from"),
+        F.timestamp_micros("_next").alias("valid_to"),
+    )
+
+
 # Width of the time buckets that periods are cut into for joining, in microseconds.
 HOUR_MICROS = 3_600_000_000
 

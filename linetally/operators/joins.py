@@ -21,6 +21,11 @@ def measured_bytes(df: DataFrame, columns: list[str]) -> int:
     return int(row["bytes"] or 0)
 
 
+def fits_broadcast(df: DataFrame, columns: list[str], limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether ``columns`` of ``df`` measure at most ``limit`` bytes."""
+    return limit > 0 and measured_bytes(df, columns) <= limit
+
+
 def broadcast_if_small(
     df: DataFrame, columns: list[str], limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
@@ -30,6 +35,6 @@ def broadcast_if_small(
     on the strength of a compressed-file size estimate; the join then shuffles
     both sides and adaptive execution splits skewed partitions of the other side.
     """
-    if limit > 0 and measured_bytes(df, columns) <= limit:
+    if fits_broadcast(df, columns, limit):
         return F.broadcast(df)
     return df.hint("merge")

@@ -78,3 +78,18 @@ def next_in_order(
         .withColumn(out, F.coalesce(F.col("_lead"), F.col("_next_first")))
         .drop("_lead", "_next_first")
     )
+
+
+def previous_value(df: DataFrame, group: list[str], order: str, value: str, bucket: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the row before in the same group (null for the first row).
+    Order values must be unique within a group, and values not null."""
+    inside = Window.partitionBy(*group, bucket).orderBy(order)
+    earlier = Window.partitionBy(*group).orderBy(bucket)
+    lasts = df.groupBy(*group, bucket).agg(F.max_by(value, order).alias("_last"))
+    carried = lasts.select(*group, bucket, F.lag("_last").over(earlier).alias("_carried"))
+    return (
+        df.withColumn("_lag", F.lag(value).over(inside))
+        .join(carried, [*group, bucket], "left")
+        .withColumn(out, F.coalesce(F.col("_lag"), F.col("_carried")))
+        .drop("_lag", "_carried")
+    )

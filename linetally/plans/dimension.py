@@ -78,6 +78,30 @@ DIMENSION_AS_OF_SQL = _LAST_EVENTS_SQL.format(
 )
 
 
+def dimension_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the store's history as a table of validity periods, one row for each content of a key."""
+    path = output or new_run_dir(spark, "dimension_history")
+    dim.content_periods(dim_snapshot(spark, data_dir), dim_changes(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+DIMENSION_HISTORY_SQL = """WITH instants AS (
+  SELECT dim_key, changed_at AS since, arg_max({'op': op, 'key_type': CASE WHEN op = 'set' THEN key_type END,
+    'dim_value': CASE WHEN op = 'set' AND key_type = 'string' THEN dim_value END}, change_id) AS content
+  FROM dim_changes GROUP BY dim_key, changed_at),
+states AS (
+  FROM instants UNION ALL
+  SELECT dim_key, '-infinity'::TIMESTAMPTZ, {'op': 'set', 'key_type': key_type,
+    'dim_value': CASE WHEN key_type = 'string' THEN dim_value END} FROM dim_snapshot),
+compared AS (SELECT *, lag(content) OVER (PARTITION BY dim_key ORDER BY since) AS before FROM states),
+periods AS (
+  SELECT *, lead(since) OVER (PARTITION BY dim_key ORDER BY since) AS until FROM compared
+  WHERE before IS NULL OR content IS DISTINCT FROM before)
+SELECT dim_key, content.key_type AS key_type, content.dim_value AS dim_value,
+  CASE WHEN since <> '-infinity' THEN since::TIMESTAMP END AS valid_from, until::TIMESTAMP AS valid_to
+FROM periods WHERE content.op = 'set'"""
+
+
 def kept_at_message_time(
     spark: SparkSession, data_dir: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:

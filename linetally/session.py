@@ -87,6 +87,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small text file's content, or None when it does not exist."""
     hadoop_path, fs = _hadoop_path(spark, path)

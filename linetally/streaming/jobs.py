@@ -28,6 +28,7 @@ from linetally.plans.common import KEPT_TOKENS_SQL_PREFIX, LINES_SQL_PREFIX
 from linetally.plans.dimension import DIMENSION_UPSERT_SQL
 from linetally.plans.wordcount import FILTERED_WORD_COUNT_SQL, WORD_TOTALS_SQL
 from linetally.session import new_run_dir
+from linetally.sources.parted import PartedTable
 from linetally.sources.store import StoreClientFactory
 from linetally.sources.tables import DIM_CHANGES_SCHEMA, INPUT_TOPIC, dim_snapshot, stream_location
 from linetally.sources.topic import OUTPUT_SCHEMA, RECORD_SCHEMA, of_topic, stream_records
@@ -272,6 +273,23 @@ def word_totals_query(
     return write_updates(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), updates, checkpoint)
 
 
+def current_totals_query(
+    spark: SparkSession, source: TopicSource, keys: DataFrame, table: PartedTable, checkpoint: str
+) -> DataStreamWriter:
+    """Keyed totals on a stream, kept current in ``table``.
+
+    A micro-batch rewrites only the parts of the table that hold its words, and readers
+    need nothing but the table, however long the stream has run.
+    """
+    words = words_stream(kept_stream(spark, source, keys))
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id, batch_id - 1 if batch_id else None)
+
+    totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return totals.writeStream.outputMode("update").foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+
+
 def latest_totals(spark: SparkSession, updates: str, by: tuple[str, ...] = ("word",)) -> DataFrame:
     """The last update of each total among the written micro-batches."""
     written = spark.read.parquet(updates)
@@ -302,8 +320,9 @@ def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's latest total after the whole topic has been consumed."""
     run = new_run_dir(spark, "word_totals_stream")
     keys = allowed_keys(dim_snapshot(spark, data_dir))
-    run_until_idle(word_totals_query(spark, dump_source(spark, data_dir), keys, f"{run}/updates", f"{run}/checkpoint"))
-    return latest_totals(spark, f"{run}/updates")
+    table = PartedTable(spark, f"{run}/totals", "word string, cnt bigint", ("word",))
+    run_until_idle(current_totals_query(spark, dump_source(spark, data_dir), keys, table, f"{run}/checkpoint"))
+    return table.read()
 
 
 def frequent_words_query(

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linetally.functions.text import split_words
-from linetally.operators.allowlist import allowed_keys
+from linetally.operators.allowlist import allowed_keys, matching_keys
 from linetally.operators.counts import count_records, expand_counts
-from linetally.operators.joins import broadcast_if_small
+from linetally.operators.joins import fits_broadcast
 from linetally.operators.records import records_to_lines
 from linetally.plans.common import KEPT_TOKENS_SQL_PREFIX
 from linetally.session import new_run_dir
@@ -58,8 +58,8 @@ def watched_word_count_query(
     own.  ``report`` is called with the micro-batch's number and its numbers.
     """
     lines = source.once_each(records_to_lines(source.read(spark)))
-    keys = broadcast_if_small(keys.select("dim_key").distinct(), ["dim_key"])
-    looked_up = lines.join(keys, lines["line"] == keys["dim_key"], "left")
+    dealt, keys_dealt, same = matching_keys(lines, keys.distinct(), small=fits_broadcast(keys, ["dim_key"]))
+    looked_up = dealt.join(keys_dealt, same, "left")
     kept = F.concat(F.array(F.lit(READ), F.lit(KEPT)), split_words(F.col("line")))
     entries = F.when(F.col("dim_key").isNotNull(), kept).otherwise(F.array(F.lit(READ)))
     words = partial_counts(looked_up.select(F.explode(entries).alias("word")))

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from linetally.operators.allowlist import allowed_keys, hit_counts, keep_allowed, live_lookup, rejected_lines
+from linetally.operators.allowlist import allowed_keys, hit_counts, keep_allowed, live_lookup, possibly_allowed, rejected_lines
+from linetally.streaming.jobs import run_until_idle
 
 # A small store: which lines it allows and why the others fail.
 DIMENSION = [
@@ -96,3 +97,31 @@ def test_live_lookup_matches_the_table_join_and_closes_clients(spark, tmp_path):
     opened = [f for f in os.listdir(tmp_path) if f.startswith("open-")]
     closed = [f for f in os.listdir(tmp_path) if f.startswith("close-")]
     assert opened and len(opened) == len(closed)
+
+
+def test_filter_drops_lines_without_a_key(spark):
+    keys = spark.range(0, 3000, 3).selectExpr("'line ' || id as dim_key")
+    lines = spark.range(3000).selectExpr("id", "'line ' || id as line", "id as bits")
+    left = possibly_allowed(lines, keys)
+    assert left.columns == lines.columns
+    found = {row["id"] for row in left.collect()}
+    assert found >= set(range(0, 3000, 3)) and len(found) < 1020
+
+
+def test_hot_line_on_a_stream_is_spread(spark, tmp_path):
+    rows = [(0, i, "hot" if i % 3 == 0 else f"line {i}") for i in range(900)]
+    spark.createDataFrame(rows, "partition int, offset bigint, line string").write.parquet(str(tmp_path / "in"))
+    keys = spark.createDataFrame([("hot",), ("line 1",), ("hot",)], "dim_key string")
+    lines = spark.readStream.schema("partition int, offset bigint, line string").parquet(str(tmp_path / "in"))
+    kept = keep_allowed(lines, keys, broadcast_limit=0).withColumn("task", F.spark_partition_id())
+    writer = kept.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+    # Adaptive execution would put these few rows into one task; streams with state run without it.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        run_until_idle(writer.option("checkpointLocation", str(tmp_path / "checkpoint")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    out = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(row["offset"] for row in out.collect()) == [0, 1, *range(3, 900, 3)]
+    tasks = out.where("line = 'hot'").groupBy("task").count().collect()
+    assert len(tasks) > 1 and max(row["count"] for row in tasks) < 200

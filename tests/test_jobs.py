@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from linetally.plans import allowlist, continuation, dimension, resume, topic, wordcount
+from linetally.plans import allowlist, archive, continuation, dimension, restatement, resume, topic, wordcount
 from linetally.streaming import jobs as streams
 from linetally.streaming import progress
 
@@ -48,6 +48,9 @@ JOBS = [
     (wordcount.trending_words, wordcount.TRENDING_WORDS_SQL),
     (continuation.filtered_word_count_next_dump, continuation.FILTERED_WORD_COUNT_NEXT_DUMP_SQL),
     (continuation.filtered_word_count_recovery, continuation.FILTERED_WORD_COUNT_RECOVERY_SQL),
+    (dimension.dimension_history, dimension.DIMENSION_HISTORY_SQL),
+    (archive.topic_archive, archive.TOPIC_ARCHIVE_SQL),
+    (restatement.word_totals_restatement, restatement.WORD_TOTALS_RESTATEMENT_SQL),
     (continuation.output_repair, continuation.OUTPUT_REPAIR_SQL),
     (streams.filtered_word_count_rescale, streams.FILTERED_WORD_COUNT_RESCALE_SQL),
     (progress.word_count_progress_stream, progress.WORD_COUNT_PROGRESS_STREAM_SQL),
