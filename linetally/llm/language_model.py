@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.shared_codes import squeezed, unsqueezed
-from linetally.llm.words import hash_ranges, mixed, packed, text_slices, unpacked, words_of
+from linetally.llm.words import hash_ranges, mixed, text_slices, words_of
 
 ORDER = 2
 # Pseudo-count of the shorter history's estimate within each longer one.
@@ -70,12 +70,13 @@ def _ask(order: int, parts: int):
             keys, at = np.unique(codes, return_inverse=True)
             counts = np.bincount(at[learn], minlength=len(keys)).astype(np.uint32)
             hit, edges = hash_ranges(keys, parts)
-            runs = zip(edges[:-1], edges[1:], strict=True)
+            runs = list(zip(edges[:-1], edges[1:], strict=True))
             steps = pa.array([squeezed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in runs], pa.binary())
+            told = pa.array([squeezed(counts[a:b]) for a, b in runs], pa.binary())
             same = [pa.array([x] * len(hit), pa.int32()) for x in (key[0].as_py(), size)]
             out.append(
                 pa.table(
-                    [*same, pa.array(hit, pa.int32()), steps, packed(counts, edges)],
+                    [*same, pa.array(hit, pa.int32()), steps, told],
                     ["block", "size", "part", "keys", "counts"],
                 )
             )
@@ -88,7 +89,8 @@ def _total(asked: pa.Table) -> pa.Table:
     """Training counts of all n-grams of one range, in the order in which blocks asked for them."""
     wanted = [np.cumsum(unsqueezed(x, np.uint64), dtype=np.uint64) for x in asked["keys"].to_pylist()]
     keys, at = np.unique(np.concatenate(wanted), return_inverse=True)
-    counts = np.bincount(at, unpacked(asked["counts"], np.uint32), len(keys)).astype(np.int64)
+    found = np.concatenate([unsqueezed(x, np.uint32) for x in asked["counts"].to_pylist()])
+    counts = np.bincount(at, found, len(keys)).astype(np.int64)
     edges = np.r_[0, np.cumsum([len(x) for x in wanted])]
     answers = [squeezed(counts[at[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     size = asked["size"][0].as_py()

@@ -56,7 +56,7 @@ def test_matches_recursion(spark, order):
 
 def test_totals_beyond_32_bits():
     keys, counts = np.array([5, 4], np.uint64), np.array([3_000_000_000, 1], np.uint32)
-    asked = {"block": [0, 1], "size": [1, 1], "part": [0, 0], "keys": [squeezed(keys)] * 2, "counts": [counts.tobytes()] * 2}
+    asked = {"block": [0, 1], "size": [1, 1], "part": [0, 0], "keys": [squeezed(keys)] * 2, "counts": [squeezed(counts)] * 2}
     found = _total(pa.table(asked))
     assert [unsqueezed(x, np.int64).tolist() for x in found["counts"].to_pylist()] == [[6_000_000_000, 2]] * 2
     assert found["tokens"].to_pylist() == [6_000_000_002, None]
