@@ -66,12 +66,25 @@ def _anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield _stretches(piece["text"])[-1]
 
 
-def _spans_table(keys: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """One row per text with its spans as pairs of numbers."""
-    order = np.argsort(keys, kind="stable")
-    keys, spans = keys[order], np.stack((begins[order], ends[order]), 1).astype(np.int64)
-    edges = np.r_[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]), len(keys)] if len(keys) else np.zeros(1, np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(keys[edges[:-1]], pa.int64()), packed(spans, edges)], ["key", "spans"])
+def _dealt_spans(spans: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Spans, as rows of a text's key, begin and end, dealt out by key: one packed row for each part."""
+    spans = spans[np.argsort(spans[:, 0].view(np.uint64), kind="stable")]
+    hit, edges = hash_ranges(np.ascontiguousarray(spans[:, 0]).view(np.uint64), parts)
+    blocks = [squeezed(spans[a:b].reshape(-1)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(hit, pa.int32()), pa.array(blocks, pa.binary())], ["part", "spans"])
+
+
+def _opened_spans(blocks: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(unsqueezed(x, np.int64) for x in blocks.to_pylist())]).reshape(-1, 3)
+
+
+def _gather_spans(table: pa.Table) -> pa.Table:
+    """One row per text with all its spans as pairs of numbers."""
+    spans = _opened_spans(table["spans"])
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    keys = spans[:, 0]
+    edges = np.r_[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]), len(keys)]
+    return pa.table({"key": pa.array(keys[edges[:-1]]), "spans": packed(np.ascontiguousarray(spans[:, 1:]), edges)})
 
 
 def _send(shared: Broadcast, parts: int):
@@ -91,23 +104,21 @@ def _send(shared: Broadcast, parts: int):
             earliest[order] = ids[order][np.searchsorted(group, group)]
             sent, base = np.flatnonzero(ids == earliest), offsets[doc]
             later = ids > earliest
-            local = _spans_table(keys[later], (first - base)[later], (last - base)[later] + MATCH_BYTES)
-            none = pa.nulls(len(local), pa.binary())
-            names = ["part", "key", "spans", "ids", "keys", "places", "texts"]
-            anywhere = pa.array(local["key"].to_numpy() % parts, pa.int32())
-            yield pa.RecordBatch.from_arrays([anywhere, *local.columns, none, none, none, none], names)
+            names = ["part", "spans", "ids", "keys", "places", "texts"]
+            if later.any():
+                local = np.stack((keys[later], (first - base)[later], (last - base)[later] + MATCH_BYTES), 1)
+                anywhere, none = pa.array([int(local[0, 0]) % parts], pa.int32()), pa.nulls(1, pa.binary())
+                spans = pa.array([squeezed(local.astype(np.int64).reshape(-1))], pa.binary())
+                yield pa.RecordBatch.from_arrays([anywhere, spans, none, none, none, none], names)
             sent = sent[np.argsort(codes[sent])]
             hit, edges = hash_ranges(codes[sent], parts)
             column = anchor[sent][:, None] - _REACH + np.arange(_WIDTH)
             inside = (column >= first[sent][:, None]) & (column < last[sent][:, None] + MATCH_BYTES)
             texts = np.where(inside, data[np.clip(column, 0, max(len(data) - 1, 0))], np.uint8(_GAP)) if len(sent) else column.astype(np.uint8)
-            empty = pa.nulls(len(hit), pa.int64())
             numbers = [packed(x, edges) for x in (ids[sent], keys[sent], (anchor - base)[sent])]
             blocks = [squeezed(texts[a:b].reshape(-1)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
             columns = [*numbers, pa.array(blocks, pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hit, pa.int32()), empty, pa.nulls(len(hit), pa.binary()), *columns], names
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(hit, pa.int32()), pa.nulls(len(hit), pa.binary()), *columns], names)
 
     return run
 
@@ -140,23 +151,24 @@ def _copies(texts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return copies
 
 
-def _sort_part(table: pa.Table) -> pa.Table:
-    """Spans of copies among the texts of a part, and the spans found before."""
-    known, table = table.filter(pc.is_valid(table["key"])), table.filter(pc.is_null(table["key"]))
-    known = known.select(["key", "spans"])
-    if not len(table):
-        return known
-    ids, keys, places = (unpacked(table[x], np.int64) for x in ("ids", "keys", "places"))
-    texts = np.concatenate([unsqueezed(x, np.uint8) for x in table["texts"].to_pylist()])
-    texts = np.ascontiguousarray(texts.reshape(-1, _WIDTH).T)
-    copies = np.pad(_copies(texts, ids), ((1, 1), (0, 0))).T.astype(np.int8)
-    change = np.diff(copies, axis=1)
-    text, begin = np.nonzero(change == 1)
-    end = np.nonzero(change == -1)[1]
-    place = places[text] - _REACH
-    return pa.concat_tables(
-        [known, pa.Table.from_batches([_spans_table(keys[text], place + begin, place + end - 1 + MATCH_BYTES)])]
-    )
+def _sort_part(parts: int):
+    """Find spans of copies among the texts of a part, and hand on those found before."""
+
+    def run(table: pa.Table) -> pa.Table:
+        known, table = _opened_spans(table["spans"].drop_null()), table.filter(pc.is_null(table["spans"]))
+        if len(table):
+            ids, keys, places = (unpacked(table[x], np.int64) for x in ("ids", "keys", "places"))
+            texts = np.concatenate([unsqueezed(x, np.uint8) for x in table["texts"].to_pylist()])
+            texts = np.ascontiguousarray(texts.reshape(-1, _WIDTH).T)
+            copies = np.pad(_copies(texts, ids), ((1, 1), (0, 0))).T.astype(np.int8)
+            change = np.diff(copies, axis=1)
+            text, begin = np.nonzero(change == 1)
+            end = np.nonzero(change == -1)[1]
+            place = places[text] - _REACH
+            known = np.concatenate((known, np.stack((keys[text], place + begin, place + end - 1 + MATCH_BYTES), 1)))
+        return pa.Table.from_batches([_dealt_spans(known, parts)])
+
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +176,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed, runs, kept = [], [], []
         for text, spans in zip(batch["text"], batch["spans"], strict=True):
             data = np.frombuffer(text.as_buffer(), np.uint8)
-            span = np.frombuffer(b"".join(spans.as_py()), np.int64).reshape(-1, 2)
+            span = np.frombuffer(spans.as_buffer(), np.int64).reshape(-1, 2)
             depth = np.zeros(len(data) + 1, np.int64)
             np.add.at(depth, span[:, 0], 1)
             np.add.at(depth, span[:, 1], -1)
@@ -195,10 +207,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     docs = docs.withColumn("doc_id", F.coalesce("own_id", F.lit(2**63 - 1))).withColumn("key", row_key(F.col("own_id"), F.col("text")))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = shared_bitmap(docs.select("text"), _anchors, 2 * size // (_REACH + 2))
-    schema = "part int, key long, spans binary, ids binary, keys binary, places binary, texts binary"
-    sent = docs.select("doc_id", "key", "text").mapInArrow(_send(shared, 1 + size // PART_BYTES), schema)
-    spans = sent.groupBy("part").applyInArrow(_sort_part, "key long, spans binary")
-    spans = spans.groupBy("key").agg(F.collect_list("spans").alias("spans")).checkpoint()
+    parts = 1 + size // PART_BYTES
+    schema = "part int, spans binary, ids binary, keys binary, places binary, texts binary"
+    sent = docs.select("doc_id", "key", "text").mapInArrow(_send(shared, parts), schema)
+    spans = sent.groupBy("part").applyInArrow(_sort_part(parts), "part int, spans binary")
+    spans = spans.groupBy("part").applyInArrow(_gather_spans, "key long, spans binary").checkpoint()
     named = docs.select(F.col("own_id").alias("doc_id"), "key", "text", F.octet_length("text").cast("long").alias("n_bytes"))
     touched = broadcast_if_small(spans.select("key"), ["key"])
     cut = named.join(touched, "key", "left_semi").join(spans, "key")
