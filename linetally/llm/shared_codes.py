@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from linetally.llm.words import hash_ranges
 
 # Hashes that one counting task gathers, that a task combines before sending, and the largest bitmap.
-TASK_CODES = 16_000_000
+TASK_CODES = 4_000_000
 RUN_CODES = 4_000_000
 MAX_BITMAP_BITS = 2**27
 
