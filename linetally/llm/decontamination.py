@@ -71,6 +71,13 @@ class ItemIndex:
         for term, (where, values, _, _) in enumerate(self.lists):
             np.maximum.at(self.runs[:, term], np.array(where) // run, values)
 
+    @classmethod
+    def restored(cls, state: dict) -> ItemIndex:
+        """The index whose ``vars`` are ``state``."""
+        index = cls.__new__(cls)
+        vars(index).update(state)
+        return index
+
     @staticmethod
     def codes(text: str) -> list[int]:
         return words_of(pa.array([text])).codes.tolist()
@@ -148,10 +155,11 @@ def _frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, dict[int, int
 
 def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     texts, df = _frequencies(docs, ItemIndex(items).terms)
-    shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(items, texts, df))
+    # Plain data: a broadcast object could only be read where this package is installed.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(ItemIndex(items, texts, df)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = ItemIndex.restored(shared.value)
         for piece in (piece for batch in batches for piece in text_slices(batch, "text")):
             words = words_of(piece["text"])
             best: dict[tuple[int, int], tuple[float, float, float]] = {}

@@ -1,7 +1,11 @@
 """Benchmark search: WAND against scoring every item, and leaks in long and short texts."""
 
+import os
 import random
+import subprocess
+import sys
 
+import linetally
 from linetally.llm.decontamination import ItemIndex, find_contamination, overlap
 
 
@@ -47,3 +51,26 @@ def test_leaks(spark):
     table = spark.createDataFrame([*items, (99, None), (98, "the")], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in find_contamination(docs, table).collect()} == set(planted.items())
     assert find_contamination(docs, table.limit(0)).count() == 0
+
+
+WITHOUT_PACKAGE = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark import cloudpickle
+import linetally
+from linetally.llm.decontamination import find_contamination
+from linetally.session import build_session
+cloudpickle.register_pickle_by_value(linetally)
+spark = build_session("local[2]", shuffle_partitions=2)
+text = "Which of these nine rivers runs north into the cold sea? The longest one of them."
+items = spark.createDataFrame([(7, text)], "item_id long, text string")
+print("found", find_contamination(spark.createDataFrame([(1, text), (2, "no")], "doc_id long, text string"), items).collect())
+"""
+
+
+def test_workers_without_the_package(tmp_path):
+    root = os.path.dirname(os.path.dirname(linetally.__file__))
+    own = {name: value for name, value in os.environ.items() if name != "PYTHONPATH" and not name.startswith(("PYSPARK", "SPARK"))}
+    command = [sys.executable, "-c", WITHOUT_PACKAGE, os.path.abspath(root)]
+    done = subprocess.run(command, cwd=tmp_path, env=own, capture_output=True, text=True, timeout=300)
+    assert "found [Row(doc_id=1, item_id=7" in done.stdout, done.stderr[-2000:]
