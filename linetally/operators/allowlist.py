@@ -81,11 +81,12 @@ def keep_allowed(
 ) -> DataFrame:
     """Rows of ``lines`` whose line equals an allowed key (a left semi join).
 
-    A repeated line passes every time.  Works on a stream too (stream-static join).  If the
-    keys are too many to broadcast, most rejected lines drop out before the shuffle.
+    A repeated line passes every time.  Works on a stream too (stream-static join); if the
+    keys are too many to broadcast, most rejected lines drop out there before the shuffle.
     """
     small = fits_broadcast(keys, ["dim_key"], broadcast_limit)
-    possible = lines if small else possibly_allowed(lines, keys, line)
+    # Spark filters a table ahead of a large join by itself, but not a stream.
+    possible = possibly_allowed(lines, keys, line) if lines.isStreaming and not small else lines
     dealt, keys_dealt, same = matching_keys(possible, keys, line, small)
     return dealt.join(keys_dealt, same, "left_semi").select(lines.columns)
 
