@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from linetally.operators.joins import broadcast_if_small
 from linetally.session import list_names, read_text, write_text
 
-PARTS = 256
+# A table of many millions of rows needs more.
+PARTS = 64
 
 
 class PartedTable:
