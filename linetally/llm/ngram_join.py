@@ -1,16 +1,16 @@
 """Exact Jaccard join of documents as sets of word shingles.
 
-Sets that are alike share one of their rarest members, so each set enters an inverted
-index under a short prefix of its members, rarest first.  Index lists are laid out in
-blocks by set size; a probe meets only blocks of sizes that allow enough overlap, and
-pairs that then share too few members of their prefixes are dropped.  A set very close to an earlier one takes over that one's answers: it is
-compared with the leader of its lists first, and afterwards only sets that are not yet
-in one class are compared at all, which keeps large groups of near copies linear.
+A set's members, in hash order, are cut at fixed positions into more blocks than two
+similar sets can differ in, so similar sets agree on a whole block.  Index lists are kept by
+block position and size class, and sets that meet in no list are never compared.
+Sets that lists connect are compared together, each sent there once: the overlaps of a
+set with all others follow from those of a very similar set already answered, by the lists
+of the few members in which the two differ, and sets that have joined the largest class
+need no answers of their own.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,20 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import components
-from linetally.llm.shared_codes import is_shared, runs, shared_bitmap
+from linetally.llm.shared_codes import is_shared, shared_bitmap
 from linetally.llm.words import mixed, shingle_codes, text_slices, words_of
 from linetally.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
-# Shingles told apart by how many texts hold them; all others rank as equally rare.
-MAX_COMMON = 500_000
-# Shingles that a task combines before it sends any.  One that is in more than a
-# MAX_COMMON-th of all sets' members repeats REPEATS times within some such run.
-RUN_SHINGLES = 4_000_000
-REPEATS = 8
-# Members under which a set looks for an earlier, very similar set.
-LEADER_KEYS = 3
+# Members of the sets that one task compares; larger groups are dealt out in halves of this.
+TASK_MEMBERS = 2_000_000
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
@@ -54,137 +48,169 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, li
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """A row for each text with its set's ``n_shingles`` and ``node``, and, without a
-    ``text_key``, a row for each shingle (``node``) that a run repeats (``n_shingles``)."""
+    """Each text's ``doc_id`` and ``text_key`` with its set's ``n_shingles`` and ``node``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "node", "text_key"]
-        told: deque[pa.RecordBatch] = deque()
-
-        def members() -> Iterator[np.ndarray]:
-            for batch in batches:
-                for piece, sets, nodes in _sets(batch, size):
-                    sizes = pa.array([len(s) for s in sets], pa.int64())
-                    node = pa.array(nodes, pa.int64(), mask=nodes == 0)
-                    told.append(pa.RecordBatch.from_arrays([piece["doc_id"], sizes, node, piece["text_key"]], names))
-                    yield np.concatenate(sets)
-
-        for codes in runs(members(), RUN_SHINGLES):
-            while told:
-                yield told.popleft()
-            codes, counts = np.unique(codes, return_counts=True)
-            often = counts >= REPEATS
-            none = pa.nulls(int(often.sum()), pa.int64())
-            codes, counts = codes[often].astype(np.int64), counts[often]
-            yield pa.RecordBatch.from_arrays([none, pa.array(counts, pa.int64()), pa.array(codes), none], names)
+        for batch in batches:
+            for piece, sets, nodes in _sets(batch, size):
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                node = pa.array(nodes, pa.int64(), mask=nodes == 0)
+                names = ["doc_id", "n_shingles", "node", "text_key"]
+                yield pa.RecordBatch.from_arrays([piece["doc_id"], sizes, node, piece["text_key"]], names)
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, text_key long")
 
 
-def _prefixes(
-    batch: pa.RecordBatch, size: int, percent: int, common: tuple[np.ndarray, np.ndarray]
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each slice: prefix members, rarest first, with their set's node, size and position."""
-    codes, counts = common
-    for _, sets, nodes in _sets(batch, size):
-        chosen = np.unique(nodes, return_index=True)[1]
-        chosen = chosen[nodes[chosen] != 0]
-        prefixes = []
-        for members in (sets[i] for i in chosen):
-            often = np.zeros(len(members), np.int64)
-            if len(codes):
-                at = np.minimum(np.searchsorted(codes, members), len(codes) - 1)
-                often = np.where(codes[at] == members, counts[at], 0)
-            length = len(members) - (percent * len(members) + 99) // 100 + 1
-            prefixes.append(members[np.argsort(often, kind="stable")[:length]] if often.any() else members[:length])
-        if prefixes:
-            lengths = [len(x) for x in prefixes]
-            sizes = [len(sets[i]) for i in chosen]
-            position = np.concatenate([np.arange(x) for x in lengths])
-            yield np.concatenate(prefixes), np.repeat(nodes[chosen], lengths), np.repeat(sizes, lengths), position
-
-
-def _index(docs: DataFrame, size: int, percent: int, common: Broadcast, shared: Broadcast) -> DataFrame:
-    """One row per prefix member in a shared list: ``code``, ``node``, ``n`` (set size), ``pos``."""
+def size_classes(largest: int, percent: int) -> np.ndarray:
+    """First size of each class; similar sets are in the same class or in neighbouring ones."""
+    edges = [1]
+    while edges[-1] <= largest:
+        edges.append(100 * edges[-1] // percent + 1)
+    return np.array([*edges, 100 * edges[-1] // percent + 1])
+
+
+def block_codes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the blocks of each set, and the set that each belongs to.
+
+    Any two different sets that are similar have a hash in common.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    if not sizes.any():
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    spread, edges = mixed(members), size_classes(int(sizes.max()), percent)
+    found, owners, sparse = [], [], np.zeros(len(sets), bool)
+    for step in (0, 1):  # sets of the own class or the one below, then of the one above
+        level = np.searchsorted(edges, sizes, "right") - 1 + step
+        differ = 2 * (edges[level + 1] - 1) * (100 - percent) // (100 + percent)
+        blocks = differ + 1 + differ // 4
+        position = (members >> np.uint64(32)) * blocks[owner].astype(np.uint64) >> np.uint64(32)
+        first = np.flatnonzero(np.r_[True, (position[1:] != position[:-1]) | (owner[1:] != owner[:-1])])
+        place = position[first] * np.uint64(0x9E3779B97F4A7C15) + level[owner[first]].astype(np.uint64)
+        found.append(mixed(np.add.reduceat(spread, first, dtype=np.uint64) + mixed(place)))
+        owners.append(owner[first])
+        # Sets that agree on nothing but empty blocks both have this many of them.
+        sparse |= blocks - np.bincount(owner[first], minlength=len(sets)) >= blocks - differ
+    # Those are found by their first members instead, of which similar sets share one.
+    length = np.where(sparse, sizes - (percent * sizes + 99) // 100 + 1, 0)
+    early = np.arange(len(members)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < length[owner]
+    return np.concatenate([*found, members[early]]), np.concatenate([*owners, owner[early]])
+
+
+def _index(docs: DataFrame, size: int, percent: int, shared: Broadcast) -> DataFrame:
+    """One row per set in a list that may have others: ``code`` of the list, and ``node``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for codes, nodes, sizes, position in _prefixes(batch, size, percent, common.value):
+            for _, sets, nodes in _sets(batch, size):
+                chosen = np.unique(nodes, return_index=True)[1]
+                codes, owner = block_codes([sets[i] for i in chosen], percent)
                 keep = is_shared(shared.value, codes)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(codes[keep].astype(np.int64)), pa.array(nodes[keep]),
-                        pa.array(sizes[keep], pa.int32()), pa.array(position[keep], pa.int32()),
-                    ],
-                    ["code", "node", "n", "pos"],
-                )
+                found = [pa.array(codes[keep].astype(np.int64)), pa.array(nodes[chosen][owner[keep]])]
+                yield pa.RecordBatch.from_arrays(found, ["code", "node"])
 
-    return docs.mapInArrow(run, "code long, node long, n int, pos int").distinct()
+    return docs.mapInArrow(run, "code long, node long").distinct()
 
 
-def _confirmed(docs: DataFrame, described: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of sets that are similar, judged on their whole texts."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    keys = keys.select("text_key").checkpoint()
-    texts = docs.select("text_key", "text").join(broadcast_if_small(keys, ["text_key"]), "text_key", "left_semi")
+def _connected(index: DataFrame) -> DataFrame:
+    """Groups of sets that lists connect: ``node``, ``component``."""
+    leaders = index.groupBy("code").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b < high")
+    met = index.join(leaders, "code").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    return components(met.checkpoint())
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, sets, nodes in _sets(batch, size):
-                done = {int(node): s.tobytes() for node, s in zip(nodes, sets, strict=True)}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(done), pa.int64()), pa.array(list(done.values()), pa.binary())], ["node", "members"]
-                )
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt(described: DataFrame, groups: DataFrame) -> DataFrame:
+    """Which task compares which sets: ``text_key`` of one text for each, ``part`` and ``cell``.
+
+    Small groups share a task.  A large one is cut into pieces, and each two pieces meet in a task.
+    """
+    sets = described.join(groups, "node").groupBy("component", "node")
+    sets = sets.agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n")).checkpoint()
+    sizes = sets.groupBy("component").agg(F.sum("n").alias("members"))
+    parts = (sets.agg(F.sum("n")).first()[0] or 0) // TASK_MEMBERS + 1
+    large = sizes.where(F.col("members") > TASK_MEMBERS)
+    large = large.select("component", F.ceil(F.col("members") * 2 / TASK_MEMBERS).cast("int").alias("pieces")).checkpoint()
+    sets = sets.join(broadcast_if_small(large, ["component"]), "component", "left")
+    piece = F.pmod(F.xxhash64("node"), "pieces").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: other != piece)
+    cells = F.transform(others, lambda other: F.xxhash64("component", F.least(piece, other), F.greatest(piece, other)))
+    cell = F.explode(F.coalesce(cells, F.array(F.xxhash64("component")))).alias("cell")
+    part = F.when(F.col("pieces").isNull(), F.pmod("cell", F.lit(parts))).otherwise(F.col("cell"))
+    return sets.select("text_key", "pieces", cell).select("text_key", "cell", part.alias("part"))
+
+
+def classes(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A label for each set, equal for those that links between similar sets connect."""
+    count, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
+    members, owner = np.concatenate(sets), np.repeat(np.arange(count), sizes)
+    order = np.argsort(members, kind="stable")
+    new = np.r_[True, np.diff(members[order]) != 0]
+    begin, holders = np.flatnonzero(new), owner[order]
+    length = np.diff(np.r_[begin, len(members)])
+    lists = np.empty(len(members), np.int64)
+    lists[order] = np.cumsum(new) - 1
+    met = np.bincount(owner, length[lists] - 1, count)
+    use = length[lists] > 1
+    lists, first = lists[use], np.r_[0, np.cumsum(np.bincount(owner[use], minlength=count))]
+
+    def overlaps(chosen: np.ndarray) -> np.ndarray:
+        """How many of the chosen lists each set is in."""
+        sizes = length[chosen]
+        at = np.repeat(begin[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(holders[at], minlength=count)
+
+    label, order = np.arange(count), np.argsort(-met, kind="stable")
+    known, answers, in_known, in_own = lists[:0], np.zeros(count, np.int64), np.zeros(len(begin), bool), np.zeros(len(begin), bool)
+    for at in order:
+        # Two sets of different classes are not both in the first one's: the other's answers show the link.
+        if at != order[0] and label[at] == label[order[0]]:
+            continue
+        own = lists[first[at] : first[at + 1]]
+        in_own[own] = True
+        more, fewer = own[~in_known[own]], known[~in_own[known]]
+        in_own[own] = False
+        if length[more].sum() + length[fewer].sum() < length[own].sum():
+            both = answers + overlaps(more) - overlaps(fewer)
+        else:
+            both = overlaps(own)
+            in_known[known] = False
+            in_known[own] = True
+            known, answers = own, both
+        similar = 100 * both >= percent * (sizes + sizes[at] - both)
+        similar[at] = True
+        joined = np.zeros(count, bool)
+        joined[label[similar]] = True
+        label[joined[label]] = label[at]
+    return label
+
+
+def _links(docs: DataFrame, dealt: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar sets: one for each set and task at most."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    packed = texts.mapInArrow(pack, "node long, members binary").dropDuplicates(["node"])
-    first = packed.select(F.col("node").alias("a"), F.col("members").alias("x"))
-    second = packed.select(F.col("node").alias("b"), F.col("members").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(judge, "a long, b long")
-
-
-def _led(index: DataFrame) -> DataFrame:
-    """Pair each set with the first set of the lists under its rarest members."""
-    rare = index.where(F.col("pos") < LEADER_KEYS)
-    leaders = rare.groupBy("code").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b < high")
-    return rare.join(leaders, "code").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-
-
-def _across(index: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a list and may overlap enough, but are in different classes."""
-    index = index.join(labels, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    mixed_lists = index.groupBy("code").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    index = index.join(mixed_lists.where("low < high").select("code"), "code")
-    # Two similar sets lie in the same block of sizes or in neighbouring ones.
-    block = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)) - F.lit(1e-9)).cast("int")
-    left = index.select(
-        "code", F.col("class").alias("class_a"), F.col("node").alias("a"), F.col("n").alias("n_a"),
-        F.explode(F.array(block, block + 1, block + 2)).alias("block"),
-    )
-    right = index.select(
-        "code", F.col("class").alias("class_b"), F.col("node").alias("b"), F.col("n").alias("n_b"),
-        block.alias("block"),
-    )
-    # Members that both sets hold are met in this count, or lie behind one of the prefixes.
-    behind = F.greatest(*(F.floor((F.col(n) * percent + 99) / 100) - 1 for n in ("n_a", "n_b")))
-    return (
-        left.join(right, ["code", "block"])
-        .where("class_a <> class_b and (n_a < n_b or n_a = n_b and a < b)")
-        .where(F.col("n_a") * 100 >= F.col("n_b") * percent)
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.count("*").alias("met"))
-        .where((F.col("met") + behind) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
-        .select("a", "b")
-    )
+            for piece, sets, nodes in _sets(batch, size):
+                members = pa.array([s.tobytes() for s in sets], pa.binary())
+                columns = [piece["part"], piece["cell"], pa.array(nodes), members]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "cell", "node", "members"])
+
+    def judge(table: pa.Table) -> pa.Table:
+        cells, nodes = table["cell"].to_numpy(), table["node"].to_numpy()
+        order = np.lexsort((nodes, cells))
+        # Repeated rows bring a set more than once.
+        order = order[np.r_[True, (np.diff(cells[order]) != 0) | (np.diff(nodes[order]) != 0)]]
+        members, cells, nodes = table["members"].combine_chunks(), cells[order], nodes[order]
+        edges = np.r_[0, np.flatnonzero(np.diff(cells)) + 1, len(cells)]
+        heads = np.empty_like(nodes)
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            sets = [np.frombuffer(members[int(i)].as_buffer(), np.uint64) for i in order[a:b]]
+            heads[a:b] = nodes[a:b][classes(sets, percent)]
+        linked = heads != nodes
+        return pa.table({"a": nodes[linked], "b": heads[linked]})
+
+    texts = docs.select("text_key", "text").join(broadcast_if_small(dealt, ["text_key", "cell", "part"]), "text_key")
+    packed = texts.select("part", "cell", "text").mapInArrow(pack, "part long, cell long, node long, members binary")
+    return packed.groupBy("part").applyInArrow(judge, "a long, b long")
 
 
 def link_similar(
@@ -202,25 +228,18 @@ def link_similar(
     blank texts have no shingles and stay alone; repeated rows share a class; null ids
     are kept but never name a class that has another id.  Other columns are ignored.
     """
-    docs = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
-        F.xxhash64(text_column).alias("text_key"),
-    )
-    told = _describe(docs, size).checkpoint()
-    described = told.where("text_key is not null")
-    often = told.where("text_key is null").groupBy("node").agg(F.sum("n_shingles").alias("n"))
-    often = often.orderBy(F.desc("n"), "node").limit(MAX_COMMON).toPandas()
-    often = often.sort_values("node", key=lambda x: x.astype("uint64"))
-    codes, counts = often["node"].to_numpy(np.int64).astype(np.uint64), often["n"].to_numpy(np.int64)
-    common = docs.sparkSession.sparkContext.broadcast((codes, counts))
-    members = described.agg(F.sum("n_shingles")).first()[0] or 0
-    expected = members * (100 - percent) // 100
-    shared = shared_bitmap(docs, lambda batch: (x[0] for x in _prefixes(batch, size, percent, common.value)), expected)
-    index = _index(docs, size, percent, common, shared).checkpoint()
-    close = _confirmed(docs, described, _led(index).checkpoint(), size, percent).checkpoint()
-    stars = components(close).checkpoint()
-    others = _across(index, stars, percent).checkpoint()
-    labels = components(stars.union(_confirmed(docs, described, others, size, percent)).toDF("a", "b"))
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    # Names one row, so that each set is later read from one text only.
+    docs = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    described = _describe(docs, size).checkpoint()
+    expected = (described.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 35
+
+    def all_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (block_codes(sets, percent)[0] for _, sets, _ in _sets(batch, size))
+
+    index = _index(docs, size, percent, shared_bitmap(docs, all_codes, expected)).checkpoint()
+    dealt = _dealt(described, _connected(index)).checkpoint()
+    labels = components(_links(docs, dealt, size, percent).checkpoint())
     classed = described.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = classed.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("head"))
     return classed.join(heads, "component", "left").select(

@@ -2,7 +2,9 @@
 
 import random
 
-from linetally.llm.ngram_join import link_similar
+import numpy as np
+
+from linetally.llm.ngram_join import block_codes, classes, link_similar
 
 
 def _expected(rows, size=4, percent=85):
@@ -56,3 +58,58 @@ def test_empty_table_and_null_ids(spark):
             "Row(doc_id=None, n_shingles=0, component_id=None)",
         ]
     )
+
+
+def _group(rng, copies, words, changes, vocabulary):
+    base = rng.choices(vocabulary, k=words)
+    for _ in range(copies):
+        copy = list(base)
+        for _ in range(rng.randint(*changes)):
+            copy[rng.randrange(words)] = rng.choice(vocabulary)
+        yield " ".join(copy)
+
+
+def test_copies_around_the_threshold_in_pieces(spark, monkeypatch):
+    """Hundreds of copies of one text, most of them less similar to each other than to it."""
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    rows = list(enumerate(_group(rng, 250, 120, (0, 5), vocabulary)))
+    expected = _expected(rows)
+    assert 1 < len({x[2] for x in expected}) < len(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {tuple(r) for r in link_similar(docs).collect()} == expected
+    monkeypatch.setattr("linetally.llm.ngram_join.TASK_MEMBERS", 10_000)
+    assert {tuple(r) for r in link_similar(docs).collect()} == expected
+
+
+def test_similar_sets_agree_on_a_block():
+    rng = np.random.default_rng(5)
+    for percent in (80, 85, 50):
+        for size in [*range(2, 40), 100, 333]:
+            for _ in range(20):
+                pool = rng.integers(0, 2**64, 2 * size, dtype=np.uint64)
+                # As many members of their own as two similar sets can have.
+                differ = (100 - percent) * size // 100
+                own = int(rng.integers(0, differ + 1))
+                first = np.sort(pool[:size])
+                second = np.sort(np.r_[pool[: size - differ], pool[size : size + own]])
+                both = size - differ
+                if 100 * both < percent * (size + own):
+                    continue
+                codes, owner = block_codes([first, second], percent)
+                assert len(first) == len(second) == both or np.intersect1d(codes[owner == 0], codes[owner == 1]).size
+
+
+def test_classes_match_all_pairs():
+    rng = np.random.default_rng(6)
+    for _ in range(30):
+        bases = rng.integers(0, 2**64, (3, 60), dtype=np.uint64)
+        sets = []
+        for _ in range(40):
+            base = bases[rng.integers(0, 3)]
+            left = base[rng.random(60) > rng.random() * 0.25]
+            sets.append(np.unique(np.r_[left, rng.integers(0, 2**64, rng.integers(0, 4), dtype=np.uint64)]))
+        texts = [(i, " ".join(map(str, s))) for i, s in enumerate(sets)]
+        expected = {key: head for key, _, head in _expected(texts, size=1)}
+        found = classes(sets, 85)
+        assert len({(found[i], expected[i]) for i in expected}) == len(set(found)) == len(set(expected.values()))
