@@ -3,7 +3,9 @@
 A set's members, in hash order, are cut at fixed positions into more blocks than two
 similar sets can differ in, so similar sets agree on a whole block.  Index lists are kept by
 block position and size class, and sets that meet in no list are never compared.
-Sets that lists connect are compared together, each sent there once: the overlaps of a
+Of those that lists connect, small bitmaps tell most dissimilar ones apart: each member flips
+one bit, so two sets differ in at least as many members as their bitmaps do in bits.
+What is left is compared by members, each set sent there once: the overlaps of a
 set with all others follow from those of a very similar set already answered, by the lists
 of the few members in which the two differ, and sets that have joined the largest class
 need no answers of their own.
@@ -11,12 +13,12 @@ need no answers of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import components
@@ -26,8 +28,8 @@ from linetally.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
-# Members of the sets that one task compares; larger groups are dealt out in halves of this.
-TASK_MEMBERS = 2_000_000
+# 64-bit numbers, members or parts of bitmaps, that one task compares; larger groups go in halves of this.
+TASK_NUMBERS = 2_000_000
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
@@ -47,18 +49,26 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, li
         yield piece, sets, nodes.astype(np.int64)
 
 
+def bitmap(members: np.ndarray) -> bytes:
+    """One bit or more for each member, each flipping the one that its last bits name."""
+    width = 1 << max(6, len(members).bit_length())
+    flips = np.bincount((members & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((flips & 1).astype(bool)).tobytes()
+
+
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """Each text's ``doc_id`` and ``text_key`` with its set's ``n_shingles`` and ``node``."""
+    """Each text's ``doc_id`` and ``text_key`` with its set's ``n_shingles``, ``node`` and ``bitmap``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, sets, nodes in _sets(batch, size):
                 sizes = pa.array([len(s) for s in sets], pa.int64())
                 node = pa.array(nodes, pa.int64(), mask=nodes == 0)
-                names = ["doc_id", "n_shingles", "node", "text_key"]
-                yield pa.RecordBatch.from_arrays([piece["doc_id"], sizes, node, piece["text_key"]], names)
+                columns = [piece["doc_id"], sizes, node, piece["text_key"], pa.array(map(bitmap, sets), pa.binary())]
+                names = ["doc_id", "n_shingles", "node", "text_key", "bitmap"]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, text_key long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, text_key long, bitmap binary")
 
 
 def size_classes(largest: int, percent: int) -> np.ndarray:
@@ -119,24 +129,69 @@ def _connected(index: DataFrame) -> DataFrame:
     return components(met.checkpoint())
 
 
-def _dealt(described: DataFrame, groups: DataFrame) -> DataFrame:
-    """Which task compares which sets: ``text_key`` of one text for each, ``part`` and ``cell``.
+def _dealt(sets: DataFrame, numbers: Column) -> DataFrame:
+    """Deal ``sets`` out to tasks (``part``) so that any two of a ``component`` meet in a ``cell``.
 
-    Small groups share a task.  A large one is cut into pieces, and each two pieces meet in a task.
+    Small components share a task.  A large one, by the ``numbers`` to send for each set,
+    is cut into pieces, and each two pieces meet in a task.
     """
-    sets = described.join(groups, "node").groupBy("component", "node")
-    sets = sets.agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n")).checkpoint()
-    sizes = sets.groupBy("component").agg(F.sum("n").alias("members"))
-    parts = (sets.agg(F.sum("n")).first()[0] or 0) // TASK_MEMBERS + 1
-    large = sizes.where(F.col("members") > TASK_MEMBERS)
-    large = large.select("component", F.ceil(F.col("members") * 2 / TASK_MEMBERS).cast("int").alias("pieces")).checkpoint()
+    sizes = sets.groupBy("component").agg(F.sum(numbers).alias("numbers")).checkpoint()
+    parts = (sizes.agg(F.sum("numbers")).first()[0] or 0) // TASK_NUMBERS + 1
+    pieces = F.ceil(F.col("numbers") * 2 / TASK_NUMBERS).cast("int").alias("pieces")
+    large = sizes.where(F.col("numbers") > TASK_NUMBERS).select("component", pieces)
     sets = sets.join(broadcast_if_small(large, ["component"]), "component", "left")
     piece = F.pmod(F.xxhash64("node"), "pieces").cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: other != piece)
     cells = F.transform(others, lambda other: F.xxhash64("component", F.least(piece, other), F.greatest(piece, other)))
-    cell = F.explode(F.coalesce(cells, F.array(F.xxhash64("component")))).alias("cell")
+    sets = sets.withColumn("cell", F.explode(F.coalesce(cells, F.array(F.xxhash64("component")))))
     part = F.when(F.col("pieces").isNull(), F.pmod("cell", F.lit(parts))).otherwise(F.col("cell"))
-    return sets.select("text_key", "pieces", cell).select("text_key", "cell", part.alias("part"))
+    return sets.withColumn("part", part).drop("component", "pieces")
+
+
+def _linked(dealt: DataFrame, column: str, decide: Callable[[list[np.ndarray], np.ndarray, pa.Table], np.ndarray]) -> DataFrame:
+    """Links ``a``, ``b`` between sets with the same label, one for each set and cell at most.
+
+    ``decide`` labels the sets of a cell by their ``column``, rows and task's table.
+    """
+
+    def judge(table: pa.Table) -> pa.Table:
+        cells, nodes = table["cell"].to_numpy(), table["node"].to_numpy()
+        order = np.lexsort((nodes, cells))
+        # Repeated rows bring a set more than once.
+        order = order[np.r_[True, (np.diff(cells[order]) != 0) | (np.diff(nodes[order]) != 0)]]
+        data, cells, nodes = table[column].combine_chunks(), cells[order], nodes[order]
+        edges = np.r_[0, np.flatnonzero(np.diff(cells)) + 1, len(cells)]
+        heads = np.empty_like(nodes)
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            sets = [np.frombuffer(data[int(i)].as_buffer(), np.uint64) for i in order[a:b]]
+            heads[a:b] = nodes[a:b][decide(sets, order[a:b], table)]
+        linked = heads != nodes
+        return pa.table({"a": nodes[linked], "b": heads[linked]})
+
+    return dealt.groupBy("part").applyInArrow(judge, "a long, b long")
+
+
+def likely_classes(bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """A label for each set, equal at least for those that links between similar sets connect."""
+    label, widths = np.arange(len(sizes)), np.array([len(x) for x in bitmaps])
+    for width in np.unique(widths):
+        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        rows = np.stack([bitmaps[i] for i in own])
+        if len(wider):  # folded, since fewer last bits name the bits of a smaller bitmap
+            halves = np.stack([bitmaps[i] for i in wider]).reshape(-1, 2, width)
+            rows = np.concatenate((rows, halves[:, 0] ^ halves[:, 1]))
+        at = np.r_[own, wider]
+        order = np.argsort(sizes[at], kind="stable")
+        rows, at, ends = rows[order], at[order], np.searchsorted(sizes[at[order]], 100 * sizes[at[order]] // percent, "right")
+        for i in range(len(own)):
+            others = np.flatnonzero(label[at[i + 1 : ends[i]]] != label[at[i]]) + i + 1
+            differ = np.bitwise_count(rows[others] ^ rows[i]).sum(axis=1, dtype=np.int64)
+            close = at[others[differ * (100 + percent) <= (sizes[at[others]] + sizes[at[i]]) * (100 - percent)]]
+            if len(close):
+                joined = np.zeros(len(label), bool)
+                joined[label[close]] = True
+                label[joined[label]] = label[at[i]]
+    return label
 
 
 def classes(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -184,8 +239,8 @@ def classes(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def _links(docs: DataFrame, dealt: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar sets: one for each set and task at most."""
+def _members(docs: DataFrame, dealt: DataFrame, size: int) -> DataFrame:
+    """The ``members`` of the sets that are dealt out, each from one text."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,23 +249,9 @@ def _links(docs: DataFrame, dealt: DataFrame, size: int, percent: int) -> DataFr
                 columns = [piece["part"], piece["cell"], pa.array(nodes), members]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "cell", "node", "members"])
 
-    def judge(table: pa.Table) -> pa.Table:
-        cells, nodes = table["cell"].to_numpy(), table["node"].to_numpy()
-        order = np.lexsort((nodes, cells))
-        # Repeated rows bring a set more than once.
-        order = order[np.r_[True, (np.diff(cells[order]) != 0) | (np.diff(nodes[order]) != 0)]]
-        members, cells, nodes = table["members"].combine_chunks(), cells[order], nodes[order]
-        edges = np.r_[0, np.flatnonzero(np.diff(cells)) + 1, len(cells)]
-        heads = np.empty_like(nodes)
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            sets = [np.frombuffer(members[int(i)].as_buffer(), np.uint64) for i in order[a:b]]
-            heads[a:b] = nodes[a:b][classes(sets, percent)]
-        linked = heads != nodes
-        return pa.table({"a": nodes[linked], "b": heads[linked]})
-
-    texts = docs.select("text_key", "text").join(broadcast_if_small(dealt, ["text_key", "cell", "part"]), "text_key")
-    packed = texts.select("part", "cell", "text").mapInArrow(pack, "part long, cell long, node long, members binary")
-    return packed.groupBy("part").applyInArrow(judge, "a long, b long")
+    dealt = broadcast_if_small(dealt.select("text_key", "cell", "part"), ["text_key", "cell", "part"])
+    texts = docs.select("text_key", "text").join(dealt, "text_key").select("part", "cell", "text")
+    return texts.mapInArrow(pack, "part long, cell long, node long, members binary")
 
 
 def link_similar(
@@ -227,7 +268,10 @@ def link_similar(
     ``n_shingles``, ``component_id`` (smallest id that links reach).  Null, empty and
     blank texts have no shingles and stay alone; repeated rows share a class; null ids
     are kept but never name a class that has another id.  Other columns are ignored.
+    ``percent`` is 50 or more, so that bitmaps of similar sets are at most one size apart.
     """
+    if percent < 50:
+        raise ValueError(f"percent must be 50 or more, not {percent}")
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     # Names one row, so that each set is later read from one text only.
     docs = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
@@ -238,8 +282,20 @@ def link_similar(
         return (block_codes(sets, percent)[0] for _, sets, _ in _sets(batch, size))
 
     index = _index(docs, size, percent, shared_bitmap(docs, all_codes, expected)).checkpoint()
-    dealt = _dealt(described, _connected(index)).checkpoint()
-    labels = components(_links(docs, dealt, size, percent).checkpoint())
+    sets = described.join(_connected(index), "node").groupBy("component", "node")
+    sets = sets.agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n"), F.max("bitmap").alias("bitmap"))
+    sets = sets.checkpoint()
+
+    def by_bitmap(bitmaps: list[np.ndarray], rows: np.ndarray, table: pa.Table) -> np.ndarray:
+        return likely_classes(bitmaps, table["n"].to_numpy()[rows], percent)
+
+    def by_members(members: list[np.ndarray], rows: np.ndarray, table: pa.Table) -> np.ndarray:
+        return classes(members, percent)
+
+    dealt = _dealt(sets.drop("text_key"), F.ceil(F.length("bitmap") / 8))
+    likely = components(_linked(dealt, "bitmap", by_bitmap).checkpoint())
+    dealt = _dealt(sets.select("node", "text_key", "n").join(likely, "node"), F.col("n")).checkpoint()
+    labels = components(_linked(_members(docs, dealt, size), "members", by_members).checkpoint())
     classed = described.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = classed.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("head"))
     return classed.join(heads, "component", "left").select(

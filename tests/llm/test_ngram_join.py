@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from linetally.llm.ngram_join import block_codes, classes, link_similar
+from linetally.llm.ngram_join import bitmap, block_codes, classes, likely_classes, link_similar
 
 
 def _expected(rows, size=4, percent=85):
@@ -78,7 +78,7 @@ def test_copies_around_the_threshold_in_pieces(spark, monkeypatch):
     assert 1 < len({x[2] for x in expected}) < len(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     assert {tuple(r) for r in link_similar(docs).collect()} == expected
-    monkeypatch.setattr("linetally.llm.ngram_join.TASK_MEMBERS", 10_000)
+    monkeypatch.setattr("linetally.llm.ngram_join.TASK_NUMBERS", 6_000)
     assert {tuple(r) for r in link_similar(docs).collect()} == expected
 
 
@@ -113,3 +113,5 @@ def test_classes_match_all_pairs():
         expected = {key: head for key, _, head in _expected(texts, size=1)}
         found = classes(sets, 85)
         assert len({(found[i], expected[i]) for i in expected}) == len(set(found)) == len(set(expected.values()))
+        likely = likely_classes([np.frombuffer(bitmap(s), np.uint64) for s in sets], np.array([len(s) for s in sets]), 85)
+        assert len(set(zip(found, likely, strict=True))) == len(set(found))
