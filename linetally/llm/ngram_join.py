@@ -13,23 +13,22 @@ need no answers of their own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.llm.components import components
+from linetally.llm.set_classes import bitmap, deal_out, likely_groups, similar_groups
 from linetally.llm.shared_codes import is_shared, shared_bitmap
 from linetally.llm.words import mixed, shingle_codes, text_slices, words_of
 from linetally.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
-# 64-bit numbers, members or parts of bitmaps, that one task compares; larger groups go in halves of this.
-TASK_NUMBERS = 2_000_000
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
@@ -49,13 +48,6 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, li
         yield piece, sets, nodes.astype(np.int64)
 
 
-def bitmap(members: np.ndarray) -> bytes:
-    """One bit or more for each member, each flipping the one that its last bits name."""
-    width = 1 << max(6, len(members).bit_length())
-    flips = np.bincount((members & np.uint64(width - 1)).astype(np.int64), minlength=width)
-    return np.packbits((flips & 1).astype(bool)).tobytes()
-
-
 def _describe(docs: DataFrame, size: int) -> DataFrame:
     """Each text's ``doc_id`` and ``text_key`` with its set's ``n_shingles``, ``node`` and ``bitmap``."""
 
@@ -129,116 +121,6 @@ def _connected(index: DataFrame) -> DataFrame:
     return components(met.checkpoint())
 
 
-def _dealt(sets: DataFrame, numbers: Column) -> DataFrame:
-    """Deal ``sets`` out to tasks (``part``) so that any two of a ``component`` meet in a ``cell``.
-
-    Small components share a task.  A large one, by the ``numbers`` to send for each set,
-    is cut into pieces, and each two pieces meet in a task.
-    """
-    sizes = sets.groupBy("component").agg(F.sum(numbers).alias("numbers")).checkpoint()
-    parts = (sizes.agg(F.sum("numbers")).first()[0] or 0) // TASK_NUMBERS + 1
-    pieces = F.ceil(F.col("numbers") * 2 / TASK_NUMBERS).cast("int").alias("pieces")
-    large = sizes.where(F.col("numbers") > TASK_NUMBERS).select("component", pieces)
-    sets = sets.join(broadcast_if_small(large, ["component"]), "component", "left")
-    piece = F.pmod(F.xxhash64("node"), "pieces").cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: other != piece)
-    cells = F.transform(others, lambda other: F.xxhash64("component", F.least(piece, other), F.greatest(piece, other)))
-    sets = sets.withColumn("cell", F.explode(F.coalesce(cells, F.array(F.xxhash64("component")))))
-    part = F.when(F.col("pieces").isNull(), F.pmod("cell", F.lit(parts))).otherwise(F.col("cell"))
-    return sets.withColumn("part", part).drop("component", "pieces")
-
-
-def _linked(dealt: DataFrame, column: str, decide: Callable[[list[np.ndarray], np.ndarray, pa.Table], np.ndarray]) -> DataFrame:
-    """Links ``a``, ``b`` between sets with the same label, one for each set and cell at most.
-
-    ``decide`` labels the sets of a cell by their ``column``, rows and task's table.
-    """
-
-    def judge(table: pa.Table) -> pa.Table:
-        cells, nodes = table["cell"].to_numpy(), table["node"].to_numpy()
-        order = np.lexsort((nodes, cells))
-        # Repeated rows bring a set more than once.
-        order = order[np.r_[True, (np.diff(cells[order]) != 0) | (np.diff(nodes[order]) != 0)]]
-        data, cells, nodes = table[column].combine_chunks(), cells[order], nodes[order]
-        edges = np.r_[0, np.flatnonzero(np.diff(cells)) + 1, len(cells)]
-        heads = np.empty_like(nodes)
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            sets = [np.frombuffer(data[int(i)].as_buffer(), np.uint64) for i in order[a:b]]
-            heads[a:b] = nodes[a:b][decide(sets, order[a:b], table)]
-        linked = heads != nodes
-        return pa.table({"a": nodes[linked], "b": heads[linked]})
-
-    return dealt.groupBy("part").applyInArrow(judge, "a long, b long")
-
-
-def likely_classes(bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """A label for each set, equal at least for those that links between similar sets connect."""
-    label, widths = np.arange(len(sizes)), np.array([len(x) for x in bitmaps])
-    for width in np.unique(widths):
-        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
-        rows = np.stack([bitmaps[i] for i in own])
-        if len(wider):  # folded, since fewer last bits name the bits of a smaller bitmap
-            halves = np.stack([bitmaps[i] for i in wider]).reshape(-1, 2, width)
-            rows = np.concatenate((rows, halves[:, 0] ^ halves[:, 1]))
-        at = np.r_[own, wider]
-        order = np.argsort(sizes[at], kind="stable")
-        rows, at, ends = rows[order], at[order], np.searchsorted(sizes[at[order]], 100 * sizes[at[order]] // percent, "right")
-        for i in range(len(own)):
-            others = np.flatnonzero(label[at[i + 1 : ends[i]]] != label[at[i]]) + i + 1
-            differ = np.bitwise_count(rows[others] ^ rows[i]).sum(axis=1, dtype=np.int64)
-            close = at[others[differ * (100 + percent) <= (sizes[at[others]] + sizes[at[i]]) * (100 - percent)]]
-            if len(close):
-                joined = np.zeros(len(label), bool)
-                joined[label[close]] = True
-                label[joined[label]] = label[at[i]]
-    return label
-
-
-def classes(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """A label for each set, equal for those that links between similar sets connect."""
-    count, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
-    members, owner = np.concatenate(sets), np.repeat(np.arange(count), sizes)
-    order = np.argsort(members, kind="stable")
-    new = np.r_[True, np.diff(members[order]) != 0]
-    begin, holders = np.flatnonzero(new), owner[order]
-    length = np.diff(np.r_[begin, len(members)])
-    lists = np.empty(len(members), np.int64)
-    lists[order] = np.cumsum(new) - 1
-    met = np.bincount(owner, length[lists] - 1, count)
-    use = length[lists] > 1
-    lists, first = lists[use], np.r_[0, np.cumsum(np.bincount(owner[use], minlength=count))]
-
-    def overlaps(chosen: np.ndarray) -> np.ndarray:
-        """How many of the chosen lists each set is in."""
-        sizes = length[chosen]
-        at = np.repeat(begin[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(holders[at], minlength=count)
-
-    label, order = np.arange(count), np.argsort(-met, kind="stable")
-    known, answers, in_known, in_own = lists[:0], np.zeros(count, np.int64), np.zeros(len(begin), bool), np.zeros(len(begin), bool)
-    for at in order:
-        # Two sets of different classes are not both in the first one's: the other's answers show the link.
-        if at != order[0] and label[at] == label[order[0]]:
-            continue
-        own = lists[first[at] : first[at + 1]]
-        in_own[own] = True
-        more, fewer = own[~in_known[own]], known[~in_own[known]]
-        in_own[own] = False
-        if length[more].sum() + length[fewer].sum() < length[own].sum():
-            both = answers + overlaps(more) - overlaps(fewer)
-        else:
-            both = overlaps(own)
-            in_known[known] = False
-            in_known[own] = True
-            known, answers = own, both
-        similar = 100 * both >= percent * (sizes + sizes[at] - both)
-        similar[at] = True
-        joined = np.zeros(count, bool)
-        joined[label[similar]] = True
-        label[joined[label]] = label[at]
-    return label
-
-
 def _members(docs: DataFrame, dealt: DataFrame, size: int) -> DataFrame:
     """The ``members`` of the sets that are dealt out, each from one text."""
 
@@ -285,17 +167,9 @@ def link_similar(
     sets = described.join(_connected(index), "node").groupBy("component", "node")
     sets = sets.agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n"), F.max("bitmap").alias("bitmap"))
     sets = sets.checkpoint()
-
-    def by_bitmap(bitmaps: list[np.ndarray], rows: np.ndarray, table: pa.Table) -> np.ndarray:
-        return likely_classes(bitmaps, table["n"].to_numpy()[rows], percent)
-
-    def by_members(members: list[np.ndarray], rows: np.ndarray, table: pa.Table) -> np.ndarray:
-        return classes(members, percent)
-
-    dealt = _dealt(sets.drop("text_key"), F.ceil(F.length("bitmap") / 8))
-    likely = components(_linked(dealt, "bitmap", by_bitmap).checkpoint())
-    dealt = _dealt(sets.select("node", "text_key", "n").join(likely, "node"), F.col("n")).checkpoint()
-    labels = components(_linked(_members(docs, dealt, size), "members", by_members).checkpoint())
+    likely = likely_groups(sets.drop("text_key"), percent)
+    dealt = deal_out(sets.select("node", "text_key", "n").join(likely, "node"), F.col("n")).checkpoint()
+    labels = similar_groups(_members(docs, dealt, size), percent)
     classed = described.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     heads = classed.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("head"))
     return classed.join(heads, "component", "left").select(

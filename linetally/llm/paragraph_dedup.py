@@ -1,40 +1,52 @@
 """Find paragraphs that repeat, exactly or nearly, across documents.
 
 A paragraph (line) becomes a set of word shingles with a MinHash signature in bands, tuned
-so that hardly any pair above the threshold misses all bands.  In each band bucket,
-paragraphs are compared exactly with the first few.  Confirmed links form clusters; the
-others of a bucket go on the same way, but only with those of other clusters, so every
-pair is compared or already linked, and large groups of copies are never paired out.  Of
-each cluster one paragraph stays.
+so that hardly any pair above the threshold misses all bands.  Paragraphs that collide in a
+band are first compared by small bitmaps, which tell most dissimilar ones apart.  The
+members of the others are then read from the texts again, once for each different
+paragraph, for an exact comparison.  Confirmed links form clusters, of which one paragraph stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.components import components
+from linetally.llm.set_classes import bitmap, deal_out, likely_groups, similar_groups
 from linetally.llm.shared_codes import is_shared, shared_bitmap
 from linetally.llm.words import mixed, shingle_codes, text_slices, words_of
+from linetally.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 MIN_WORDS = 10
 # At 80 % similarity a pair meets in some band with probability 1 - (1 - 0.8**4)**16 = 0.9998.
 BANDS, BAND_ROWS = 16, 4
-# Members of a bucket that all its others are compared with first; each further round takes twice as many.
-PIVOTS = 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _paragraphs(piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Of all paragraphs with enough words: row, number in the text, words, shingles with their starts, band codes."""
+class Paragraphs(NamedTuple):
+    """All paragraphs with enough words: row and number in its text, words, and range of its shingles in ``codes``."""
+
+    row: np.ndarray
+    number: np.ndarray
+    words: np.ndarray
+    codes: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+
+    def members(self, at: int) -> np.ndarray:
+        return np.unique(self.codes[self.begin[at] : self.end[at]])
+
+
+def _paragraphs(piece: pa.RecordBatch) -> Paragraphs:
     lines = pc.split_pattern(piece["text"].fill_null(""), "\n")
     row = pc.list_parent_indices(lines).to_numpy()
     words = words_of(pc.list_flatten(lines))
@@ -42,68 +54,91 @@ def _paragraphs(piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     count = np.diff(words.first)
     long = np.flatnonzero(count >= MIN_WORDS)
     number = np.arange(len(row)) - np.searchsorted(row, row)
-    bands = np.zeros((len(long), BANDS), np.uint64)
-    if len(long):
-        filled = np.flatnonzero(np.diff(first))
-        pick = np.searchsorted(filled, long)
+    return Paragraphs(row[long], number[long], count[long], codes, first[:-1][long], first[1:][long])
+
+
+def _bands(found: Paragraphs) -> np.ndarray:
+    """The band codes of each paragraph's signature."""
+    bands = np.zeros((len(found.row), BANDS), np.uint64)
+    if len(bands):
+        # Ranges in turn with the gaps between them; of these, only the ranges count.
+        edges = np.stack((found.begin, found.end), axis=1).reshape(-1)
+        codes = np.r_[found.codes, np.uint64(0)]
         for i, factor in enumerate(_FACTORS):
-            least = np.minimum.reduceat(codes * factor, first[:-1][filled])[pick]
+            least = np.minimum.reduceat(codes * factor, edges)[::2]
             bands[:, i // BAND_ROWS] = mixed(bands[:, i // BAND_ROWS] + least + np.uint64(i))
-    return row[long], number[long], count[long], codes, first[:-1][long], first[1:][long], bands
+    return bands
 
 
 def _band_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for piece in text_slices(batch, "text"):
-        yield _paragraphs(piece)[-1].reshape(-1)
+        yield _bands(_paragraphs(piece)).reshape(-1)
+
+
+def _node(members: np.ndarray) -> int:
+    return int(mixed(mixed(members).sum(dtype=np.uint64, keepdims=True))[0].astype(np.int64))
 
 
 def _candidates(docs: DataFrame, expected: int) -> DataFrame:
-    """Paragraphs that meet another in some band; each slice gives a set's members once."""
+    """Paragraphs that may meet another in some band; each slice describes a set once."""
     shared = shared_bitmap(docs.select("text"), _band_codes, expected)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in text_slices(batch, "text")):
-            row, number, count, codes, begin, end, bands = _paragraphs(piece)
+            found = _paragraphs(piece)
+            bands = _bands(found)
             met = is_shared(shared.value, bands.reshape(-1)).reshape(bands.shape)
             keep = np.flatnonzero(met.any(axis=1))
-            nodes, members, keys, seen = [], [], [], set()
+            nodes, sizes, bitmaps, keys, seen = [], [], [], [], set()
             for i in keep:
-                own = np.unique(codes[begin[i] : end[i]])
-                node = int(mixed(mixed(own).sum(dtype=np.uint64, keepdims=True))[0].astype(np.int64))
-                nodes.append(node)
-                members.append(None if node in seen else own.tobytes())
-                keys.append(None if node in seen else bands[i][met[i]].astype(np.int64))
-                seen.add(node)
+                own = found.members(i)
+                nodes.append(_node(own))
+                new = nodes[-1] not in seen
+                seen.add(nodes[-1])
+                sizes.append(len(own))
+                bitmaps.append(bitmap(own) if new else None)
+                keys.append(bands[i][met[i]].astype(np.int64) if new else None)
+            rows = pa.array(found.row[keep])
             yield pa.RecordBatch.from_arrays(
                 [
-                    piece["doc_id"].take(pa.array(row[keep])), pa.array(number[keep], pa.int32()),
-                    pa.array(count[keep], pa.int32()), pa.array(nodes, pa.int64()),
-                    pa.array(members, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                    piece["doc_id"].take(rows), piece["text_key"].take(rows), pa.array(found.number[keep], pa.int32()),
+                    pa.array(found.words[keep], pa.int32()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                    pa.array(bitmaps, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "paragraph", "n_words", "node", "members", "bands"],
+                ["doc_id", "text_key", "paragraph", "n_words", "node", "n", "bitmap", "bands"],
             )
 
     return docs.mapInArrow(
-        run, "doc_id long, paragraph int, n_words int, node long, members binary, bands array<long>"
+        run,
+        "doc_id long, text_key long, paragraph int, n_words int, node long, n long, bitmap binary, bands array<long>",
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Judge each distinct pair ``a``, ``b`` on all members of both sets: adds ``similar``."""
+def _collisions(sets: DataFrame) -> DataFrame:
+    """The sets of each band code that several have, as groups; codes of exactly the same sets count once."""
+    met = sets.select("node", "n", "bitmap", F.explode(F.array_distinct("bands")).alias("component"))
+    groups = met.groupBy("component").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    groups = groups.where("sets > 1").groupBy("sets", "nodes").agg(F.min("component").alias("component"))
+    return met.join(groups.select("component"), "component")
+
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
+def _members(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+    """The ``members`` of the sets that are dealt out, each read from one paragraph."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in text_slices(batch, "text")):
+            found, wanted = _paragraphs(piece), pc.list_flatten(piece["wanted"])
+            places = found.row.astype(np.int64) << 32 | found.number
+            rows = pc.list_parent_indices(piece["wanted"]).to_numpy().astype(np.int64)
+            at = np.searchsorted(places, rows << 32 | wanted.field("paragraph").to_numpy())
+            members = pa.array([found.members(i).tobytes() for i in at], pa.binary())
+            columns = [wanted.field("part"), wanted.field("cell"), wanted.field("node"), members]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "cell", "node", "members"])
 
-    first = sets.select(F.col("node").alias("a"), F.col("members").alias("x"))
-    second = sets.select(F.col("node").alias("b"), F.col("members").alias("y"))
-    joined = pairs.distinct().join(first, "a").join(second, "b").select("a", "b", "x", "y")
-    return joined.mapInArrow(judge, "a long, b long, similar boolean")
+    wanted = F.collect_list(F.struct("paragraph", "part", "cell", "node")).alias("wanted")
+    wanted = dealt.groupBy("text_key").agg(wanted).checkpoint()
+    texts = docs.select("text_key", "text").join(broadcast_if_small(wanted, ["text_key", "wanted"]), "text_key")
+    return texts.select("text", "wanted").mapInArrow(pack, "part long, cell long, node long, members binary")
 
 
 def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -116,44 +151,16 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     docs = docs.where("doc_id is not null")
+    # Names one row, so that each set is later read from one text only.
+    docs = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = _candidates(docs, BANDS * size // 200).checkpoint()
-    sets = found.where("members is not null").dropDuplicates(["node"]).select("node", "members", "bands").checkpoint()
-    # Paragraphs with many exact or near copies come first: they are likely to be what others vary.
-    copies = found.groupBy("node").agg((-F.count("*")).alias("rarity"))
-    place = F.struct("rarity", "node").alias("place")
-    waiting = sets.join(copies, "node").select("node", place, F.explode("bands").alias("band")).distinct()
-    waiting, links, pivots = waiting.withColumn("cluster", F.col("node")).checkpoint(), None, PIVOTS
-    while True:
-        first = waiting.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("place")))
-        first = first.where(F.col("rank") <= pivots).select(
-            "band", "rank", F.col("node").alias("b"), F.col("place").alias("before"), F.col("cluster").alias("other")
-        ).checkpoint()
-        pairs = waiting.join(first, "band").where("place > before and cluster <> other")
-        pairs = pairs.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct().checkpoint()
-        if pairs.isEmpty():
-            break
-        close = _similar(pairs, sets).where("similar").select("a", "b").checkpoint()
-        links = close if links is None else links.union(close)
-        # The pivots are done.  Others go on where a bucket still has several clusters.
-        last = first.where(F.col("rank") == pivots).select("band", "before")
-        waiting = waiting.join(last, "band").where("place > before").select("node", "place", "band").checkpoint()
-        if waiting.isEmpty():
-            break
-        met = close.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-        rarity = F.col("place.rarity") - F.coalesce("count", F.lit(0))
-        waiting = waiting.join(met, "node", "left").select("node", F.struct(rarity.alias("rarity"), "node").alias("place"), "band")
-        stars = components(links).checkpoint()
-        links = stars.toDF("a", "b")
-        waiting = waiting.join(stars, "node", "left").withColumn("cluster", F.coalesce("component", "node")).drop("component")
-        several = waiting.groupBy("band").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
-        waiting = waiting.join(several.where("low < high").select("band"), "band", "left_semi").checkpoint()
-        pivots *= 2
+    sets = found.where("bands is not null").dropDuplicates(["node"]).drop("doc_id", "n_words").checkpoint()
+    likely = likely_groups(_collisions(sets).checkpoint(), SIMILAR_PERCENT, extra=4)
+    dealt = sets.select("node", "n", "text_key", "paragraph").join(likely, "node")
+    labels = similar_groups(_members(docs, deal_out(dealt, F.col("n"))), SIMILAR_PERCENT)
     places = found.select("doc_id", "paragraph", "n_words", "node").distinct()
-    if links is None:
-        places = places.withColumn("cluster", F.col("node"))
-    else:
-        places = places.join(components(links), "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    places = places.join(labels, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     place = F.struct("doc_id", "paragraph")
     clusters = places.groupBy("cluster").agg(F.min(place).alias("kept"), F.max("doc_id").alias("last"))
     clusters = clusters.where("kept.doc_id < last").drop("last")

@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from linetally.llm.ngram_join import bitmap, block_codes, classes, likely_classes, link_similar
+from linetally.llm.ngram_join import block_codes, link_similar
+from linetally.llm.set_classes import bitmap, classes, likely_classes
 
 
 def _expected(rows, size=4, percent=85):
@@ -78,7 +79,7 @@ def test_copies_around_the_threshold_in_pieces(spark, monkeypatch):
     assert 1 < len({x[2] for x in expected}) < len(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     assert {tuple(r) for r in link_similar(docs).collect()} == expected
-    monkeypatch.setattr("linetally.llm.ngram_join.TASK_NUMBERS", 6_000)
+    monkeypatch.setattr("linetally.llm.set_classes.TASK_NUMBERS", 6_000)
     assert {tuple(r) for r in link_similar(docs).collect()} == expected
 
 
