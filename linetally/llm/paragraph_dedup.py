@@ -156,7 +156,7 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = _candidates(docs, BANDS * size // 200).checkpoint()
     sets = found.where("bands is not null").dropDuplicates(["node"]).drop("doc_id", "n_words").checkpoint()
-    likely = likely_groups(_collisions(sets).checkpoint(), SIMILAR_PERCENT, extra=4)
+    likely = likely_groups(_collisions(sets).checkpoint(), SIMILAR_PERCENT, extra=40)
     dealt = sets.select("node", "n", "text_key", "paragraph").join(likely, "node")
     labels = similar_groups(_members(docs, deal_out(dealt, F.col("n"))), SIMILAR_PERCENT)
     places = found.select("doc_id", "paragraph", "n_words", "node").distinct()
