@@ -18,6 +18,10 @@ from linetally.operators.joins import broadcast_if_small
 
 # 64-bit numbers, members or parts of bitmaps, that one task compares; larger groups go in halves of this.
 TASK_NUMBERS = 2_000_000
+# The same for bitmaps: they are short, and the work grows with the square of their number.
+TASK_BITMAP_NUMBERS = 400_000
+# Bitmaps compared at once, and their bits.
+TILE_SETS, TILE_BITS = 2048, 1 << 21
 
 
 def bitmap(members: np.ndarray) -> bytes:
@@ -27,16 +31,21 @@ def bitmap(members: np.ndarray) -> bytes:
     return np.packbits((flips & 1).astype(bool)).tobytes()
 
 
-def deal_out(sets: DataFrame, numbers: Column) -> DataFrame:
+def _bits(rows: np.ndarray) -> np.ndarray:
+    """Each bit as a number, for products."""
+    return np.unpackbits(rows.view(np.uint8), axis=1).astype(np.float32)
+
+
+def deal_out(sets: DataFrame, numbers: Column, limit: int = TASK_NUMBERS) -> DataFrame:
     """Deal ``sets`` out to tasks (``part``) so that any two of a ``component`` meet in a ``cell``.
 
     Small components share a task.  A large one, by the ``numbers`` to send for each set,
-    is cut into pieces, and each two pieces meet in a task.
+    is cut into pieces, and each two pieces meet in a task of about ``limit`` numbers.
     """
     sizes = sets.groupBy("component").agg(F.sum(numbers).alias("numbers")).checkpoint()
-    parts = (sizes.agg(F.sum("numbers")).first()[0] or 0) // TASK_NUMBERS + 1
-    pieces = F.ceil(F.col("numbers") * 2 / TASK_NUMBERS).cast("int").alias("pieces")
-    large = sizes.where(F.col("numbers") > TASK_NUMBERS).select("component", pieces)
+    parts = (sizes.agg(F.sum("numbers")).first()[0] or 0) // limit + 1
+    pieces = F.ceil(F.col("numbers") * 2 / limit).cast("int").alias("pieces")
+    large = sizes.where(F.col("numbers") > limit).select("component", pieces)
     sets = sets.join(broadcast_if_small(large, ["component"]), "component", "left")
     piece = F.pmod(F.xxhash64("node"), "pieces").cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: other != piece)
@@ -66,11 +75,17 @@ def link_groups(dealt: DataFrame, column: str, decide: Callable[[list[np.ndarray
         linked = heads != nodes
         return pa.table({"a": nodes[linked], "b": heads[linked]})
 
-    return dealt.groupBy("part").applyInArrow(judge, "a long, b long")
+    # A fixed number of partitions: the rows are few for the work, and adaptive execution would give them all to one task.
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, "part").groupBy("part").applyInArrow(judge, "a long, b long")
 
 
 def likely_classes(bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """A label for each set, equal at least for those that links between similar sets connect."""
+    """A label for each set, equal at least for those that links between similar sets connect.
+
+    Two bitmaps differ in the bits of both but twice the common ones, and a matrix product
+    counts the common bits of all pairs of two tiles.
+    """
     label, widths = np.arange(len(sizes)), np.array([len(x) for x in bitmaps])
     for width in np.unique(widths):
         own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
@@ -81,14 +96,21 @@ def likely_classes(bitmaps: list[np.ndarray], sizes: np.ndarray, percent: int) -
         at = np.r_[own, wider]
         order = np.argsort(sizes[at], kind="stable")
         rows, at, ends = rows[order], at[order], np.searchsorted(sizes[at[order]], 100 * sizes[at[order]] // percent, "right")
-        for i in range(len(own)):
-            others = np.flatnonzero(label[at[i + 1 : ends[i]]] != label[at[i]]) + i + 1
-            differ = np.bitwise_count(rows[others] ^ rows[i]).sum(axis=1, dtype=np.int64)
-            close = at[others[differ * (100 + percent) <= (sizes[at[others]] + sizes[at[i]]) * (100 - percent)]]
-            if len(close):
-                joined = np.zeros(len(label), bool)
-                joined[label[close]] = True
-                label[joined[label]] = label[at[i]]
+        # Common bits that each set adds to what a similar pair needs, less what rounding may take.
+        needed = np.bitwise_count(rows).sum(axis=1, dtype=np.int64) - sizes[at] * (100 - percent) / (100 + percent)
+        needed = (needed / 2 - 0.2).astype(np.float32)
+        step = int(np.clip(TILE_BITS // (64 * width), 1, TILE_SETS))
+        for i in range(0, len(own), step):
+            first, stop = _bits(rows[i : i + step]), ends[min(i + step, len(own)) - 1]
+            for j in range(i, stop, step):
+                near = first @ _bits(rows[j : min(j + step, stop)]).T
+                heads, others = at[i : i + step], at[j : min(j + step, stop)]
+                near = near >= needed[i : i + step, None] + needed[j : min(j + step, stop)]
+                near &= np.arange(j, min(j + step, stop)) < ends[i : i + step, None]
+                for k in np.flatnonzero((near & (label[heads][:, None] != label[others])).any(axis=1)):
+                    joined = np.zeros(len(label), bool)
+                    joined[label[others[near[k]]]] = True
+                    label[joined[label]] = label[heads[k]]
     return label
 
 
@@ -147,7 +169,7 @@ def likely_groups(sets: DataFrame, percent: int, extra: int = 0) -> DataFrame:
     def by_bitmap(bitmaps: list[np.ndarray], rows: np.ndarray, table: pa.Table) -> np.ndarray:
         return likely_classes(bitmaps, table["n"].to_numpy()[rows], percent)
 
-    dealt = deal_out(sets, F.ceil(F.length("bitmap") / 8) + extra)
+    dealt = deal_out(sets, F.ceil(F.length("bitmap") / 8) + extra, TASK_BITMAP_NUMBERS)
     return components(link_groups(dealt, "bitmap", by_bitmap).checkpoint())
 
 
