@@ -1,6 +1,7 @@
-"""Find paragraphs that repeat, exactly or nearly, across documents.
+"""Find passages of many words that repeat across documents, exactly or nearly.
 
-A paragraph (line) becomes a set of word shingles with a MinHash signature in bands, tuned
+Passages that stand word for word in several documents are found wherever they begin and
+end.  Whole paragraphs are also found when some of their words differ: a paragraph (line) becomes a set of word shingles with a MinHash signature in bands, tuned
 so that hardly any pair above the threshold misses all bands.  Paragraphs that collide in a
 band are first compared by small bitmaps, which tell most dissimilar ones apart.  The
 members of the others are then read from the texts again, once for each different
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 
 from linetally.llm.set_classes import bitmap, deal_out, likely_groups, similar_groups
 from linetally.llm.shared_codes import is_shared, shared_bitmap
+from linetally.llm.shared_passages import find_passages
 from linetally.llm.words import mixed, shingle_codes, text_slices, words_of
 from linetally.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-MIN_WORDS = 10
+MIN_WORDS = 50
 # At 80 % similarity a pair meets in some band with probability 1 - (1 - 0.8**4)**16 = 0.9998.
 BANDS, BAND_ROWS = 16, 4
 
@@ -141,18 +143,8 @@ def _members(docs: DataFrame, dealt: DataFrame) -> DataFrame:
     return texts.select("text", "wanted").mapInArrow(pack, "part long, cell long, node long, members binary")
 
 
-def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Paragraphs of at least MIN_WORDS words that stand, at 80 % similarity or more, in several documents.
-
-    Returns ``doc_id``, ``paragraph`` (line number from 0), ``n_words``, ``cluster``,
-    ``kept_doc_id`` and ``removed``: all but the first paragraph of a cluster, by id and
-    line, go.  Repeats within one document alone are left.  Null and empty texts and rows
-    with a null id have no paragraphs; repeated rows count as one document.
-    """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    docs = docs.where("doc_id is not null")
-    # Names one row, so that each set is later read from one text only.
-    docs = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
+def _similar_paragraphs(docs: DataFrame) -> DataFrame:
+    """Paragraphs that stand, at SIMILAR_PERCENT or more, in several documents."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = _candidates(docs, BANDS * size // 200).checkpoint()
     sets = found.where("bands is not null").dropDuplicates(["node"]).drop("doc_id", "n_words").checkpoint()
@@ -165,11 +157,36 @@ def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     clusters = places.groupBy("cluster").agg(F.min(place).alias("kept"), F.max("doc_id").alias("last"))
     clusters = clusters.where("kept.doc_id < last").drop("last")
     return places.join(clusters, "cluster").select(
-        "doc_id", "paragraph", "n_words", "cluster", F.col("kept.doc_id").alias("kept_doc_id"),
+        "doc_id",
+        "paragraph",
+        F.lit(None).cast("long").alias("first_word"),
+        "n_words",
+        "cluster",
+        F.col("kept.doc_id").alias("kept_doc_id"),
         (place != F.col("kept")).alias("removed"),
-    )
+    )
+
+
+def find_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Passages of at least MIN_WORDS words that stand in several documents.
+
+    Returns ``doc_id``, ``paragraph`` (line number from 0), ``first_word``, ``n_words``,
+    ``cluster``, ``kept_doc_id`` and ``removed``: all but the first passage of a cluster go.
+    A passage that stands word for word in several documents may begin and end anywhere:
+    ``first_word`` is its first word's number in the text, ``paragraph`` that word's line.
+    Without ``first_word``, a row is a whole paragraph that is similar at 80 % or more.
+    Repeats within one document alone are left.  Null and empty texts and rows with a null
+    id have no passages; repeated rows count as one document.
+    """
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    docs = docs.where("doc_id is not null")
+    # Names one row, so that each set is later read from one text only.
+    docs = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    passages = find_passages(docs, MIN_WORDS).withColumnRenamed("line", "paragraph")
+    passages = passages.withColumn("paragraph", F.col("paragraph").cast("int")).withColumn("n_words", F.col("n_words").cast("int"))
+    return passages.unionByName(_similar_paragraphs(docs))
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated paragraphs of the whole ``documents`` table."""
+    """Repeated passages of the whole ``documents`` table."""
     return find_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))

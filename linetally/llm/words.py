@@ -92,6 +92,14 @@ def gram_codes(data: np.ndarray, size: int) -> np.ndarray:
     return grams ^ (grams >> np.uint64(32))
 
 
+def run_codes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` word hashes from each position on."""
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(codes)), dtype=np.uint64, out=sums[1:])
+    runs = sums[size:] - sums[:-size]
+    return mixed(runs * _powers(pow(_BASE, -1, 2**64), len(runs)))
+
+
 def words_of(column: pa.Array, fold_case: bool = True) -> Words:
     """The words of every text of an Arrow string column."""
     data, offsets = text_bytes(column)
