@@ -29,14 +29,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces packed together, and how often groups with gaps exchange documents.
 GROUP_PIECES = 100_000
 MAX_EXCHANGES = 4
-SLICE_BYTES = 4 * 1024 * 1024
+# Text encoded at once takes up to 60 times its size, which a Python worker keeps for later tasks.
+SLICE_BYTES = 1024 * 1024
+# Distinct chunks remembered by a task; beyond that it starts anew.
+KNOWN_CHUNKS = 200_000
 
 _PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 _PLACED = _PIECES + ", sequence_id long, offset int, final boolean"
 
 
 class ChunkTokens:
-    """Token ids of text chunks, each distinct chunk encoded once.
+    """Token ids of text chunks, repeated chunks encoded once while they are remembered.
 
     The split pattern never joins text across a single space between two other characters,
     nor a letter with the sign after it, so a text's ids are those of its chunks.
@@ -46,6 +49,9 @@ class ChunkTokens:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokenizer = tiktoken.Encoding("chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.forget()
+
+    def forget(self) -> None:
         self.codes, self.where = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.lengths, self.begins, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
@@ -69,6 +75,8 @@ class ChunkTokens:
         data, offsets = text_bytes(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+        if len(self.codes) > KNOWN_CHUNKS:
+            self.forget()
         edges = self.cuts(data, offsets) if len(data) > 3 else np.unique(offsets)
         starts, ends = edges[:-1], edges[1:]
         codes, first, at = np.unique(span_codes(data, starts, ends), return_index=True, return_inverse=True)

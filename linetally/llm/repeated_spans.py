@@ -114,10 +114,11 @@ def _send(shared: Broadcast, parts: int):
             hit, edges = hash_ranges(codes[sent], parts)
             column = anchor[sent][:, None] - _REACH + np.arange(_WIDTH)
             inside = (column >= first[sent][:, None]) & (column < last[sent][:, None] + MATCH_BYTES)
-            texts = np.where(inside, data[np.clip(column, 0, max(len(data) - 1, 0))], np.uint8(_GAP)) if len(sent) else column.astype(np.uint8)
+            texts = np.where(inside, data[np.clip(column, 0, max(len(data) - 1, 0), out=column)], np.uint8(_GAP)) if len(sent) else column.astype(np.uint8)
             numbers = [packed(x, edges) for x in (ids[sent], keys[sent], (anchor - base)[sent])]
             blocks = [squeezed(texts[a:b].reshape(-1)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
             columns = [*numbers, pa.array(blocks, pa.binary())]
+            del column, inside, texts, blocks  # the largest arrays, else kept beside the next slice's
             yield pa.RecordBatch.from_arrays([pa.array(hit, pa.int32()), pa.nulls(len(hit), pa.binary()), *columns], names)
 
     return run

@@ -2,11 +2,14 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from linetally.llm import packing
 from linetally.llm.packing import best_fit, least_sequences, pack_documents, pack_pieces
 
 TEXTS = [
@@ -38,6 +41,23 @@ def test_pieces_and_sequences(spark):
     _gapless(rows, 64)
 
 
+def test_encoding_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_CHUNKS", 20_000)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(400)) for _ in range(3000)]
+    batch = pa.record_batch({"text": texts})
+    tokens = packing.ChunkTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    found = []
+    tracemalloc.start()
+    for part in packing.text_slices(batch, "text", packing.SLICE_BYTES):
+        ids, first = tokens.encode(part["text"])
+        found += [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(first[:-1], first[1:], strict=True)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [zlib.crc32(np.array(tokens.tokenizer.encode_ordinary(x), np.uint32).tobytes()) for x in texts]
+    assert peak < 128 * 1024 * 1024, peak
+
+
 def _gapless(rows, capacity):
     sequences = {}
     for r in rows:
