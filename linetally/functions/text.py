@@ -1,7 +1,7 @@
 """Column expressions for message text.
 
-All of them are built-in Spark expressions, so they run inside whole-stage code
-generation with no Python on the executors.
+All but ``words_of`` are built-in Spark expressions, so they run inside whole-stage
+code generation with no Python on the executors.
 """
 
 from __future__ import annotations
@@ -46,6 +46,16 @@ def split_words(line: Column) -> Column:
     )
 
 
+def words_of(line: str) -> list[str]:
+    """The words of one Python string, as ``split_words`` has them."""
+    trimmed = line.rstrip(SEPARATORS)
+    if not trimmed:
+        return [] if line else [""]
+    for separator in SEPARATORS[1:]:
+        trimmed = trimmed.replace(separator, " ")
+    return trimmed.split(" ")
+
+
 def format_count(word: Column, count: Column) -> Column:
     """The text ``(word,count)``, with no escaping and the count in plain decimal."""
     return F.concat(F.lit("("), word, F.lit(","), count.cast("string"), F.lit(")"))

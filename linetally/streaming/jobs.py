@@ -174,7 +174,7 @@ def running_counts_query(
     A new checkpoint may start from another query's state (see ``move_state``)."""
     buckets = state_buckets(spark, checkpoint)
     known, seen = carried_state(spark, checkpoint)
-    counts = running_counts_of(words_stream(kept_stream(spark, source, keys, seen=seen)), buckets=buckets, carried=known)
+    counts = running_counts_of(kept_stream(spark, source, keys, seen=seen), buckets=buckets, carried=known)
     out = count_records(counts) if as_records else counts
     writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint)
     for key, value in (options or {}).items():
@@ -244,7 +244,7 @@ def live_word_count_query(
     lines = records_to_lines(source.read(spark)).where(F.col("line").isNotNull())
     looked_up = live_lookup(source.once_each(lines), client_factory)
     kept = looked_up.where(F.coalesce(F.length("dim_value") > 0, F.lit(False)))
-    out = count_records(running_counts_of(words_stream(kept), buckets=state_buckets(spark, checkpoint)))
+    out = count_records(running_counts_of(kept, buckets=state_buckets(spark, checkpoint)))
     writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)

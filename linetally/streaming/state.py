@@ -13,6 +13,7 @@ A micro-batch reads and writes only the state of its own words and offsets.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from linetally.functions.text import words_of
 from linetally.operators.counts import expand_counts
 from linetally.session import read_text, use_rocksdb_state, write_text
 
@@ -175,10 +177,38 @@ def partial_counts(words: DataFrame, word: str = "word", limit: int = PARTIAL_CO
     return words.select(word).mapInPandas(_partial_counts(word, limit), PARTIAL_SCHEMA)
 
 
+def _partial_line_counts(line: str, limit: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: Counter[str] = Counter()
+        for pdf in batches:
+            for text, n in Counter(pdf[line].dropna().tolist()).items():
+                if n == 1:
+                    held.update(words_of(text))
+                else:
+                    for own in words_of(text):
+                        held[own] += n
+            if len(held) >= limit:
+                yield pd.DataFrame({"word": list(held), "n": list(held.values())})
+                held = Counter()
+        if held:
+            yield pd.DataFrame({"word": list(held), "n": list(held.values())})
+
+    return count
+
+
+def partial_line_counts(lines: DataFrame, line: str = "line", limit: int = PARTIAL_COUNT_LIMIT) -> DataFrame:
+    """As ``partial_counts``, for the words of whole lines.
+
+    Lines are split where they are counted: a row for each token would cost far more
+    on its way to Python than the counting.
+    """
+    return lines.select(line).mapInPandas(_partial_line_counts(line, limit), PARTIAL_SCHEMA)
+
+
 def running_counts(
-    words: DataFrame, word: str = "word", buckets: int = STATE_BUCKETS, carried: DataFrame | None = None
+    lines: DataFrame, line: str = "line", buckets: int = STATE_BUCKETS, carried: DataFrame | None = None
 ) -> DataFrame:
-    """Stream of ``word, cnt``: one row per token with its word's count so far,
-    across micro-batches and restarts.  Tokens are counted per task first, so
+    """Stream of ``word, cnt``: one row per token of the lines with its word's count
+    so far, across micro-batches and restarts.  Tokens are counted per task first, so
     only partial counts are shuffled to the per-word state."""
-    return expand_counts(count_ranges(partial_counts(words, word), "word", "n", buckets, carried))
+    return expand_counts(count_ranges(partial_line_counts(lines, line), "word", "n", buckets, carried))

@@ -7,6 +7,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from linetally.operators.allowlist import allowed_keys
 from linetally.operators.dimension import dimension_at
 from linetally.plans.common import kept_lines
@@ -184,6 +186,20 @@ def test_streams_read_a_dump_stored_as_a_folder(spark, smallest, tmp_path):
     assert as_folder == as_file and sum(as_file.values()) > 0
 
 
+def test_lines_are_counted_without_a_row_for_each_token(spark):
+    from linetally.functions.text import split_words
+    from linetally.streaming.state import partial_line_counts
+
+    texts = ["a b a", "a b a", "", " ", "\t\n", " a", "a  b ", "a\tb\nc\x0bd\x0ce\rf", "x\u00a0y\u3000 z\x1c", "é  \r\n", None, "a b c"]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string").coalesce(1)
+    counted = partial_line_counts(lines, limit=3)
+    found = collections.Counter()
+    for r in counted.collect():
+        found[r["word"]] += r["n"]
+    assert found == collections.Counter(r[0] for r in lines.select(F.explode(split_words(F.col("line")))).collect())
+    assert "Generate" not in counted._jdf.queryExecution().toString()
+
+
 def test_state_bucket_count_is_pinned_by_the_checkpoint(spark, tmp_path):
     from linetally.streaming.state import state_buckets
 
