@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces packed together, and how often groups with gaps exchange documents.
 GROUP_PIECES = 100_000
 MAX_EXCHANGES = 4
-# Text encoded at once takes up to 60 times its size, which a Python worker keeps for later tasks.
+# Encoding takes many times a text's size, and a Python worker keeps that memory for later tasks.
 SLICE_BYTES = 1024 * 1024
 # Distinct chunks remembered by a task; beyond that it starts anew.
 KNOWN_CHUNKS = 200_000
