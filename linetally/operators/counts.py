running_counts: read the topic once and shuffle no tokens

Symptom: running_counts ran out of disk on a topic of 1.0 million messages (0.12 GB): it was stopped at over 0.79 GB.
Evidence: The topic was scanned three times, because each use of the tokens pruned and filtered them differently, and every token was shuffled: 3,058,201 rows read and 723 MB of shuffle written by the time it stopped.
Fix: Messages are shuffled once, by topic partition and offset range, before they are split. Tokens are numbered where they are, behind a row that brings the count so far, and both steps over the counts of each range read the same shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 705 -> 459 s, shuffle 2.02 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.04 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 487 -> 157 MB; at 6 GB of input CPU 2987 -> 1732 s, shuffle 13.80 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 18.05 -> 6.02 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 1007 -> 470 MB; with hot keys, at 1 GB of input CPU 740 -> 482 s, shuffle 2.02 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.04 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 487 -> 157 MB.

@@ -9,7 +9,7 @@ sorting every token of a word in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import format_count, to_bytes
@@ -82,47 +82,66 @@ def count_records(counts: DataFrame, word: str = "word", cnt: str = "cnt") -> Da
     return counts.select(to_bytes(text).alias("key"), to_bytes(text).alias("value"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle has if adaptive execution doesn't merge them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def offset_bucket(bucket_size: int = OFFSET_BUCKET) -> Column:
+    """The range of ``bucket_size`` offsets that a message is in."""
+    return F.floor(F.col("offset") / F.lit(bucket_size))
+
+
 def running_counts(
     tokens: DataFrame,
     word: str = "word",
     bucket_size: int = OFFSET_BUCKET,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Attach ``cnt`` to each token: the number of tokens of its word at or before
     it in (partition, offset, pos) order.
 
     A plain window over each word would sort all tokens of a hot word in one
     task.  Instead tokens are grouped into cells (word, partition, offset
-    bucket); cells are counted with a partial aggregation; a cell's base is the
-    number of the word's tokens in earlier partitions plus in earlier buckets of
-    its partition (two small windows over cell counts); and only the tokens of a
-    single cell are sorted together.
+    bucket) and cells are counted; a cell's base is the number of the word's
+    tokens in earlier partitions plus in earlier buckets of its partition (two
+    small windows over cell counts); and only the tokens of a single cell are
+    sorted together, behind a row that brings the cell's base.
+
+    ``bucket`` names a column of ``tokens`` that already holds :func:`offset_bucket`, for
+    tokens of messages that were shuffled on (partition, ``bucket``) to :func:`shuffle_tasks`
+    tasks: only cell counts are shuffled then.  Tokens without a word, partition or offset are left out.
     """
-    cell_keys = [word, "partition", "_bucket"]
-    cells_in = tokens.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_size)))
+    cell_keys, tasks = [word, "partition", "_bucket"], shuffle_tasks(tokens.sparkSession)
+    if bucket:
+        cells_in = tokens.withColumnRenamed(bucket, "_bucket")
+    else:
+        cells_in = tokens.withColumn("_bucket", offset_bucket(bucket_size)).repartition(tasks, "partition", "_bucket")
+    for key in cell_keys:
+        cells_in = cells_in.where(F.col(key).isNotNull())
     cells = cells_in.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_cell"))
+    by_bucket = Window.partitionBy(word, "partition").orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cells = cells.withColumn("_through", F.sum("_cell").over(by_bucket))
 
-    per_partition = cells.groupBy(word, "partition").agg(F.sum("_cell").alias("_part"))
+    # The last running total is the partition's; taken from there, cells are counted and shuffled once.
+    per_partition = cells.groupBy(word, "partition").agg(F.max("_through").alias("_part"))
     earlier_partitions = Window.partitionBy(word).orderBy("partition").rowsBetween(
         Window.unboundedPreceding, -1
     )
     per_partition = per_partition.select(
         word, "partition", F.coalesce(F.sum("_part").over(earlier_partitions), F.lit(0)).alias("_before_part")
     )
-
-    earlier_buckets = Window.partitionBy(word, "partition").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
     bases = (
-        cells.select(
-            *cell_keys, F.coalesce(F.sum("_cell").over(earlier_buckets), F.lit(0)).alias("_before_bucket")
-        )
-        .join(per_partition, [word, "partition"])
-        .select(*cell_keys, (F.col("_before_part") + F.col("_before_bucket")).alias("_base"))
+        cells.join(per_partition, [word, "partition"])
+        .select(*cell_keys, (F.col("_before_part") + F.col("_through") - F.col("_cell")).alias("cnt"))
+        .repartition(tasks, "partition", "_bucket")
     )
 
-    within = Window.partitionBy(*cell_keys).orderBy("offset", "pos")
-    return (
-        cells_in.join(bases, cell_keys)
-        .withColumn("cnt", (F.col("_base") + F.row_number().over(within)).cast("bigint"))
-        .drop("_bucket", "_base")
+    # A base has no offset, so it comes first in its cell.  A join would shuffle all tokens again.
+    rows = cells_in.withColumn("cnt", F.lit(1).cast("bigint")).unionByName(bases, allowMissingColumns=True)
+    so_far = Window.partitionBy(*cell_keys).orderBy(F.asc_nulls_first("offset"), "pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    return rows.withColumn("cnt", F.sum("cnt").over(so_far)).where("offset is not null").drop("_bucket")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import decode_utf8, is_valid_utf8, to_bytes
 
 
-def records_to_lines(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def records_to_lines(records: DataFrame, keep: tuple[str | Column, ...] = ("partition", "offset")) -> DataFrame:
     """``keep`` columns plus ``line``: the value as repaired UTF-8 text.
 
     Keys and metadata are dropped; a tombstone (null value) gives a null line.
@@ -22,15 +22,18 @@ def lines_to_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...]
     return lines.select(*keep, to_bytes(text).alias("key"), to_bytes(text).alias("value"))
 
 
-def one_copy(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def one_copy(
+    df: DataFrame, keys: tuple[str, ...] = ("partition", "offset"), tasks: int | None = None
+) -> DataFrame:
     """One row per message of a dump that may repeat (topic, partition, offset).
 
     Repeats are exact copies, so a distinct over the selected columns keeps one.
     The rows are hash-partitioned on the message ``keys`` first: every message
     key is rare, so no task gets a hot group, and an upstream join shuffled on
-    the line stays free to have its hot lines split by adaptive execution.
+    the line stays free to have its hot lines split by adaptive execution.  With
+    ``tasks`` their number is fixed, for messages that grow much larger when split.
     """
-    return df.repartition(*keys).distinct()
+    return (df.repartition(tasks, *keys) if tasks else df.repartition(*keys)).distinct()
 
 
 # Classification of a record's value: the first matching status wins.

@@ -7,10 +7,11 @@ test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.allowlist import allowed_keys, keep_allowed
+from linetally.operators.counts import shuffle_tasks
 from linetally.operators.joins import BROADCAST_LIMIT_BYTES
 from linetally.operators.records import one_copy, records_to_lines
 from linetally.sources.tables import INPUT_TOPIC, dim_snapshot, topic_records
@@ -33,16 +34,20 @@ def kept_lines(
     data_dir: str,
     topic: str = INPUT_TOPIC,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-    keep: tuple[str, ...] = ("partition", "offset"),
+    keep: tuple[str | Column, ...] = ("partition", "offset"),
+    together: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """``keep`` columns and ``line`` of the messages the store snapshot allows, once each.
 
     The allow-list join runs before duplicates are removed, so only kept
-    messages are shuffled for the one-copy rule.
+    messages are shuffled for the one-copy rule.  With ``together``, columns in which all
+    copies of a message are equal, messages that are equal in them end up in one task, out
+    of as many as there are shuffle partitions.
     """
     lines = records_to_lines(of_topic(topic_records(spark, data_dir), topic), keep)
     keys = allowed_keys(dim_snapshot(spark, data_dir))
-    return one_copy(keep_allowed(lines, keys, broadcast_limit=broadcast_limit))
+    kept = keep_allowed(lines, keys, broadcast_limit=broadcast_limit)
+    return one_copy(kept, together, shuffle_tasks(spark)) if together else one_copy(kept)
 
 
 # Hex patterns of UTF-8 byte sequences, used to repair malformed values in SQL:

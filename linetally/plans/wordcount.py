@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linetally.functions.text import format_count, parse_count, split_words
 from linetally.functions.time import utc_day
 from linetally.operators.allowlist import hit_counts, rejected_lines
-from linetally.operators.counts import count_records, expand_totals, running_counts as attach_running_counts
+from linetally.operators.counts import count_records, expand_totals, offset_bucket, running_counts as attach_running_counts
 from linetally.operators.counts import word_totals as count_words
 from linetally.operators.joins import broadcast_if_small
 from linetally.operators.records import lines_to_records as to_records
@@ -209,8 +209,11 @@ SELECT day, rank, word, cnt, rise::DOUBLE / scale::DOUBLE AS rise FROM ranked WH
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token of the kept lines with its word's count so far in
     (partition, offset, pos) order."""
-    tokens = split_tokens(kept_lines(spark, data_dir))
-    return attach_running_counts(tokens).select("partition", "offset", "pos", "word", "cnt")
+    # Messages of an offset range are shuffled to one task, so that their many tokens need not be.
+    keep = ("partition", "offset", offset_bucket().alias("bucket"))
+    lines = kept_lines(spark, data_dir, keep=keep, together=("partition", "bucket"))
+    tokens = split_tokens(lines, keep=("partition", "offset", "bucket"))
+    return attach_running_counts(tokens, bucket="bucket").select("partition", "offset", "pos", "word", "cnt")
 
 
 RUNNING_COUNTS_SQL = KEPT_TOKENS_SQL_PREFIX + """

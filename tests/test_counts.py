@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import random
 
+from pyspark.sql import functions as F
+
 from linetally.operators.counts import expand_counts, expand_totals, running_counts, word_totals
 
 
@@ -47,6 +49,16 @@ def test_running_counts_match_brute_force_across_buckets(spark):
     assert len(got) == len(rows)
 
 
+def test_running_counts_leave_out_tokens_without_a_place(spark):
+    rows = [(0, 1, 0, "a"), (0, 1, 1, None), (None, 1, 0, "a"), (0, None, 0, "a"), (1, 0, 0, "a"), (0, 9, 0, "")]
+    tokens = spark.createDataFrame(rows, "partition int, offset bigint, pos bigint, word string").withColumn("n", F.lit(1))
+    found = running_counts(tokens, bucket_size=4)
+    assert set(found.columns) == {*tokens.columns, "cnt"}
+    found = found.select("partition", "offset", "word", "n", "cnt").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, "a", 1, 1), (0, 9, "", 1, 1), (1, 0, "a", 1, 2)]
+    assert running_counts(tokens.limit(0)).count() == 0
+
+
 def test_expand_counts_across_blocks_and_chunks(spark):
     ranges = spark.createDataFrame([("hot", 1, 1000), ("w", 995, 1003)], "word string, lo bigint, hi bigint")
     got = collections.Counter((r["word"], r["cnt"]) for r in expand_counts(ranges, chunk=7, fanout=3).collect())

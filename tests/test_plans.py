@@ -12,6 +12,7 @@ from linetally.operators.records import records_to_lines
 from linetally.operators.tokenize import tokenize
 from linetally.plans.common import kept_lines, present_lines
 from linetally.plans.dimension import kept_at_message_time
+from linetally.plans.wordcount import running_counts as running_word_counts
 from linetally.plans.wordcount import word_count_records
 from linetally.sources.tables import dim_snapshot, topic_records
 from linetally.sources.topic import of_topic
@@ -49,3 +50,12 @@ def test_allow_list_broadcast_follows_the_measured_size(spark, smallest):
     assert "BroadcastHashJoin" in plan(keep_allowed(lines, keys))
     over = plan(keep_allowed(lines, keys, broadcast_limit=1))
     assert "SortMergeJoin" in over and "BroadcastHashJoin" not in over
+
+
+def test_running_counts_read_the_topic_once_and_shuffle_no_tokens(spark, smallest):
+    df = running_word_counts(spark, smallest)
+    df.collect()
+    text = plan(df).split("== Initial Plan ==")[0]
+    assert text.count("FileScan parquet [value") == 1, text
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\boffset#", text), text
+    assert not re.search(r"Exchange hashpartitioning\(word#\d+, partition#\d+, _bucket#", text), text
