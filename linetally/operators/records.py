@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import decode_utf8, is_valid_utf8, to_bytes
+from linetally.operators.joins import fits_broadcast
 
 
 def records_to_lines(records: DataFrame, keep: tuple[str | Column, ...] = ("partition", "offset")) -> DataFrame:
@@ -36,6 +37,21 @@ def one_copy(
     return (df.repartition(tasks, *keys) if tasks else df.repartition(*keys)).distinct()
 
 
+def one_copy_in_place(df: DataFrame, keys_of: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """As :func:`one_copy`, but messages that come once are not shuffled.
+
+    ``keys_of`` has the ``keys`` of all rows of ``df``, and may have more.  They are counted
+    first, so ``df`` is read twice; but only keys and repeated messages cross the network.
+    If repeated messages are too many to name to every task, all are shuffled.
+    """
+    repeated = keys_of.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    repeated = repeated.select(*(F.col(key).alias(f"_{key}") for key in keys)).checkpoint()
+    if not fits_broadcast(repeated, repeated.columns):
+        return one_copy(df, keys)
+    same, repeated = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], F.broadcast(repeated)
+    return df.join(repeated, same, "left_anti").union(one_copy(df.join(repeated, same, "left_semi"), keys))
+
+
 # Classification of a record's value: the first matching status wins.
 STATUS_TOMBSTONE = "tombstone"
 STATUS_EMPTY = "empty"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linetally.operators.allowlist import allowed_keys, keep_allowed
 from linetally.operators.counts import shuffle_tasks
 from linetally.operators.joins import BROADCAST_LIMIT_BYTES
-from linetally.operators.records import one_copy, records_to_lines
+from linetally.operators.records import one_copy, one_copy_in_place, records_to_lines
 from linetally.sources.tables import INPUT_TOPIC, dim_snapshot, topic_records
 from linetally.sources.topic import of_topic
 
@@ -23,10 +23,13 @@ def topic_lines(spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC) ->
     return one_copy(records_to_lines(of_topic(topic_records(spark, data_dir), topic)))
 
 
-def present_lines(spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC) -> DataFrame:
-    """Messages with a line (tombstones left out), once each."""
-    records = of_topic(topic_records(spark, data_dir), topic).where(F.col("value").isNotNull())
-    return one_copy(records_to_lines(records))
+def present_lines(
+    spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC, in_place: bool = False
+) -> DataFrame:
+    """Messages with a line (tombstones left out), once each; ``in_place``, those without copies are not shuffled."""
+    records = of_topic(topic_records(spark, data_dir), topic)
+    lines = records_to_lines(records.where(F.col("value").isNotNull()))
+    return one_copy_in_place(lines, records) if in_place else one_copy(lines)
 
 
 def kept_lines(

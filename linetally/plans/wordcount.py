@@ -255,7 +255,7 @@ def unfiltered_word_count(
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The job without the allow-list: running counts over every line."""
-    records = word_count_records(present_lines(spark, data_dir))
+    records = word_count_records(present_lines(spark, data_dir, in_place=True))
     return publish(spark, records, "unfiltered_word_count", output, fmt, options)
 
 

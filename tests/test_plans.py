@@ -10,6 +10,7 @@ from linetally.operators.counts import running_counts
 from linetally.operators.offsets import offset_gaps, partition_summary
 from linetally.operators.records import records_to_lines
 from linetally.operators.tokenize import tokenize
+from linetally.plans import wordcount
 from linetally.plans.common import kept_lines, present_lines
 from linetally.plans.dimension import kept_at_message_time
 from linetally.plans.wordcount import running_counts as running_word_counts
@@ -59,3 +60,10 @@ def test_running_counts_read_the_topic_once_and_shuffle_no_tokens(spark, smalles
     assert text.count("FileScan parquet [value") == 1, text
     assert not re.search(r"Exchange hashpartitioning\([^)]*\boffset#", text), text
     assert not re.search(r"Exchange hashpartitioning\(word#\d+, partition#\d+, _bucket#", text), text
+
+
+def test_the_unfiltered_count_shuffles_no_single_messages(spark, smallest, monkeypatch):
+    published = []
+    monkeypatch.setattr(wordcount, "publish", lambda spark, records, *rest: published.append(records))
+    wordcount.unfiltered_word_count(spark, smallest)
+    assert "LeftAnti" in plan(published[0])
