@@ -48,21 +48,6 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, li
         yield piece, sets, nodes.astype(np.int64)
 
 
-def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """Each text's ``doc_id`` and ``text_key`` with its set's ``n_shingles``, ``node`` and ``bitmap``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece, sets, nodes in _sets(batch, size):
-                sizes = pa.array([len(s) for s in sets], pa.int64())
-                node = pa.array(nodes, pa.int64(), mask=nodes == 0)
-                columns = [piece["doc_id"], sizes, node, piece["text_key"], pa.array(map(bitmap, sets), pa.binary())]
-                names = ["doc_id", "n_shingles", "node", "text_key", "bitmap"]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, text_key long, bitmap binary")
-
-
 def size_classes(largest: int, percent: int) -> np.ndarray:
     """First size of each class; similar sets are in the same class or in neighbouring ones."""
     edges = [1]
@@ -99,19 +84,40 @@ def block_codes(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     return np.concatenate([*found, members[early]]), np.concatenate([*owners, owner[early]])
 
 
-def _index(docs: DataFrame, size: int, percent: int, shared: Broadcast) -> DataFrame:
-    """One row per set in a list that may have others: ``code`` of the list, and ``node``."""
+def _describe(docs: DataFrame, size: int, percent: int, shared: Broadcast) -> DataFrame:
+    """Each text's ``doc_id`` and ``text_key`` with its set's ``n_shingles``, ``node`` and ``bitmap``.
+
+    ``codes`` names the lists with the set that may have others; it is null for a set that came just before.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, sets, nodes in _sets(batch, size):
-                chosen = np.unique(nodes, return_index=True)[1]
+            for piece, sets, nodes in _sets(batch, size):
+                chosen = np.sort(np.unique(nodes, return_index=True)[1])
                 codes, owner = block_codes([sets[i] for i in chosen], percent)
                 keep = is_shared(shared.value, codes)
-                found = [pa.array(codes[keep].astype(np.int64)), pa.array(nodes[chosen][owner[keep]])]
-                yield pa.RecordBatch.from_arrays(found, ["code", "node"])
+                codes, owner = codes[keep].astype(np.int64), chosen[owner[keep]]
+                order = np.argsort(owner, kind="stable")
+                edges = np.searchsorted(owner[order], np.arange(len(sets) + 1)).astype(np.int32)
+                repeated = np.ones(len(sets), bool)
+                repeated[chosen] = False
+                lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(codes[order]), mask=pa.array(repeated))
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                node = pa.array(nodes, pa.int64(), mask=nodes == 0)
+                bitmaps = pa.array(map(bitmap, sets), pa.binary())
+                columns = [piece["doc_id"], sizes, node, piece["text_key"], bitmaps, lists]
+                names = ["doc_id", "n_shingles", "node", "text_key", "bitmap", "codes"]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    kinds = "doc_id long, n_shingles long, node long, text_key long, bitmap binary, codes array<long>"
+    return docs.mapInArrow(run, kinds)
 
-    return docs.mapInArrow(run, "code long, node long").distinct()
+
+def _index(described: DataFrame) -> DataFrame:
+    """One row per set in a list that may have others: ``code`` of the list, and ``node``."""
+    # Copies of a set are in the same lists, so one of them stands for all before lists become rows.
+    sets = described.where("node is not null and codes is not null").groupBy("node").agg(F.first("codes").alias("codes"))
+    return sets.select(F.explode("codes").alias("code"), "node")
 
 
 def _connected(index: DataFrame) -> DataFrame:
@@ -157,13 +163,15 @@ def link_similar(
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     # Names one row, so that each set is later read from one text only.
     docs = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
-    described = _describe(docs, size).checkpoint()
-    expected = (described.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 35
+    # A word and the space after it take two bytes or more, so there are no more hashes than this.
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    expected = length // 2 * (100 - percent) // 35
 
     def all_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (block_codes(sets, percent)[0] for _, sets, _ in _sets(batch, size))
 
-    index = _index(docs, size, percent, shared_bitmap(docs, all_codes, expected)).checkpoint()
+    described = _describe(docs, size, percent, shared_bitmap(docs, all_codes, expected)).checkpoint()
+    index, described = _index(described), described.drop("codes")
     sets = described.join(_connected(index), "node").groupBy("component", "node")
     sets = sets.agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n"), F.max("bitmap").alias("bitmap"))
     sets = sets.checkpoint()

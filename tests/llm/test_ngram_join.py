@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from linetally.llm.ngram_join import block_codes, link_similar
+from linetally.llm.ngram_join import _index, block_codes, link_similar
 from linetally.llm.set_classes import bitmap, classes, likely_classes
 
 
@@ -61,6 +61,24 @@ def test_empty_table_and_null_ids(spark):
     )
 
 
+def test_sets_are_built_three_times(spark, monkeypatch):
+    """To find the shared lists, to describe the sets with their lists, and to compare what is left."""
+    rows = [(i, " ".join(f"w{j}" for j in range(i % 3, 40))) for i in range(12)] + [(None, None), (12, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    passes, kind = [], type(docs)
+    run = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda df, *rest: passes.append(df.columns) or run(df, *rest))
+    found = {tuple(r) for r in link_similar(docs).collect()}
+    assert found == _expected(rows[:-2]) | {(None, 0, None), (12, 0, 12)}
+    assert len(passes) == 3, passes
+
+
+def test_copies_of_a_set_are_in_its_lists_once(spark):
+    rows = [(1, 7, [1, 2]), (2, 7, None), (3, 7, [1, 2]), (4, 8, [2]), (5, 9, []), (6, None, [])]
+    described = spark.createDataFrame(rows, "doc_id long, node long, codes array<long>").repartition(3)
+    assert sorted(map(tuple, _index(described).collect())) == [(1, 7), (2, 7), (2, 8)]
+
+
 def _group(rng, copies, words, changes, vocabulary):
     base = rng.choices(vocabulary, k=words)
     for _ in range(copies):
